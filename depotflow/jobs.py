@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from depotflow.operators import demand, repair
+from depotflow.operators import demand, distances, fleet, planning_views, quality, repair
 from depotflow.sources.tables import Tables
 
 
@@ -48,6 +48,11 @@ class PlanInputs:
         return self._get("stops", lambda: demand.client_stops(
             self.repaired, self.t.restricted_areas(), self.split))
 
+    @property
+    def nodes(self) -> DataFrame:
+        return self._get("nodes", lambda: distances.route_nodes(
+            self.stops, self.t.fleet(), self.t.depots()))
+
 
 def dedicated_client_slice(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per plan, the clients that need a vehicle of their own, with weight and depot distance."""
@@ -74,3 +79,204 @@ def client_weights(spark: SparkSession, data_dir: str) -> DataFrame:
 def client_stops(spark: SparkSession, data_dir: str) -> DataFrame:
     """One routing stop per routable (not dedicated) client and plan."""
     return PlanInputs(spark, data_dir).stops
+
+
+# ---- intake and data quality -------------------------------------------------
+
+def intake_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per plan: intake counts and totals before any repair."""
+    return quality.intake_profile(Tables(spark, data_dir).order_lines())
+
+
+def area_demand_daily(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Daily demand per area and depot."""
+    p = PlanInputs(spark, data_dir)
+    return quality.area_demand_daily(p.orders, p.t.restricted_areas())
+
+
+def depot_product_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Picking totals per plan and product."""
+    t = Tables(spark, data_dir)
+    return quality.depot_product_totals(t.order_lines(), t.products())
+
+
+def unknown_product_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Lines whose product is missing, unknown or inactive, per plan and reason."""
+    t = Tables(spark, data_dir)
+    return quality.unknown_product_lines(t.order_lines(), t.product_status())
+
+
+def duplicate_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Lines received more than once, identical in every column."""
+    return quality.duplicate_lines(Tables(spark, data_dir).raw_order_lines())
+
+
+def distinct_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Order lines with exact repeats collapsed, with the number of copies."""
+    return quality.distinct_lines(Tables(spark, data_dir).order_lines())
+
+
+def area_name_variants(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per area: spellings of its name and the most frequent one."""
+    return quality.area_name_variants(Tables(spark, data_dir).order_lines())
+
+
+def multi_area_clients(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Clients whose lines in one plan name more than one area."""
+    return quality.multi_area_clients(Tables(spark, data_dir).order_lines())
+
+
+def coordinate_quality_by_area(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per area: lines that needed coordinate repair, by kind."""
+    t = Tables(spark, data_dir)
+    lines = t.order_lines()
+    steps = repair.repair_coordinates(lines, t.sub_regions(), t.depots(), keep_steps=True)
+    return quality.coordinate_quality_by_area(steps, lines, t.sub_regions())
+
+
+def client_location_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per client: spread of its readable locations around its usual point."""
+    return quality.client_location_drift(Tables(spark, data_dir).order_lines())
+
+
+def late_order_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Lines that arrived after their delivery day began (batch form)."""
+    return quality.late_order_lines(Tables(spark, data_dir).order_lines())
+
+
+def late_plans(spark: SparkSession, data_dir: str, cutoff_hours: float = 0) -> DataFrame:
+    """Plans with lines at or after their cut-off."""
+    return quality.late_plans(Tables(spark, data_dir).order_lines(), cutoff_hours)
+
+
+def next_day_plan_keys(spark: SparkSession, data_dir: str, as_of=None) -> DataFrame:
+    """Plans for the day after the run date, with their date keys."""
+    return quality.next_day_plan_keys(Tables(spark, data_dir).order_lines(), as_of)
+
+
+def load_products(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The six product columns that plan lines and run sheets print."""
+    return Tables(spark, data_dir).products()
+
+
+def load_sub_regions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The area coordinate lookup, NaN read as null."""
+    return Tables(spark, data_dir).sub_regions()
+
+
+# ---- demand ------------------------------------------------------------------
+
+def client_depot_distances(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per plan and client: repaired client point and its distance from the depot."""
+    p = PlanInputs(spark, data_dir)
+    return demand.client_depot_distances(p.repaired, p.t.depots())
+
+
+def client_points(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each order with its client's point."""
+    p = PlanInputs(spark, data_dir)
+    return demand.attach_client_points(p.orders, p.repaired)
+
+
+def dedicated_orders(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Orders of clients that get a vehicle of their own."""
+    p = PlanInputs(spark, data_dir)
+    return demand.dedicated_orders(p.orders, p.split)
+
+
+def routable_orders(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Orders that go through packing and routing."""
+    p = PlanInputs(spark, data_dir)
+    return demand.routable_orders(p.orders, p.split)
+
+
+def area_points(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One point per plan and area."""
+    return demand.area_points(PlanInputs(spark, data_dir).repaired)
+
+
+def dedicated_demand_trend(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Weekly per depot: dedicated clients and their share of weight."""
+    return planning_views.dedicated_demand_trend(PlanInputs(spark, data_dir).split)
+
+
+def plan_capacity_check(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per plan: routable demand against the fleet's run capacity."""
+    p = PlanInputs(spark, data_dir)
+    return fleet.plan_capacity_check(p.split, p.t.fleet())
+
+
+def dense_codes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Compact 0-based codes of each plan's routable orders, clients, areas and regions."""
+    p = PlanInputs(spark, data_dir)
+    return planning_views.dense_codes(demand.routable_orders(p.orders, p.split))
+
+
+# ---- fleet and distances -----------------------------------------------------
+
+def fleet_slots(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Packing slots per plan."""
+    return fleet.fleet_slots(Tables(spark, data_dir).fleet())
+
+
+def fleet_vehicles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Vehicles per plan, numbered in class order."""
+    return fleet.fleet_vehicles(Tables(spark, data_dir).fleet()).select(*fleet.VEHICLE_COLUMNS)
+
+
+def area_distances(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Great-circle distances between every ordered pair of a plan's areas."""
+    return distances.area_distances(demand.area_points(PlanInputs(spark, data_dir).repaired))
+
+
+def compatible_areas(spark: SparkSession, data_dir: str, max_km: float = 12.0) -> DataFrame:
+    """Area pairs of a plan close enough to share one load."""
+    return distances.compatible_areas(area_distances(spark, data_dir), max_km)
+
+
+def route_nodes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Routing nodes per plan: depot, reloads, clients."""
+    p = PlanInputs(spark, data_dir)
+    return p.nodes
+
+
+def stop_distances(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Directed metres between every two routing nodes of a plan."""
+    p = PlanInputs(spark, data_dir)
+    return distances.stop_distances(p.nodes, p.t.matrix_responses())
+
+
+def arc_costs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Routing cost of every arc between a plan's nodes."""
+    p = PlanInputs(spark, data_dir)
+    return distances.arc_costs(distances.stop_distances(p.nodes, p.t.matrix_responses()), p.nodes)
+
+
+def distance_source_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per plan: node pairs with road distances and with great-circle fallbacks."""
+    p = PlanInputs(spark, data_dir)
+    resp = p.t.matrix_responses()
+    return distances.distance_source_coverage(distances.stop_distances(p.nodes, resp), p.nodes,
+                                              resp)
+
+
+def road_distances(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stored road-distance responses as a directed distance table per matrix."""
+    return distances.road_distances(Tables(spark, data_dir).matrix_responses())
+
+
+def matrix_response_errors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per stored matrix: error, duplicate and missing blocks and null cells."""
+    return distances.matrix_response_errors(Tables(spark, data_dir).matrix_responses())
+
+
+def road_distance_requests(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each plan's node list split into matrix requests of at most 3,500 cells."""
+    return distances.road_distance_requests(PlanInputs(spark, data_dir).nodes)
+
+
+def problem_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per plan: routable orders, dedicated and routable clients, nodes, largest area distance."""
+    p = PlanInputs(spark, data_dir)
+    return planning_views.problem_profile(p.orders, p.split, p.t.fleet(),
+                                          distances.area_distances(demand.area_points(p.repaired)))

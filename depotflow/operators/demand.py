@@ -93,13 +93,15 @@ def client_split(orders: DataFrame, fleet: DataFrame) -> DataFrame:
 
 
 def dedicated_orders(orders: DataFrame, split: DataFrame) -> DataFrame:
+    """Orders of clients that get a vehicle of their own."""
     keys = split.where("is_dedicated").select(*PLAN, "client_id")
-    return orders.join(keys, PLAN + ["client_id"], "left_semi")
+    return orders.join(keys, PLAN + ["client_id"], "left_semi").select(*ORDER_COLUMNS)
 
 
 def routable_orders(orders: DataFrame, split: DataFrame) -> DataFrame:
+    """All orders of clients that are not dedicated."""
     keys = split.where("is_dedicated").select(*PLAN, "client_id")
-    return orders.join(keys, PLAN + ["client_id"], "left_anti")
+    return orders.join(keys, PLAN + ["client_id"], "left_anti").select(*ORDER_COLUMNS)
 
 
 def client_points(repaired: DataFrame) -> DataFrame:
