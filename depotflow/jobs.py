@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from depotflow.operators import demand, distances, fleet, planning_views, quality, repair
+from depotflow.plans import packing, routing
 from depotflow.sources.tables import Tables
 
 
@@ -280,3 +281,32 @@ def problem_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     p = PlanInputs(spark, data_dir)
     return planning_views.problem_profile(p.orders, p.split, p.t.fleet(),
                                           distances.area_distances(demand.area_points(p.repaired)))
+
+
+# ---- planning ----------------------------------------------------------------
+
+def assign_loads(spark: SparkSession, data_dir: str, max_km: float = 12.0,
+                 enforce_min_value: bool = False) -> DataFrame:
+    """Pack each plan's routable orders into vehicle-run slots under the packing rules."""
+    p = PlanInputs(spark, data_dir)
+    routable = demand.routable_orders(p.orders, p.split)
+    compat = distances.compatible_areas(
+        distances.area_distances(demand.area_points(p.repaired)), max_km)
+    return packing.assign_loads(routable, fleet.fleet_slots(p.t.fleet()), compat,
+                                enforce_min_value)
+
+
+def build_routes(spark: SparkSession, data_dir: str, rounds: int = 10) -> DataFrame:
+    """Group each plan's routable clients into ordered runs within the fleet's limits."""
+    p = PlanInputs(spark, data_dir)
+    return routing.build_routes(p.stops, fleet.fleet_vehicles(p.t.fleet()), p.nodes,
+                                p.t.matrix_responses(), p.t.depots(), rounds)
+
+
+def assign_vehicles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Put each plan's runs onto vehicles, two per van or tricycle, one per truck."""
+    p = PlanInputs(spark, data_dir)
+    vehicles = fleet.fleet_vehicles(p.t.fleet())
+    resp = p.t.matrix_responses()
+    runs = routing.build_routes(p.stops, vehicles, p.nodes, resp, p.t.depots())
+    return routing.assign_vehicles(runs, p.stops, vehicles, p.nodes, resp)

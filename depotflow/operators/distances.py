@@ -133,8 +133,14 @@ def chosen_matrix(responses: DataFrame) -> DataFrame:
                     F.col("_m.node_count").alias("matrix_node_count")))
 
 
-def stop_distances(nodes: DataFrame, responses: DataFrame) -> DataFrame:
-    """Directed metres between every two nodes of a plan; road where usable, else great-circle."""
+def pair_distances(pairs: DataFrame, nodes: DataFrame, responses: DataFrame) -> DataFrame:
+    """Directed metres for the given (plan, src, dst) node pairs.
+
+    The plan's chosen matrix (latest good response, ties by highest matrix_id)
+    is used when its node_count equals the plan's node count and the cell is
+    not null; otherwise the great-circle metres between the nodes' points,
+    truncated toward zero.
+    """
     n = nodes.groupBy(*PLAN).agg(F.count(F.lit(1)).cast("int").alias("_n"))
     mat = chosen_matrix(responses).join(n, PLAN)
     usable = mat.where(F.col("matrix_node_count") == F.col("_n")).select(*PLAN, "matrix_id")
@@ -146,14 +152,28 @@ def stop_distances(nodes: DataFrame, responses: DataFrame) -> DataFrame:
     b = nodes.select(*PLAN, F.col("node_id").alias("dst"), F.col("latitude").alias("_lb"),
                      F.col("longitude").alias("_ob"))
     gc = (haversine_km("_la", "_oa", "_lb", "_ob") * 1000.0).cast("long")
-    pairs = a.join(b, PLAN).join(road, PLAN + ["src", "dst"], "left")
-    return pairs.select(
-        *PLAN, "src", "dst",
+    df = (pairs.join(a, PLAN + ["src"]).join(b, PLAN + ["dst"])
+          .join(road, PLAN + ["src", "dst"], "left"))
+    extra = [c for c in pairs.columns if c not in PLAN + ["src", "dst"]]
+    return df.select(
+        *PLAN, "src", "dst", *extra,
         F.coalesce(F.col("_road"), gc).alias("distance_m"),
         F.when(F.col("_road").isNotNull(), F.lit("road")).otherwise(F.lit("great_circle"))
         .alias("source"))
 
 
+def stop_distances(nodes: DataFrame, responses: DataFrame) -> DataFrame:
+    """Directed metres between every two nodes of a plan; road where usable, else great-circle.
+
+    This is the full N x N table per plan, for reports and for small plans;
+    the planners ask only for pairs within a run.
+    """
+    ids = nodes.select(*PLAN, "node_id")
+    pairs = (ids.withColumnRenamed("node_id", "src")
+             .join(ids.withColumnRenamed("node_id", "dst"), PLAN))
+    return pair_distances(pairs, nodes, responses)
+
+
 def arc_costs(distances: DataFrame, nodes: DataFrame) -> DataFrame:
     """Routing cost of each arc: free return to the depot, a penalty between depot and reloads."""
     kinds = nodes.select(*PLAN, "node_id", "kind")
