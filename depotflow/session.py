@@ -60,9 +60,25 @@ def checkpoint_root(spark: SparkSession, required: bool = True) -> str | None:
     return value
 
 
+def work_root(spark: SparkSession) -> str:
+    """Folder for job state: ``spark.checkpoint.dir``.
+
+    On a cluster the setting must point at shared storage. Only in local mode,
+    where driver and executors share one machine, is a fresh temporary folder
+    set when the setting is missing.
+    """
+    root = checkpoint_root(spark, required=False)
+    if root:
+        return root
+    if spark.sparkContext.master.startswith("local"):
+        import tempfile
+        return ensure_checkpoint_dir(spark, tempfile.mkdtemp(prefix="depotflow-"))
+    return checkpoint_root(spark, required=True)
+
+
 def scratch_path(spark: SparkSession, name: str) -> str:
     """A fresh folder under the checkpoint root for one run of one job."""
-    root = checkpoint_root(spark).rstrip("/")
+    root = work_root(spark).rstrip("/")
     return f"{root}/{name}-{uuid.uuid4().hex[:12]}"
 
 
@@ -73,7 +89,7 @@ def cut_lineage(df: DataFrame) -> DataFrame:
     the shared storage named by ``spark.checkpoint.dir``.
     """
     spark = df.sparkSession
-    root = checkpoint_root(spark)
+    root = work_root(spark)
     sc = spark.sparkContext
     if sc.getCheckpointDir() is None:
         sc.setCheckpointDir(root)
