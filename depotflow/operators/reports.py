@@ -119,6 +119,7 @@ def run_footers(wide_lines: DataFrame) -> DataFrame:
 
 def run_sheets(wide_lines: DataFrame) -> DataFrame:
     """Run sheet rows: one per line, then 'total', 'areas' and 'second_legs' footers."""
+    wide_lines = wide_lines.drop("order_count")
     foot = run_footers(wide_lines)
     label = wide_lines.select(*RUN, "driver_label").distinct()
     head = foot.join(label, RUN, "left")
