@@ -9,6 +9,7 @@ it is unset.
 
 from __future__ import annotations
 
+import os
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -17,10 +18,12 @@ CHECKPOINT_CONF = "spark.checkpoint.dir"
 
 
 def build_session(master: str = "local[*]", app_name: str = "depotflow",
-                  shuffle_partitions: int = 8, extra: dict | None = None) -> SparkSession:
+                  shuffle_partitions: int = 8, extra: dict | None = None,
+                  driver_memory: str = "8g") -> SparkSession:
     """A session with adaptive execution on and the web UI off."""
     builder = (
         SparkSession.builder.master(master)
+        .config("spark.driver.memory", driver_memory)
         .appName(app_name)
         .config("spark.sql.shuffle.partitions", str(shuffle_partitions))
         .config("spark.sql.adaptive.enabled", "true")
@@ -36,9 +39,25 @@ def build_session(master: str = "local[*]", app_name: str = "depotflow",
         builder = builder.config(key, value)
     spark = builder.getOrCreate()
     spark.sparkContext.setLogLevel("ERROR")
+    ship_package(spark)
     return spark
 
 
+def ship_package(spark: SparkSession) -> None:
+    """Let Python workers import this package.
+
+    Adds the folder holding the package to the PYTHONPATH that Spark passes to
+    Python workers started for UDFs created afterwards. On a cluster the
+    package is normally installed on the executors or shipped with
+    ``--py-files``; then this is harmless.
+    """
+    root = os.path.dirname(os.path.dirname(os.path.abspath(__file__)))
+    env = spark.sparkContext.environment
+    paths = [p for p in env.get("PYTHONPATH", "").split(os.pathsep) if p]
+    if root not in paths:
+        env["PYTHONPATH"] = os.pathsep.join(paths + [root])
+
+
 def ensure_checkpoint_dir(spark: SparkSession, fallback: str) -> str:
     """Return the session's checkpoint folder, setting ``fallback`` only if none is set."""
     current = checkpoint_root(spark, required=False)

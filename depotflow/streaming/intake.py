@@ -24,7 +24,7 @@ from pyspark.sql.streaming.state import GroupStateTimeout
 from depotflow import PLAN, schemas
 from depotflow.functions.fixed import floored_weight, nan_to_null
 from depotflow.operators import demand, quality
-from depotflow.session import scratch_path
+from depotflow.session import scratch_path, ship_package
 from depotflow.sources.tables import Tables, table_path
 
 
@@ -206,6 +206,7 @@ def start_dedicated_alerts(spark: SparkSession, source: str, fleet: DataFrame,
                            restricted_areas: DataFrame, out: str, checkpoint: str,
                            max_files: int | None = None):
     """Alert when a client's accumulated floored weight makes it need its own vehicle."""
+    ship_package(spark)
     lines = read_line_stream(spark, source, max_files)
     lines = demand.flag_restricted(lines, restricted_areas)
     limits = demand.plan_weight_limits(fleet)
