@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from depotflow.operators import demand, distances, fleet, planning_views, quality, repair
 from depotflow.plans import packing, routing
+from depotflow.session import cut_lineage
 from depotflow.sources.tables import Tables
 
 
@@ -308,5 +309,5 @@ def assign_vehicles(spark: SparkSession, data_dir: str) -> DataFrame:
     p = PlanInputs(spark, data_dir)
     vehicles = fleet.fleet_vehicles(p.t.fleet())
     resp = p.t.matrix_responses()
-    runs = routing.build_routes(p.stops, vehicles, p.nodes, resp, p.t.depots())
+    runs = cut_lineage(routing.build_routes(p.stops, vehicles, p.nodes, resp, p.t.depots()))
     return routing.assign_vehicles(runs, p.stops, vehicles, p.nodes, resp)
