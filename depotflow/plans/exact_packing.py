@@ -1,0 +1,184 @@
+"""Exact packing of one zone, searched until a time limit.
+
+The packing model: every client goes into one load (its orders stay
+together), a load is one slot of a vehicle class with a weight and an order
+limit, tricycle-like classes that may not serve restricted areas take no
+restricted client, and every two areas of a load must be compatible. A used
+slot costs its class's slot cost, doubled when the load holds a second-leg
+order. The search minimises that total.
+
+Depth-first branch and bound over clients in decreasing weight: each client
+goes into an open load it fits, or opens a load of a class that still has a
+slot in this zone, or, as the last choice, stays unassigned at a penalty
+larger than any plan's cost. The first leaf is a first-fit-decreasing
+answer; later leaves replace it only when cheaper. A branch is cut when its
+cost plus a lower bound on the rest (weight that no open load can take,
+times the cheapest slot cost per kg) cannot beat the best leaf. The search
+stops when the tree is exhausted (the answer is optimal) or when the time
+limit is reached (the best answer so far is kept).
+
+This is the per-zone helper behind :func:`depotflow.plans.packing.assign_loads`
+with ``exact_time_limit_s``; Spark builds and shuffles the zones.
+"""
+
+from __future__ import annotations
+
+import time
+
+import numpy as np
+
+UNASSIGNED_PENALTY = 1e15
+
+
+def pack_zone_exact(g: dict, enforce_min_value: bool, time_limit_s: float) -> list[tuple]:
+    """Rows (date, depot, zone, client_id, vehicle_class, class_rank, reason, status)."""
+    is_client = g["_kind"] == 0
+    idx = np.flatnonzero(is_client)
+    if len(idx) == 0:
+        return []
+    first = int(idx[0])
+    date, depot = g["delivery_date"][first], int(g["depot_id"][first])
+    zone, zones = int(g["zone"][first]), int(g["zones"][first])
+    classes = []
+    for c in g["classes"][first]:
+        n = int(c["slots"])
+        quota = max(0, -(-(n - zone) // zones)) if zones > 0 else n
+        if quota > 0 and c["max_weight"] > 0 and c["max_orders"] > 0:
+            classes.append({"name": c["vehicle_class"], "order": int(c["class_order"]),
+                            "quota": quota, "max_w": float(c["max_weight"]),
+                            "max_n": int(c["max_orders"]), "cost": float(c["slot_cost"]),
+                            "min_value": float(c["min_value"]),
+                            "restricted_ok": bool(c["restricted_ok"])})
+    classes.sort(key=lambda c: (c["cost"], c["order"]))
+    pair_idx = np.flatnonzero(~is_client)
+    compat = set(zip(g["area_a"][pair_idx].astype(np.int64).tolist(),
+                     g["area_b"][pair_idx].astype(np.int64).tolist()))
+
+    rows: list[tuple] = []
+    items = []
+    for i in idx:
+        cid = int(g["client_id"][i])
+        weight, orders = float(g["weight"][i]), int(g["orders"][i])
+        restricted = bool(g["restricted"][i])
+        areas = frozenset(int(a) for a in g["areas"][i])
+        if not all((a, b) in compat for a in areas for b in areas):
+            rows.append((date, depot, zone, cid, None, None, "areas too far apart", None))
+            continue
+        fits = [k for k, c in enumerate(classes)
+                if weight <= c["max_w"] and orders <= c["max_n"]
+                and (c["restricted_ok"] or not restricted)]
+        if not fits:
+            rows.append((date, depot, zone, cid, None, None, "exceeds every class limit", None))
+            continue
+        items.append((cid, weight, orders, float(g["value"][i]), bool(g["second_leg"][i]),
+                      restricted, areas))
+    items.sort(key=lambda r: (-r[1], -r[2], r[0]))
+
+    per_kg = min((c["cost"] / c["max_w"] for c in classes), default=0.0)
+    suffix_w = np.concatenate([np.cumsum([r[1] for r in items][::-1])[::-1], [0.0]])
+    quota = [c["quota"] for c in classes]
+    loads: list[dict] = []
+    choice = [-1] * len(items)  # load index per item, -1 unassigned
+    best = {"cost": float("inf"), "choice": None, "loads": None}
+    deadline = time.monotonic() + time_limit_s
+    state = {"cost": 0.0, "nodes": 0, "timed_out": False}
+
+    def lower_bound(i: int) -> float:
+        free = sum(classes[ld["cls"]]["max_w"] - ld["w"] for ld in loads)
+        return max(0.0, suffix_w[i] - free) * per_kg
+
+    def leaf_ok() -> bool:
+        if not enforce_min_value:
+            return True
+        return all(ld["v"] >= classes[ld["cls"]]["min_value"] for ld in loads)
+
+    def fits(ld: dict, item) -> bool:
+        c = classes[ld["cls"]]
+        _, w, n, _, _, restricted, areas = item
+        return (ld["w"] + w <= c["max_w"] and ld["n"] + n <= c["max_n"]
+                and (c["restricted_ok"] or not restricted)
+                and all((a, b) in compat for a in areas for b in ld["areas"]))
+
+    def add(ld: dict, item) -> float:
+        _, w, n, v, second_leg, _, areas = item
+        extra = classes[ld["cls"]]["cost"] if second_leg and not ld["s"] else 0.0
+        ld["undo"].append((ld["w"], ld["n"], ld["v"], ld["s"], ld["areas"]))
+        ld["w"] += w
+        ld["n"] += n
+        ld["v"] += v
+        ld["s"] = ld["s"] or second_leg
+        ld["areas"] = ld["areas"] | areas
+        return extra
+
+    def remove(ld: dict) -> None:
+        ld["w"], ld["n"], ld["v"], ld["s"], ld["areas"] = ld["undo"].pop()
+
+    def search(i: int) -> None:
+        state["nodes"] += 1
+        if state["nodes"] % 512 == 0 and time.monotonic() >= deadline:
+            state["timed_out"] = True
+        if state["timed_out"]:
+            return
+        if state["cost"] + lower_bound(i) >= best["cost"]:
+            return
+        if i == len(items):
+            if leaf_ok():
+                best["cost"] = state["cost"]
+                best["choice"] = list(choice)
+                best["loads"] = [ld["cls"] for ld in loads]
+            return
+        item = items[i]
+        seen = set()
+        for li, ld in enumerate(loads):
+            key = (ld["cls"], ld["w"], ld["n"], ld["s"], ld["areas"])
+            if key in seen or not fits(ld, item):
+                continue
+            seen.add(key)
+            extra = add(ld, item)
+            state["cost"] += extra
+            choice[i] = li
+            search(i + 1)
+            state["cost"] -= extra
+            remove(ld)
+            if state["timed_out"]:
+                return
+        for k, c in enumerate(classes):
+            if quota[k] == 0:
+                continue
+            ld = {"cls": k, "w": 0.0, "n": 0, "v": 0.0, "s": False, "areas": frozenset(),
+                  "undo": []}
+            if not fits(ld, item):
+                continue
+            quota[k] -= 1
+            loads.append(ld)
+            extra = c["cost"] + add(ld, item)
+            state["cost"] += extra
+            choice[i] = len(loads) - 1
+            search(i + 1)
+            state["cost"] -= extra
+            loads.pop()
+            quota[k] += 1
+            if state["timed_out"]:
+                return
+        state["cost"] += UNASSIGNED_PENALTY
+        choice[i] = -1
+        search(i + 1)
+        state["cost"] -= UNASSIGNED_PENALTY
+
+    search(0)
+    status = "time_limit" if state["timed_out"] else "optimal"
+    if best["choice"] is None:  # only when the limit struck before the first leaf
+        return rows + [(date, depot, zone, it[0], None, None, "no answer within time limit",
+                        status) for it in items]
+    rank: dict[int, int] = {}
+    used = [0] * len(classes)
+    for li, k in enumerate(best["loads"]):
+        rank[li] = used[k]
+        used[k] += 1
+    for it, li in zip(items, best["choice"]):
+        if li < 0:
+            rows.append((date, depot, zone, it[0], None, None, "no free slot", status))
+        else:
+            k = best["loads"][li]
+            rows.append((date, depot, zone, it[0], classes[k]["name"], rank[li], None, status))
+    return rows
