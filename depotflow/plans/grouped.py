@@ -66,5 +66,10 @@ def map_sorted_groups(df: DataFrame, keys: list[str], fn: Callable[[Group], list
             if rows:
                 yield emit(rows)
 
-    return (df.repartition(*keys).sortWithinPartitions(*keys, *order)
+    # A fixed task count: adaptive execution would merge the small shuffle of
+    # group rows into a few tasks and leave most cores idle while Python works.
+    spark = df.sparkSession
+    tasks = max(int(spark.conf.get("spark.sql.shuffle.partitions")),
+                4 * spark.sparkContext.defaultParallelism)
+    return (df.repartition(tasks, *keys).sortWithinPartitions(*keys, *order)
             .mapInPandas(run, schema))
