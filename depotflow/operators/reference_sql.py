@@ -175,3 +175,55 @@ SELECT a.delivery_date, a.depot_id, a.client_id, demand_g, value_total, a.second
 FROM agg a JOIN firsts f USING (delivery_date, depot_id, client_id)
 JOIN clients c USING (delivery_date, depot_id, client_id)
 WHERE NOT c.is_dedicated"""
+
+# Fleet rows repeated for one (date, depot, class) are copies; keep one.
+_FLEET = r"""
+f AS (SELECT DISTINCT ON (delivery_date, depot_id, vehicle_class) * FROM fleet)"""
+
+FLEET_SLOTS_SQL = "WITH " + _FLEET + r""",
+v AS (SELECT *, unnest(range(vehicle_count)) AS vehicle_index FROM f WHERE vehicle_count > 0),
+s AS (SELECT *, unnest(range(1, max_runs + 1)) AS run FROM v WHERE max_runs > 0)
+SELECT delivery_date, depot_id,
+       CAST(row_number() OVER (PARTITION BY delivery_date, depot_id
+                               ORDER BY class_order, vehicle_class, vehicle_index, run) - 1
+            AS INTEGER) AS slot_id,
+       vehicle_class, CAST(vehicle_index AS INTEGER) AS vehicle_index, CAST(run AS INTEGER) AS run,
+       max_weight, max_orders, slot_cost, min_value, restricted_ok
+FROM s
+"""
+
+FLEET_VEHICLES_SQL = "WITH " + _FLEET + r""",
+v AS (SELECT *, unnest(range(vehicle_count)) AS vehicle_index FROM f WHERE vehicle_count > 0)
+SELECT delivery_date, depot_id,
+       CAST(row_number() OVER (PARTITION BY delivery_date, depot_id
+                               ORDER BY class_order, vehicle_class, vehicle_index) - 1
+            AS INTEGER) AS vehicle_id,
+       vehicle_class, max_runs, max_weight, max_orders, fixed_cost, restricted_ok
+FROM v
+"""
+
+# Identical lines: every column equal, nulls equal to nulls and NaN to NaN.
+DUPLICATE_LINES_SQL = r"""
+SELECT delivery_date, depot_id, order_id, product_id, product_quantity, product_weight,
+       product_value, created_at, count(*) AS copies
+FROM order_lines
+GROUP BY delivery_date, depot_id, region_id, region_name, sub_region_id, sub_region_name,
+         client_id, order_id, order_number, trip_id, product_id, product_quantity,
+         product_weight, product_value, latitude, longitude, order_coordinates,
+         location_matched, is_belong, delivery_period, created_at
+HAVING count(*) >= 2
+"""
+
+DEPOT_PRODUCT_TOTALS_SQL = r"""
+WITH l AS (
+  SELECT delivery_date, depot_id, product_id, order_id,
+         CASE WHEN lower(CAST(product_quantity AS VARCHAR)) LIKE '%nan' THEN NULL ELSE product_quantity END AS q,
+         CASE WHEN lower(CAST(product_weight AS VARCHAR)) LIKE '%nan' THEN NULL ELSE product_weight END AS w,
+         CASE WHEN lower(CAST(product_value AS VARCHAR)) LIKE '%nan' THEN NULL ELSE product_value END AS v
+  FROM order_lines)
+SELECT l.delivery_date, l.depot_id, l.product_id, p.product_name, p.case_content_description,
+       sum(l.q) AS quantity, sum(l.w) AS weight, sum(l.v) AS value,
+       count(*) AS lines, count(DISTINCT l.order_id) AS orders
+FROM l LEFT JOIN products p ON l.product_id = p.product_id
+GROUP BY l.delivery_date, l.depot_id, l.product_id, p.product_name, p.case_content_description
+"""
