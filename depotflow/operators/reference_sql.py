@@ -227,3 +227,37 @@ SELECT l.delivery_date, l.depot_id, l.product_id, p.product_name, p.case_content
 FROM l LEFT JOIN products p ON l.product_id = p.product_id
 GROUP BY l.delivery_date, l.depot_id, l.product_id, p.product_name, p.case_content_description
 """
+
+_AREA_POINTS = r""",
+area_points AS (
+  SELECT delivery_date, depot_id, sub_region_id, min(region_id) AS region_id,
+         max(area_latitude) AS area_latitude, max(area_longitude) AS area_longitude
+  FROM repaired GROUP BY delivery_date, depot_id, sub_region_id
+)"""
+
+AREA_POINTS_SQL = "WITH " + _REPAIRED + _AREA_POINTS + r"""
+SELECT delivery_date, depot_id, sub_region_id, region_id, area_latitude, area_longitude
+FROM area_points"""
+
+AREA_DISTANCES_SQL = "WITH " + _REPAIRED + _AREA_POINTS + r""",
+pairs AS (
+  SELECT a.delivery_date, a.depot_id, a.sub_region_id AS area_a, b.sub_region_id AS area_b,
+         """ + hav_km("a.area_latitude", "a.area_longitude", "b.area_latitude",
+                      "b.area_longitude") + r""" AS km
+  FROM area_points a JOIN area_points b USING (delivery_date, depot_id)
+)
+SELECT delivery_date, depot_id, area_a, area_b, km,
+       CAST(round_even(km * 1000, 0) AS BIGINT) AS distance_fixed
+FROM pairs"""
+
+UNKNOWN_PRODUCT_LINES_SQL = "WITH " + _LINES + r""",
+tagged AS (
+  SELECT l.*, CASE WHEN l.product_id IS NULL THEN 'null_product'
+                   WHEN p.product_id IS NULL THEN 'unknown_product'
+                   WHEN NOT p.is_active THEN 'inactive_product' END AS reason
+  FROM lines l LEFT JOIN products p ON l.product_id = p.product_id
+)
+SELECT delivery_date, depot_id, reason, count(*) AS lines, count(DISTINCT order_id) AS orders,
+       sum(product_weight) AS weight, sum(product_value) AS value
+FROM tagged WHERE reason IS NOT NULL
+GROUP BY delivery_date, depot_id, reason"""

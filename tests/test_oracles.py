@@ -11,6 +11,9 @@ CASES = {
     "fleet_vehicles": (jobs.fleet_vehicles, R.FLEET_VEHICLES_SQL),
     "duplicate_lines": (jobs.duplicate_lines, R.DUPLICATE_LINES_SQL),
     "depot_product_totals": (jobs.depot_product_totals, R.DEPOT_PRODUCT_TOTALS_SQL),
+    "area_points": (jobs.area_points, R.AREA_POINTS_SQL),
+    "area_distances": (jobs.area_distances, R.AREA_DISTANCES_SQL),
+    "unknown_product_lines": (jobs.unknown_product_lines, R.UNKNOWN_PRODUCT_LINES_SQL),
 }
 
 
