@@ -16,7 +16,8 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
 
 from depotflow.session import ship_package
 
@@ -73,3 +74,37 @@ def map_sorted_groups(df: DataFrame, keys: list[str], fn: Callable[[Group], list
                 4 * spark.sparkContext.defaultParallelism)
     return (df.repartition(tasks, *keys).sortWithinPartitions(*keys, *order)
             .mapInPandas(run, schema))
+
+
+def bounded_chunks(df: DataFrame, keys: list[str], units: list[str], id_col: str,
+                   size: int) -> DataFrame:
+    """Cut each ``keys`` group into chunks of consecutive units of about ``size`` to 2 * size rows.
+
+    Rows are counted per unit (a coarse position such as an area or a bearing
+    bin) with a grouped aggregate; a unit with more than ``size`` rows is split
+    by a hash of ``id_col``, so a hot unit becomes several parts. A running sum
+    over the parts of each group, in unit order, gives every part its first
+    row number, and the chunk is that number divided by ``size``. Only part
+    counts are windowed, never the rows themselves, so no task holds a whole
+    group. Parts of a split unit are balanced by the hash, so a chunk's size
+    bound is statistical, not exact. Adds ``chunk`` (from 0, no gaps) and
+    ``chunks`` (per group).
+    """
+    counts = (df.groupBy(*keys, *units).agg(F.count(F.lit(1)).alias("_c"))
+              .select(*keys, *units, F.ceil(F.col("_c") / F.lit(size)).cast("int").alias("_parts")))
+    parted = (df.join(counts, keys + units)
+              .withColumn("_part", F.pmod(F.xxhash64(id_col), F.col("_parts")).cast("int"))
+              .drop("_parts"))
+    per = parted.groupBy(*keys, *units, "_part").agg(F.count(F.lit(1)).alias("_n"))
+    w = (Window.partitionBy(*keys).orderBy(*units, "_part")
+         .rowsBetween(Window.unboundedPreceding, -1))
+    per = per.select(*keys, *units, "_part",
+                     F.floor(F.coalesce(F.sum("_n").over(w), F.lit(0)) / F.lit(size))
+                     .alias("_raw"))
+    # a part longer than ``size`` skips chunk numbers; number the chunks densely
+    per = per.select(*keys, *units, "_part",
+                     (F.dense_rank().over(Window.partitionBy(*keys).orderBy("_raw")) - 1)
+                     .cast("int").alias("chunk"))
+    chunks = per.groupBy(*keys).agg((F.max("chunk") + 1).cast("int").alias("chunks"))
+    return (parted.join(per, keys + units + ["_part"]).join(chunks, keys)
+            .drop("_part"))
