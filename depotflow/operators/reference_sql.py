@@ -261,3 +261,21 @@ SELECT delivery_date, depot_id, reason, count(*) AS lines, count(DISTINCT order_
        sum(product_weight) AS weight, sum(product_value) AS value
 FROM tagged WHERE reason IS NOT NULL
 GROUP BY delivery_date, depot_id, reason"""
+
+# Intake counts: the coordinate text read as in repair step 1, location flags as after step 2.
+INTAKE_PROFILE_SQL = "WITH " + _REPAIRED + r"""
+SELECT delivery_date, depot_id, count(*) AS lines, count(DISTINCT order_id) AS orders,
+       count(DISTINCT client_id) AS clients,
+       count(*) FILTER (WHERE product_id IS NULL) AS null_products,
+       count(*) FILTER (WHERE product_weight = 0) AS zero_weight_lines,
+       count(*) FILTER (WHERE coalesce(p_lat = 0 OR p_lon = 0, false)) AS zero_coordinate_lines,
+       count(DISTINCT client_id) FILTER (WHERE location_matched = 0) AS unmatched_clients,
+       sum(product_weight) AS total_weight, sum(product_value) AS total_value
+FROM step2
+GROUP BY delivery_date, depot_id"""
+
+LATE_ORDER_LINES_SQL = r"""
+SELECT delivery_date, depot_id, client_id, order_id, product_id, created_at,
+       date_diff('minute', CAST(delivery_date AS TIMESTAMP), created_at) AS minutes_late
+FROM order_lines
+WHERE created_at >= CAST(delivery_date AS TIMESTAMP)"""

@@ -14,6 +14,8 @@ CASES = {
     "area_points": (jobs.area_points, R.AREA_POINTS_SQL),
     "area_distances": (jobs.area_distances, R.AREA_DISTANCES_SQL),
     "unknown_product_lines": (jobs.unknown_product_lines, R.UNKNOWN_PRODUCT_LINES_SQL),
+    "intake_profile": (jobs.intake_profile, R.INTAKE_PROFILE_SQL),
+    "late_order_lines": (jobs.late_order_lines, R.LATE_ORDER_LINES_SQL),
 }
 
 
