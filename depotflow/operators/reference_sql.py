@@ -279,3 +279,54 @@ SELECT delivery_date, depot_id, client_id, order_id, product_id, created_at,
        date_diff('minute', CAST(delivery_date AS TIMESTAMP), created_at) AS minutes_late
 FROM order_lines
 WHERE created_at >= CAST(delivery_date AS TIMESTAMP)"""
+
+_ORDER_COLUMNS = r"""o.delivery_date, o.depot_id, o.order_id, o.client_id, o.region_id, o.sub_region_id,
+       o.order_weight, o.order_value, o.second_leg, o.restricted, o.line_count"""
+
+DEDICATED_ORDERS_SQL = "WITH " + _LINES + _ORDERS + r"""
+SELECT """ + _ORDER_COLUMNS + r"""
+FROM orders o JOIN clients c USING (delivery_date, depot_id, client_id)
+WHERE c.is_dedicated"""
+
+ROUTABLE_ORDERS_SQL = "WITH " + _LINES + _ORDERS + r"""
+SELECT """ + _ORDER_COLUMNS + r"""
+FROM orders o JOIN clients c USING (delivery_date, depot_id, client_id)
+WHERE NOT c.is_dedicated"""
+
+# Per plan and client: per-axis maximum of the repaired order point.
+_CLIENT_POINTS = r""",
+client_pts AS (
+  SELECT delivery_date, depot_id, client_id, max(order_latitude) AS client_latitude,
+         max(order_longitude) AS client_longitude, count(*) AS lines,
+         any_value(d_lat) AS d_lat, any_value(d_lon) AS d_lon
+  FROM repaired GROUP BY delivery_date, depot_id, client_id
+)"""
+
+CLIENT_DEPOT_DISTANCES_SQL = "WITH " + _REPAIRED + _CLIENT_POINTS + r"""
+SELECT delivery_date, depot_id, client_id, client_latitude, client_longitude,
+       """ + hav_km("d_lat", "d_lon", "client_latitude", "client_longitude") + r""" AS depot_km,
+       lines
+FROM client_pts"""
+
+CLIENT_POINTS_SQL = "WITH " + _REPAIRED + _CLIENT_POINTS + _ORDERS + r"""
+SELECT o.delivery_date, o.depot_id, o.order_id, o.client_id, p.client_latitude, p.client_longitude
+FROM orders o LEFT JOIN client_pts p USING (delivery_date, depot_id, client_id)"""
+
+DISTINCT_LINES_SQL = "WITH " + _LINES + r"""
+SELECT delivery_date, depot_id, order_id, order_number, product_id, product_quantity,
+       product_weight, product_value, count(*) AS copies
+FROM lines
+GROUP BY delivery_date, depot_id, order_id, order_number, product_id, product_quantity,
+         product_weight, product_value"""
+
+LOAD_PRODUCTS_SQL = r"""
+SELECT product_id, product_number, product_name, category, brand, case_content_description
+FROM products"""
+
+LOAD_SUB_REGIONS_SQL = r"""
+SELECT sub_region_id,
+  CASE WHEN lower(CAST(subregion_latitude AS VARCHAR)) LIKE '%nan' THEN NULL
+       ELSE subregion_latitude END AS subregion_latitude,
+  CASE WHEN lower(CAST(subregion_longitude AS VARCHAR)) LIKE '%nan' THEN NULL
+       ELSE subregion_longitude END AS subregion_longitude
+FROM sub_regions"""

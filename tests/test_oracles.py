@@ -16,6 +16,13 @@ CASES = {
     "unknown_product_lines": (jobs.unknown_product_lines, R.UNKNOWN_PRODUCT_LINES_SQL),
     "intake_profile": (jobs.intake_profile, R.INTAKE_PROFILE_SQL),
     "late_order_lines": (jobs.late_order_lines, R.LATE_ORDER_LINES_SQL),
+    "dedicated_orders": (jobs.dedicated_orders, R.DEDICATED_ORDERS_SQL),
+    "routable_orders": (jobs.routable_orders, R.ROUTABLE_ORDERS_SQL),
+    "client_depot_distances": (jobs.client_depot_distances, R.CLIENT_DEPOT_DISTANCES_SQL),
+    "client_points": (jobs.client_points, R.CLIENT_POINTS_SQL),
+    "distinct_lines": (jobs.distinct_lines, R.DISTINCT_LINES_SQL),
+    "load_products": (jobs.load_products, R.LOAD_PRODUCTS_SQL),
+    "load_sub_regions": (jobs.load_sub_regions, R.LOAD_SUB_REGIONS_SQL),
 }
 
 
