@@ -330,3 +330,77 @@ SELECT sub_region_id,
   CASE WHEN lower(CAST(subregion_longitude AS VARCHAR)) LIKE '%nan' THEN NULL
        ELSE subregion_longitude END AS subregion_longitude
 FROM sub_regions"""
+
+AREA_DEMAND_DAILY_SQL = "WITH " + _LINES + _ORDERS + r"""
+SELECT delivery_date, depot_id, sub_region_id, sum(line_count) AS lines, count(*) AS orders,
+       count(DISTINCT client_id) AS clients, sum(order_weight) AS weight,
+       sum(order_value) AS value, sum(second_leg) AS second_leg_orders,
+       CAST(max(restricted) AS INTEGER) AS restricted
+FROM orders GROUP BY delivery_date, depot_id, sub_region_id"""
+
+MULTI_AREA_CLIENTS_SQL = r"""
+WITH per AS (
+  SELECT delivery_date, depot_id, client_id, sub_region_id, count(*) AS n
+  FROM order_lines GROUP BY delivery_date, depot_id, client_id, sub_region_id),
+o AS (
+  SELECT delivery_date, depot_id, client_id, count(DISTINCT order_id) AS orders
+  FROM order_lines GROUP BY delivery_date, depot_id, client_id)
+SELECT p.delivery_date, p.depot_id, p.client_id, list_sort(list(p.sub_region_id)) AS areas,
+       any_value(o.orders) AS orders,
+       first(p.sub_region_id ORDER BY p.n DESC, p.sub_region_id) AS main_area
+FROM per p JOIN o USING (delivery_date, depot_id, client_id)
+GROUP BY p.delivery_date, p.depot_id, p.client_id
+HAVING count(*) >= 2"""
+
+COMPATIBLE_AREAS_SQL = ("SELECT delivery_date, depot_id, area_a, area_b, distance_fixed FROM ("
+                        + AREA_DISTANCES_SQL + ") WHERE distance_fixed <= 12000")
+
+# Codes by first appearance in (region, area, order) order of each plan's routable orders.
+DENSE_CODES_SQL = "WITH " + _LINES + _ORDERS + r""",
+ro AS (SELECT o.* FROM orders o JOIN clients c USING (delivery_date, depot_id, client_id)
+       WHERE NOT c.is_dedicated),
+s AS (SELECT *, row_number() OVER (PARTITION BY delivery_date, depot_id
+                                   ORDER BY region_id, sub_region_id, order_id) - 1 AS order_code
+      FROM ro),
+cc AS (SELECT delivery_date, depot_id, client_id,
+              row_number() OVER (PARTITION BY delivery_date, depot_id ORDER BY min(order_code)) - 1
+                AS client_code
+       FROM s GROUP BY delivery_date, depot_id, client_id),
+ac AS (SELECT delivery_date, depot_id, sub_region_id,
+              row_number() OVER (PARTITION BY delivery_date, depot_id ORDER BY min(order_code)) - 1
+                AS area_code
+       FROM s GROUP BY delivery_date, depot_id, sub_region_id),
+rc AS (SELECT delivery_date, depot_id, region_id,
+              row_number() OVER (PARTITION BY delivery_date, depot_id ORDER BY min(order_code)) - 1
+                AS region_code
+       FROM s GROUP BY delivery_date, depot_id, region_id)
+SELECT s.delivery_date, s.depot_id, s.order_id, CAST(s.order_code AS INTEGER) AS order_code,
+       CAST(cc.client_code AS INTEGER) AS client_code, CAST(ac.area_code AS INTEGER) AS area_code,
+       CAST(rc.region_code AS INTEGER) AS region_code
+FROM s JOIN cc USING (delivery_date, depot_id, client_id)
+       JOIN ac USING (delivery_date, depot_id, sub_region_id)
+       JOIN rc USING (delivery_date, depot_id, region_id)"""
+
+# Kept good body per block; one row per cell; complete when kept rows cover every source.
+ROAD_DISTANCES_SQL = r"""
+WITH good AS (
+  SELECT * FROM matrix_responses
+  WHERE json_type(json_extract(body, '$.distances')) = 'ARRAY'),
+kept AS (
+  SELECT * FROM (
+    SELECT *, row_number() OVER (PARTITION BY matrix_id, first_source
+                                 ORDER BY received_at DESC, response_id DESC) AS rk
+    FROM good) WHERE rk = 1),
+blocks AS (
+  SELECT matrix_id, delivery_date, depot_id, node_count, first_source,
+         CAST(json_extract(body, '$.distances') AS DOUBLE[][]) AS d
+  FROM kept),
+r1 AS (SELECT *, unnest(generate_series(1, len(d))) AS i FROM blocks),
+r2 AS (SELECT matrix_id, delivery_date, depot_id, node_count,
+              CAST(first_source + i - 1 AS INTEGER) AS src, d[i] AS rowv FROM r1),
+c1 AS (SELECT *, unnest(generate_series(1, len(rowv))) AS j FROM r2),
+cov AS (SELECT matrix_id, count(DISTINCT src) >= any_value(node_count) AS matrix_complete
+        FROM r2 GROUP BY matrix_id)
+SELECT c1.matrix_id, delivery_date, depot_id, src, CAST(j - 1 AS INTEGER) AS dst,
+       CAST(trunc(rowv[j]) AS BIGINT) AS distance_m, cov.matrix_complete
+FROM c1 JOIN cov USING (matrix_id)"""

@@ -23,6 +23,11 @@ CASES = {
     "distinct_lines": (jobs.distinct_lines, R.DISTINCT_LINES_SQL),
     "load_products": (jobs.load_products, R.LOAD_PRODUCTS_SQL),
     "load_sub_regions": (jobs.load_sub_regions, R.LOAD_SUB_REGIONS_SQL),
+    "area_demand_daily": (jobs.area_demand_daily, R.AREA_DEMAND_DAILY_SQL),
+    "multi_area_clients": (jobs.multi_area_clients, R.MULTI_AREA_CLIENTS_SQL),
+    "compatible_areas": (jobs.compatible_areas, R.COMPATIBLE_AREAS_SQL),
+    "dense_codes": (jobs.dense_codes, R.DENSE_CODES_SQL),
+    "road_distances": (jobs.road_distances, R.ROAD_DISTANCES_SQL),
 }
 
 
