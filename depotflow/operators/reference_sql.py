@@ -404,3 +404,81 @@ cov AS (SELECT matrix_id, count(DISTINCT src) >= any_value(node_count) AS matrix
 SELECT c1.matrix_id, delivery_date, depot_id, src, CAST(j - 1 AS INTEGER) AS dst,
        CAST(trunc(rowv[j]) AS BIGINT) AS distance_m, cov.matrix_complete
 FROM c1 JOIN cov USING (matrix_id)"""
+
+PLAN_CAPACITY_CHECK_SQL = "WITH " + _LINES + _ORDERS + "," + _FLEET + r""",
+fl AS (
+  SELECT delivery_date, depot_id, CAST(sum(vehicle_count * max_runs) AS BIGINT) AS run_slots,
+         sum(vehicle_count * max_runs * max_weight) AS capacity_kg,
+         CAST(sum(vehicle_count * max_runs * max_orders) AS BIGINT) AS stop_capacity
+  FROM f GROUP BY delivery_date, depot_id),
+pc AS (
+  SELECT delivery_date, depot_id,
+         count(*) FILTER (WHERE NOT is_dedicated) AS routable_clients,
+         coalesce(sum(client_weight) FILTER (WHERE NOT is_dedicated), 0.0) AS routable_weight,
+         count(*) FILTER (WHERE is_dedicated) AS dedicated_clients,
+         coalesce(sum(client_weight) FILTER (WHERE is_dedicated), 0.0) AS dedicated_weight
+  FROM clients GROUP BY delivery_date, depot_id)
+SELECT pc.delivery_date, pc.depot_id, routable_clients, routable_weight, dedicated_clients,
+       dedicated_weight, coalesce(run_slots, 0) AS run_slots,
+       coalesce(capacity_kg, 0.0) AS capacity_kg, coalesce(stop_capacity, 0) AS stop_capacity,
+       greatest(0.0, routable_weight - coalesce(capacity_kg, 0.0)) AS shortfall_kg,
+       routable_weight > coalesce(capacity_kg, 0.0)
+         OR routable_clients > coalesce(stop_capacity, 0) AS tight
+FROM pc LEFT JOIN fl USING (delivery_date, depot_id)"""
+
+PROBLEM_PROFILE_SQL = "WITH " + _REPAIRED + _AREA_POINTS + _ORDERS + "," + _FLEET + r""",
+ad AS (
+  SELECT a.delivery_date, a.depot_id,
+         max(""" + hav_km("a.area_latitude", "a.area_longitude", "b.area_latitude",
+                         "b.area_longitude") + r""") AS max_area_km
+  FROM area_points a JOIN area_points b USING (delivery_date, depot_id)
+  GROUP BY a.delivery_date, a.depot_id),
+fl AS (
+  SELECT delivery_date, depot_id,
+         sum(vehicle_count) FILTER (WHERE vehicle_class IN ('van', 'tricycle')) AS reloads
+  FROM f GROUP BY delivery_date, depot_id),
+cl AS (
+  SELECT delivery_date, depot_id, count(*) FILTER (WHERE is_dedicated) AS dedicated_clients,
+         count(*) FILTER (WHERE NOT is_dedicated) AS routable_clients
+  FROM clients GROUP BY delivery_date, depot_id),
+ro AS (
+  SELECT o.delivery_date, o.depot_id, count(*) AS routable_orders
+  FROM orders o JOIN clients c USING (delivery_date, depot_id, client_id)
+  WHERE NOT c.is_dedicated GROUP BY o.delivery_date, o.depot_id)
+SELECT cl.delivery_date, cl.depot_id, coalesce(ro.routable_orders, 0) AS routable_orders,
+       dedicated_clients, routable_clients,
+       CAST(1 + coalesce(fl.reloads, 0) + routable_clients AS BIGINT) AS node_count,
+       coalesce(ad.max_area_km, 0.0) AS max_area_km
+FROM cl LEFT JOIN ro USING (delivery_date, depot_id) LEFT JOIN fl USING (delivery_date, depot_id)
+        LEFT JOIN ad USING (delivery_date, depot_id)"""
+
+MATRIX_RESPONSE_ERRORS_SQL = r"""
+WITH r AS (
+  SELECT *, coalesce(json_type(json_extract(body, '$.distances')) = 'ARRAY', false) AS good
+  FROM matrix_responses),
+g AS (
+  SELECT *, row_number() OVER (PARTITION BY matrix_id, first_source
+                               ORDER BY received_at DESC, response_id DESC) AS rk
+  FROM r WHERE good),
+nulls AS (
+  SELECT matrix_id,
+         sum(len(list_filter(flatten(CAST(json_extract(body, '$.distances') AS DOUBLE[][])),
+                             lambda x: x IS NULL))) AS null_cells
+  FROM g WHERE rk = 1 GROUP BY matrix_id),
+m AS (
+  SELECT matrix_id, any_value(delivery_date) AS delivery_date, any_value(depot_id) AS depot_id,
+         any_value(node_count) AS node_count, count(*) AS responses,
+         count(*) FILTER (WHERE NOT good) AS error_responses,
+         CAST(ceil(any_value(node_count) / floor(3500 / any_value(node_count))) AS BIGINT)
+           AS expected_blocks
+  FROM r GROUP BY matrix_id),
+gb AS (
+  SELECT matrix_id, count(*) - count(DISTINCT first_source) AS duplicate_blocks,
+         count(DISTINCT first_source) AS good_blocks
+  FROM r WHERE good GROUP BY matrix_id)
+SELECT m.matrix_id, delivery_date, depot_id, node_count, responses, error_responses,
+       coalesce(duplicate_blocks, 0) AS duplicate_blocks, expected_blocks,
+       expected_blocks - coalesce(good_blocks, 0) AS missing_blocks,
+       CAST(coalesce(null_cells, 0) AS BIGINT) AS null_cells,
+       expected_blocks - coalesce(good_blocks, 0) = 0 AS complete
+FROM m LEFT JOIN gb USING (matrix_id) LEFT JOIN nulls USING (matrix_id)"""

@@ -28,6 +28,9 @@ CASES = {
     "compatible_areas": (jobs.compatible_areas, R.COMPATIBLE_AREAS_SQL),
     "dense_codes": (jobs.dense_codes, R.DENSE_CODES_SQL),
     "road_distances": (jobs.road_distances, R.ROAD_DISTANCES_SQL),
+    "plan_capacity_check": (jobs.plan_capacity_check, R.PLAN_CAPACITY_CHECK_SQL),
+    "problem_profile": (jobs.problem_profile, R.PROBLEM_PROFILE_SQL),
+    "matrix_response_errors": (jobs.matrix_response_errors, R.MATRIX_RESPONSE_ERRORS_SQL),
 }
 
 
