@@ -482,3 +482,71 @@ SELECT m.matrix_id, delivery_date, depot_id, node_count, responses, error_respon
        CAST(coalesce(null_cells, 0) AS BIGINT) AS null_cells,
        expected_blocks - coalesce(good_blocks, 0) = 0 AS complete
 FROM m LEFT JOIN gb USING (matrix_id) LEFT JOIN nulls USING (matrix_id)"""
+
+ROUTE_NODES_SQL = "WITH stops AS (" + CLIENT_STOPS_SQL + ")," + _FLEET + r""",
+plans AS (SELECT DISTINCT delivery_date, depot_id FROM stops),
+rf AS (SELECT f.* FROM f JOIN plans USING (delivery_date, depot_id)
+       WHERE vehicle_class IN ('van', 'tricycle') AND vehicle_count > 0),
+rv AS (SELECT *, unnest(range(vehicle_count)) AS k FROM rf),
+reloads AS (
+  SELECT delivery_date, depot_id, vehicle_class, max_weight, max_orders,
+         row_number() OVER (PARTITION BY delivery_date, depot_id
+                            ORDER BY class_order, vehicle_class, k) AS node_id
+  FROM rv),
+nr AS (SELECT delivery_date, depot_id, sum(vehicle_count) AS n FROM rf
+       GROUP BY delivery_date, depot_id)
+SELECT p.delivery_date, p.depot_id, 0 AS node_id, 'depot' AS kind,
+       CAST(NULL AS VARCHAR) AS vehicle_class, CAST(NULL AS BIGINT) AS client_id,
+       d.latitude, d.longitude, CAST(0 AS BIGINT) AS demand_g, 0 AS stops,
+       CAST(0 AS BIGINT) AS value
+FROM plans p JOIN depots d USING (depot_id)
+UNION ALL
+SELECT r.delivery_date, r.depot_id, CAST(r.node_id AS INTEGER), 'reload', r.vehicle_class, NULL,
+       d.latitude, d.longitude, CAST(trunc(-r.max_weight * 1000) AS BIGINT),
+       CAST(-r.max_orders AS INTEGER), CAST(0 AS BIGINT)
+FROM reloads r JOIN depots d USING (depot_id)
+UNION ALL
+SELECT s.delivery_date, s.depot_id,
+       CAST(coalesce(nr.n, 0) + row_number() OVER (PARTITION BY s.delivery_date, s.depot_id
+                                                    ORDER BY region_id, sub_region_id, client_id)
+            AS INTEGER),
+       'client', NULL, s.client_id, s.stop_latitude, s.stop_longitude, s.demand_g,
+       CAST(s.stop_count AS INTEGER), s.value_total
+FROM stops s LEFT JOIN nr USING (delivery_date, depot_id)"""
+
+# Road metres from the plan's chosen matrix where it has the plan's node count, else great-circle.
+STOP_DISTANCES_SQL = ("WITH nodes AS (" + ROUTE_NODES_SQL + "), road AS (" + ROAD_DISTANCES_SQL
+                      + r"""),
+gm AS (
+  SELECT delivery_date, depot_id, matrix_id, node_count, max(received_at) AS latest
+  FROM matrix_responses
+  WHERE coalesce(json_type(json_extract(body, '$.distances')) = 'ARRAY', false)
+  GROUP BY delivery_date, depot_id, matrix_id, node_count),
+ch AS (SELECT * FROM gm QUALIFY row_number() OVER (PARTITION BY delivery_date, depot_id
+                                                   ORDER BY latest DESC, matrix_id DESC) = 1),
+n AS (SELECT delivery_date, depot_id, count(*) AS node_total FROM nodes
+      GROUP BY delivery_date, depot_id),
+usable AS (SELECT ch.delivery_date, ch.depot_id, ch.matrix_id
+           FROM ch JOIN n USING (delivery_date, depot_id) WHERE ch.node_count = n.node_total),
+rd AS (SELECT u.delivery_date, u.depot_id, r.src, r.dst, r.distance_m
+       FROM road r JOIN usable u ON r.matrix_id = u.matrix_id
+        AND r.delivery_date = u.delivery_date AND r.depot_id = u.depot_id
+       WHERE r.distance_m IS NOT NULL)
+SELECT a.delivery_date, a.depot_id, a.node_id AS src, b.node_id AS dst,
+       coalesce(rd.distance_m, CAST(trunc(""" + hav_km("a.latitude", "a.longitude",
+                                                       "b.latitude", "b.longitude")
+                      + r""" * 1000.0) AS BIGINT)) AS distance_m,
+       CASE WHEN rd.distance_m IS NOT NULL THEN 'road' ELSE 'great_circle' END AS source
+FROM nodes a JOIN nodes b USING (delivery_date, depot_id)
+LEFT JOIN rd ON rd.delivery_date = a.delivery_date AND rd.depot_id = a.depot_id
+             AND rd.src = a.node_id AND rd.dst = b.node_id""")
+
+ARC_COSTS_SQL = ("WITH nodes AS (" + ROUTE_NODES_SQL + "), dist AS (" + STOP_DISTANCES_SQL
+                 + r""")
+SELECT d.delivery_date, d.depot_id, d.src, d.dst, d.distance_m,
+       CAST(CASE WHEN s.kind IN ('depot', 'reload') AND t.kind IN ('depot', 'reload') THEN 100000
+                 WHEN d.dst = 0 THEN 0 ELSE d.distance_m END AS BIGINT) AS cost
+FROM dist d
+JOIN nodes s ON s.delivery_date = d.delivery_date AND s.depot_id = d.depot_id AND s.node_id = d.src
+JOIN nodes t ON t.delivery_date = d.delivery_date AND t.depot_id = d.depot_id AND t.node_id = d.dst
+WHERE d.src <> d.dst""")

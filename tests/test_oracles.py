@@ -31,12 +31,24 @@ CASES = {
     "plan_capacity_check": (jobs.plan_capacity_check, R.PLAN_CAPACITY_CHECK_SQL),
     "problem_profile": (jobs.problem_profile, R.PROBLEM_PROFILE_SQL),
     "matrix_response_errors": (jobs.matrix_response_errors, R.MATRIX_RESPONSE_ERRORS_SQL),
+    "route_nodes": (jobs.route_nodes, R.ROUTE_NODES_SQL),
+    "stop_distances": (jobs.stop_distances, R.STOP_DISTANCES_SQL),
+    "arc_costs": (jobs.arc_costs, R.ARC_COSTS_SQL),
 }
 
 
+# All-pairs tables are compared on the smallest tables only, to keep the run short.
+ALL_PAIRS = {"stop_distances", "arc_costs"}
+
+
 @pytest.mark.parametrize("name", sorted(CASES))
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
-def test_matches_sql(spark, name, folder, sf01, odd):
-    data = sf01 if folder == "sf0.01" else odd
+def test_matches_sql(spark, name, folder, sf001, sf01, odd):
+    if name in ALL_PAIRS:
+        if folder == "odd":
+            pytest.skip("all-pairs table: compared on sf0.001")
+        data = sf001
+    else:
+        data = sf01 if folder == "sf0.01" else odd
     job, sql = CASES[name]
     assert_same(job(spark, data), duck_df(data, sql))
