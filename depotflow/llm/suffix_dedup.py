@@ -32,6 +32,8 @@ LENGTH = 50
 ANCHOR = 24
 #: Window starts that are hashed at a time, to stay in the processor's cache; below 2**21.
 PART = 1 << 18
+#: Bytes whose suffixes are sorted at a time; anchors are sorted apart, so more would only cost memory.
+SORTED = 1 << 19
 NOISE = np.random.default_rng(7).integers(1, 1 << 63, 256, np.uint64)
 FACTOR = 0x9E3779B97F4A7C15
 
@@ -248,6 +250,15 @@ def _send_pieces(tasks: int, length: int):
     return send
 
 
+def _portions(grams: np.ndarray, sizes: np.ndarray) -> Iterator[slice]:
+    """Cut sorted ``grams`` into portions of about ``SORTED`` bytes that keep equal ones together."""
+    group = np.concatenate([[0], np.flatnonzero(grams[1:] != grams[:-1]) + 1]) if len(grams) else np.zeros(0, int)
+    portion = (np.cumsum(sizes)[group] if len(grams) else group) // SORTED
+    cuts = group[np.concatenate([[True], portion[1:] != portion[:-1]])] if len(grams) else group
+    for a, b in zip(cuts, [*cuts[1:], len(grams)]):
+        yield slice(a, b)
+
+
 def _find_copies(length: int):
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         got = _gathered(batches, {"grams": np.uint32, "owners": np.int64, "starts": np.int64,
@@ -266,16 +277,16 @@ def _find_copies(length: int):
         out = [(owners[copied], starts[copied], starts[copied] + spans[copied])]
         # different pieces with one anchor can still share windows
         kept = np.flatnonzero(~copied)
+        kept = kept[np.argsort(grams[kept], kind="stable")]
         _, inverse, count = np.unique(grams[kept], return_inverse=True, return_counts=True)
         kept = kept[count[inverse] > 1]
-        if len(kept):
-            texts = [whole[begin[i]:begin[i] + sent[i]] for i in kept]
-            found = earlier_copies(texts, owners[kept], length)
-            row = np.repeat(kept, [len(f) for f in found])
-            at = np.concatenate([np.arange(len(f)) for f in found])
-            hit = np.concatenate(found)
-            row, at = row[hit], at[hit]
-            out.append((owners[row], starts[row] + at, starts[row] + at + length))
+        for part in _portions(grams[kept], sent[kept]):
+            rows = kept[part]
+            texts = [whole[begin[i]:begin[i] + sent[i]] for i in rows]
+            for i, hit in zip(rows, earlier_copies(texts, owners[rows], length)):
+                at = np.flatnonzero(hit)
+                if len(at):
+                    out.append((np.full(len(at), owners[i]), starts[i] + at, starts[i] + at + length))
         owners, low, high = (np.concatenate(x) for x in zip(*out))
         order, slices, ids = _split(owners)
         pairs = np.stack([low, high], 1)[order]
