@@ -21,6 +21,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -151,21 +152,24 @@ def _rows(fields: dict[str, list], schema: pa.Schema) -> pa.RecordBatch:
     return pa.RecordBatch.from_arrays([pa.array(fields[f.name], f.type) for f in schema], schema=schema)
 
 
-def _split(keys: np.ndarray) -> tuple[np.ndarray, list[slice], np.ndarray]:
-    """An order that puts equal keys together, the slice of each, and the keys."""
-    order = np.argsort(keys, kind="stable")
+def _split(keys: np.ndarray, then: np.ndarray | None = None) -> tuple[np.ndarray, list[slice], np.ndarray]:
+    """An order that puts equal keys together, sorted by ``then``, the slice of each key, and the keys."""
+    order = np.argsort(keys, kind="stable") if then is None else np.lexsort((then, keys))
     values, first = np.unique(keys[order], return_index=True)
     return order, [slice(a, b) for a, b in zip(first, [*first[1:], len(keys)])], values
 
 
 SENT = pa.schema([("task", pa.int64()), ("grams", pa.binary()), ("owners", pa.binary()), ("known", pa.binary())])
-SHARED = pa.schema([("doc_id", pa.int64()), ("grams", pa.binary())])
 PIECES = pa.schema([("task", pa.int64()), ("grams", pa.binary()), ("owners", pa.binary()),
                     ("starts", pa.binary()), ("sizes", pa.binary()), ("bytes", pa.binary())])
-SPANS = pa.schema([("doc_id", pa.int64()), ("spans", pa.binary())])
-DDL = {id(SENT): "task long, grams binary, owners binary, known binary", id(SHARED): "doc_id long, grams binary",
-       id(PIECES): "task long, grams binary, owners binary, starts binary, sizes binary, bytes binary",
-       id(SPANS): "doc_id long, spans binary"}
+ANSWERS = pa.schema([("task", pa.int64()), ("owners", pa.binary()), ("values", pa.binary())])
+FOUND = pa.schema([("doc_id", pa.int64()), ("values", pa.binary())])
+#: A removed run of bytes.
+SPAN = np.dtype([("low", "<u4"), ("high", "<u4")])
+
+
+def _ddl(schema: pa.Schema) -> str:
+    return ", ".join(f"{f.name} {'long' if f.type == pa.int64() else 'binary'}" for f in schema)
 
 
 def _send_anchors(tasks: int, length: int):
@@ -185,7 +189,7 @@ def _send_anchors(tasks: int, length: int):
             known[:-1] |= ~head[1:]
             # one of them tells the anchor's task; the others go anywhere, as they need no answer
             task = np.where(head, hashes % np.uint64(tasks), owners.astype(np.uint64) % np.uint64(tasks))
-            order, slices, values = _split(task)
+            order, slices, values = _split(task, owners)  # runs of equal owners compress well
             grams = (hashes >> np.uint64(32)).astype(np.uint32)[order]
             owners, known = owners[order], known[order]
             yield _rows({"task": values.astype(np.int64), "grams": [grams[s].tobytes() for s in slices],
@@ -198,37 +202,64 @@ def _gathered(batches: Iterator[pa.RecordBatch], types: dict) -> dict[str, np.nd
     columns = {name: [] for name in types}
     for batch in batches:
         for name in types:
-            columns[name] += batch[name].to_pylist()
+            own = batch[name].to_pylist()
+            columns[name] += map(zstandard.decompress, own) if name == "bytes" else own
     return {name: np.frombuffer(b"".join(columns[name]), kind) for name, kind in types.items()}
 
 
-def _find_shared(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _answers(owners: np.ndarray, values: np.ndarray, tasks: int) -> pa.RecordBatch:
+    """What a task found out about documents, in one row for each task that gathers it by document."""
+    order, slices, to = _split(owners % tasks, owners)
+    return _rows({"task": to, "owners": [owners[order[s]].tobytes() for s in slices],
+                  "values": [values[order[s]].tobytes() for s in slices]}, ANSWERS)
+
+
+def _per_document(kind: np.dtype):
+    """One row per document with all that was found out about it; spans that touch become one."""
+    def gather(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        got = _gathered(batches, {"owners": np.int64, "values": kind})
+        order, slices, ids = _split(got["owners"])
+        found = [got["values"][order[s]] for s in slices]
+        if kind == SPAN:
+            found = [_joined(x) for x in found]
+        for at in range(0, len(ids), 10_000):
+            yield _rows({"doc_id": ids[at:at + 10_000], "values": [x.tobytes() for x in found[at:at + 10_000]]}, FOUND)
+    return gather
+
+
+def _joined(spans: np.ndarray) -> np.ndarray:
+    spans = spans[np.argsort(spans["low"], kind="stable")]
+    reach = np.maximum.accumulate(spans["high"])
+    first = np.flatnonzero(np.concatenate([[True], spans["low"][1:] > reach[:-1]]))
+    out = spans[first]
+    out["high"] = reach[np.append(first[1:], len(spans)) - 1]
+    return out
+
+
+def _find_shared(tasks: int):
     """Tell each document which of its anchors other documents have too."""
-    got = _gathered(batches, {"grams": np.uint32, "owners": np.int64, "known": bool})
-    order = np.argsort(got["grams"], kind="stable")
-    grams, owners, known = got["grams"][order], got["owners"][order], got["known"][order]
-    same = grams[1:] == grams[:-1]
-    shared = known.copy()
-    shared[1:] |= same
-    shared[:-1] |= same
-    grams, owners = grams[shared], owners[shared]
-    order, slices, ids = _split(owners)
-    grams = grams[order]
-    for at in range(0, len(ids), 10_000):
-        part = slices[at:at + 10_000]
-        yield _rows({"doc_id": ids[at:at + 10_000], "grams": [grams[s].tobytes() for s in part]}, SHARED)
+    def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        got = _gathered(batches, {"grams": np.uint32, "owners": np.int64, "known": bool})
+        order = np.argsort(got["grams"], kind="stable")
+        grams, owners, known = got["grams"][order], got["owners"][order], got["known"][order]
+        same = grams[1:] == grams[:-1]
+        shared = known.copy()
+        shared[1:] |= same
+        shared[:-1] |= same
+        yield _answers(owners[shared], grams[shared], tasks)
+    return find
 
 
 def _send_pieces(tasks: int, length: int):
     def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            batch = batch.filter(batch["grams"].is_valid())
+            batch = batch.filter(batch["values"].is_valid())
             if not batch.num_rows:
                 continue
             ids, data, ends = _documents(batch)
             hashes, first, last = anchors(data, ends, length)
             document = np.searchsorted(ends, first, "right")
-            own = [np.frombuffer(b"".join(g), np.uint32) for g in batch["grams"].to_pylist()]
+            own = [np.frombuffer(g, np.uint32) for g in batch["values"].to_pylist()]
             wanted = np.concatenate([g.astype(np.uint64) | np.uint64(i << 32) for i, g in enumerate(own)])
             grams = hashes >> np.uint64(32)
             use = np.flatnonzero(np.isin(grams | (document.astype(np.uint64) << np.uint64(32)), wanted))
@@ -245,8 +276,8 @@ def _send_pieces(tasks: int, length: int):
             order, slices, values = _split(task)
             pick = lambda x, kind: [x[order[s]].astype(kind).tobytes() for s in slices]
             yield _rows({"task": values, "grams": pick(grams[use], np.uint32), "owners": pick(owners, np.int64),
-                         "starts": pick(starts, np.int64), "sizes": pick(pairs, np.int32),
-                         "bytes": [b"".join(texts[i] for i in order[s]) for s in slices]}, PIECES)
+                         "starts": pick(starts, np.uint32), "sizes": pick(pairs, np.uint16),
+                         "bytes": [zstandard.compress(b"".join(texts[i] for i in order[s]), 1) for s in slices]}, PIECES)
     return send
 
 
@@ -259,11 +290,11 @@ def _portions(grams: np.ndarray, sizes: np.ndarray) -> Iterator[slice]:
         yield slice(a, b)
 
 
-def _find_copies(length: int):
+def _find_copies(tasks: int, length: int):
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        got = _gathered(batches, {"grams": np.uint32, "owners": np.int64, "starts": np.int64,
-                                  "sizes": np.int32, "bytes": np.uint8})
-        grams, owners, starts = got["grams"], got["owners"], got["starts"]
+        got = _gathered(batches, {"grams": np.uint32, "owners": np.int64, "starts": np.uint32,
+                                  "sizes": np.uint16, "bytes": np.uint8})
+        grams, owners, starts = got["grams"], got["owners"], got["starts"].astype(np.int64)
         spans, sent = got["sizes"].reshape(-1, 2).astype(np.int64).T
         whole, begin = got["bytes"].tobytes(), np.cumsum(sent) - sent
         copied = sent == 0
@@ -288,11 +319,9 @@ def _find_copies(length: int):
                 if len(at):
                     out.append((np.full(len(at), owners[i]), starts[i] + at, starts[i] + at + length))
         owners, low, high = (np.concatenate(x) for x in zip(*out))
-        order, slices, ids = _split(owners)
-        pairs = np.stack([low, high], 1)[order]
-        for at in range(0, len(ids), 10_000):
-            yield _rows({"doc_id": ids[at:at + 10_000],
-                         "spans": [pairs[s].tobytes() for s in slices[at:at + 10_000]]}, SPANS)
+        spans = np.zeros(len(low), SPAN)
+        spans["low"], spans["high"] = low, high
+        yield _answers(owners, spans, tasks)
     return find
 
 
@@ -303,9 +332,10 @@ CUT = pa.schema([("doc_id", pa.int64()), ("n_bytes", pa.int64()), ("starts", pa.
 def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         rows = {name: [] for name in CUT.names}
-        for key, text, spans in zip(*(batch[c].to_pylist() for c in ("doc_id", "text", "spans"))):
+        for key, text, spans in zip(*(batch[c].to_pylist() for c in ("doc_id", "text", "values"))):
             data = np.frombuffer((text or "").encode(), np.uint8)
-            low, high = np.frombuffer(b"".join(spans or ()), np.int64).clip(0, len(data)).reshape(-1, 2).T
+            spans = np.frombuffer(spans or b"", SPAN)
+            low, high = (np.minimum(spans[c], len(data)).astype(np.int64) for c in ("low", "high"))
             change = np.bincount(low, minlength=len(data) + 1) - np.bincount(high, minlength=len(data) + 1)
             gone = np.concatenate([[False], np.cumsum(change)[:-1] > 0, [False]])
             edges = np.flatnonzero(gone[1:] != gone[:-1])
@@ -327,13 +357,11 @@ def remove_earlier_passages(docs: DataFrame, id_column: str = "doc_id", text: st
     ship_package(docs.sparkSession)
     tasks = tasks_for(docs)
     texts = docs.select(F.col(id_column).cast("long").alias("doc_id"), F.col(text).cast("string").alias("text"))
-    by_task = lambda df: df.repartition(tasks, "task")
-    collected = lambda df, c: df.groupBy("doc_id").agg(F.collect_list(c).alias(c))
-    shared = by_task(texts.where("doc_id is not null").mapInArrow(_send_anchors(tasks, length), DDL[id(SENT)])).mapInArrow(
-        _find_shared, DDL[id(SHARED)])
+    by_task = lambda df, run, schema: df.repartition(tasks, "task").mapInArrow(run, _ddl(schema))
+    sent = texts.where("doc_id is not null").mapInArrow(_send_anchors(tasks, length), _ddl(SENT))
+    shared = by_task(by_task(sent, _find_shared(tasks), ANSWERS), _per_document(np.dtype(np.uint32)), FOUND)
     # a left join like the last one, so that Spark shuffles the texts once for both
-    marked = texts.join(collected(shared, "grams"), "doc_id", "left")
-    spans = by_task(marked.mapInArrow(_send_pieces(tasks, length), DDL[id(PIECES)])).mapInArrow(
-        _find_copies(length), DDL[id(SPANS)])
-    return texts.join(collected(spans, "spans"), "doc_id", "left").mapInArrow(
+    pieces = texts.join(shared, "doc_id", "left").mapInArrow(_send_pieces(tasks, length), _ddl(PIECES))
+    spans = by_task(by_task(pieces, _find_copies(tasks, length), ANSWERS), _per_document(SPAN), FOUND)
+    return texts.join(spans, "doc_id", "left").mapInArrow(
         _cut, "doc_id long, n_bytes long, starts array<long>, ends array<long>, kept binary")
