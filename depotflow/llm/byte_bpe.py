@@ -8,6 +8,7 @@ of a rank are merged, and only the pairs next to a merge are looked up anew.
 from __future__ import annotations
 
 import base64
+import gc
 from functools import lru_cache
 from heapq import heapify, heappop, heappush
 from pathlib import Path
@@ -23,7 +24,11 @@ from depotflow.session import ship_package
 
 #: How texts are split before merging, as published with the vocabulary.
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-BETWEEN, GONE = -1, -2
+BETWEEN, GONE, NEVER = -1, -2, 1 << 40
+#: A pair of tokens is kept as one number.
+SHIFT, MASK = 20, (1 << 20) - 1
+#: Words, and pairs of tokens, that a worker remembers.
+HELD = 400_000
 
 
 def read_ranks(content: bytes) -> dict[bytes, int]:
@@ -36,65 +41,93 @@ class MergeReplay:
 
     def __init__(self, ranks: dict[bytes, int]):
         self.ranks = ranks
-        self.tokens = {rank: token for token, rank in ranks.items()}
+        self.tokens = [b""] * (max(ranks.values()) + 1)
+        for token, rank in ranks.items():
+            self.tokens[rank] = token
+        self.single = [ranks[bytes([b])] for b in range(256)]
+        self.pairs: dict[int, int] = {}  # rank of each pair of tokens met so far, or NEVER
+        self.known: dict[str, bytes] = {}
         self.pattern = regex.compile(PATTERN)
 
-    def words(self, words: list[bytes]) -> list[list[int]]:
-        """The ids of each word."""
-        ranks, tokens = self.ranks, self.tokens
-        single = [ranks[bytes([b])] for b in range(256)]
+    def _rank(self, pair: int) -> int:
+        """Look a pair of tokens up by the bytes they make together."""
+        rank = self.ranks.get(self.tokens[pair >> SHIFT] + self.tokens[pair & MASK], NEVER)
+        self.pairs[pair] = rank
+        return rank
+
+    def words(self, words: list[bytes]) -> list[bytes]:
+        """The ids of each word, as little-endian unsigned 32-bit integers."""
+        ranks, single, pairs, look_up = self.ranks, self.single, self.pairs, self._rank
+        if len(pairs) > HELD:
+            pairs.clear()
         ids: list[int] = [BETWEEN]
         starts = []
         for word in words:
             starts.append(len(ids))
-            ids += [single[b] for b in word] if word not in ranks else [ranks[word]]
+            if word in ranks:
+                ids.append(ranks[word])
+            else:
+                ids += [single[b] for b in word]
             ids.append(BETWEEN)
         after, before = list(range(1, len(ids) + 1)), list(range(-1, len(ids) - 1))
         places: dict[int, list[int]] = {}
-        for i in range(1, len(ids) - 1):
-            if ids[i] >= 0 and ids[i + 1] >= 0:
-                rank = ranks.get(tokens[ids[i]] + tokens[ids[i + 1]])
-                if rank is not None:
-                    places.setdefault(rank, []).append(i)
+        left = BETWEEN
+        for i, right in enumerate(ids):
+            if left >= 0 and right >= 0:
+                pair = left << SHIFT | right
+                rank = pairs.get(pair)
+                if rank is None:
+                    rank = look_up(pair)
+                if rank < NEVER:
+                    if rank in places:
+                        places[rank].append(i - 1)
+                    else:
+                        places[rank] = [i - 1]
+            left = right
         waiting = list(places)
         heapify(waiting)
         while waiting:
             rank = heappop(waiting)
             found = sorted(places.pop(rank, ()))  # within a word, the leftmost pair goes first
             for n, i in enumerate(found):
-                j = after[i]
-                if ids[i] < 0 or ids[j] < 0 or tokens[ids[i]] + tokens[ids[j]] != tokens[rank]:
+                left, j = ids[i], after[i]
+                if left < 0 or ids[j] < 0 or pairs.get(left << SHIFT | ids[j]) != rank:
                     continue
+                end, start = after[j], before[i]
                 ids[i], ids[j] = rank, GONE
-                after[i] = after[j]
-                before[after[i]] = i
+                after[i], before[end] = end, i
                 better = False
-                for left, right in ((before[i], i), (i, after[i])):
-                    if ids[left] >= 0 and ids[right] >= 0:
-                        new = ranks.get(tokens[ids[left]] + tokens[ids[right]])
-                        if new is not None:
-                            if new not in places:
-                                places[new] = []
-                                heappush(waiting, new)
-                            places[new].append(left)
-                            better |= new < rank
+                for at, pair in ((start, ids[start] << SHIFT | rank), (i, rank << SHIFT | ids[end])):
+                    if pair < 0:  # the word ends here
+                        continue
+                    new = pairs.get(pair)
+                    if new is None:
+                        new = look_up(pair)
+                    if new < NEVER:
+                        if new in places:
+                            places[new].append(at)
+                        else:
+                            places[new] = [at]
+                            heappush(waiting, new)
+                        better |= new < rank
                 if better:  # a pair that goes first has appeared: the rest of this rank waits
                     places.setdefault(rank, []).extend(found[n + 1:])
                     heappush(waiting, rank)
                     break
-        out = []
-        for i in starts:
-            own = []
-            while ids[i] >= 0:
-                own.append(ids[i])
-                i = after[i]
-            out.append(own)
-        return out
+        left = np.array(ids)
+        ends = 4 * np.cumsum(left >= 0)[np.array([*starts, len(ids)]) - 1]
+        flat = left[left >= 0].astype("<u4").tobytes()
+        return [flat[a:b] for a, b in zip(ends.tolist(), ends[1:].tolist())]
 
     def chunks(self, chunks: list[str]) -> list[bytes]:
-        split = [[w.encode() for w in self.pattern.findall(chunk)] for chunk in chunks]
-        distinct = list({word for words in split for word in words})
-        known = {word: np.array(own, "<u4").tobytes() for word, own in zip(distinct, self.words(distinct))}
+        """The ids of each text, as little-endian unsigned 32-bit integers."""
+        known, split = self.known, [self.pattern.findall(chunk) for chunk in chunks]
+        if len(known) > HELD:
+            known.clear()
+        new = list({word for words in split for word in words}.difference(known))
+        gc.disable()  # the many short-lived lists hold no cycles, and looking for some takes half the time
+        known.update(zip(new, self.words([word.encode() for word in new])))
+        gc.enable()
         return [b"".join(map(known.__getitem__, words)) for words in split]
 
 

@@ -16,7 +16,9 @@ SPACE_AT_END = regex.compile(r"\s\Z")
 #: White space with what follows it; the cut for texts with runs of white space.
 RUNS = regex.compile(r"\s*\S+|\s+")
 #: Chunks held at a time, and characters cut up at a time, to bound a worker's memory.
-HELD, PART = 400_000, 2_000_000
+HELD, PART = 400_000, 1_000_000
+#: Short chunks are the frequent ones; they stay when the cache is emptied.
+SHORT = 6
 
 
 class ChunkCache:
@@ -29,7 +31,7 @@ class ChunkCache:
 
     def _learn(self, texts: list[list[str]]) -> None:
         if len(self.spaced) + len(self.whole) > HELD:
-            self.spaced.clear()
+            self.spaced = {c: ids for c, ids in self.spaced.items() if len(c) <= SHORT}
             self.whole.clear()
         new = list({c for chunks in texts for c in chunks[1:]}.difference(self.spaced))
         plain = [c for c in new if c and not SPACE_AT_END.search(c)]
