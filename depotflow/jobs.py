@@ -297,11 +297,11 @@ def assign_loads(spark: SparkSession, data_dir: str, max_km: float = 12.0,
                                 enforce_min_value)
 
 
-def build_routes(spark: SparkSession, data_dir: str, rounds: int = 10) -> DataFrame:
+def build_routes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Group each plan's routable clients into ordered runs within the fleet's limits."""
     p = PlanInputs(spark, data_dir)
     return routing.build_routes(p.stops, fleet.fleet_vehicles(p.t.fleet()), p.nodes,
-                                p.t.matrix_responses(), p.t.depots(), rounds)
+                                p.t.matrix_responses(), p.t.depots())
 
 
 def assign_vehicles(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -311,40 +311,3 @@ def assign_vehicles(spark: SparkSession, data_dir: str) -> DataFrame:
     resp = p.t.matrix_responses()
     runs = cut_lineage(routing.build_routes(p.stops, vehicles, p.nodes, resp, p.t.depots()))
     return routing.assign_vehicles(runs, p.stops, vehicles, p.nodes, resp)
-
-
-def time_limited_packing(spark: SparkSession, data_dir: str, max_km: float = 12.0,
-                         time_limit_s: float = 0.5) -> DataFrame:
-    """Packing as an exact search with a time limit: per zone, the cheapest loads found in time.
-
-    One row per routable order with its load (slot), class, a reason when it
-    has none, and ``status`` (``optimal`` when the search finished, else
-    ``time_limit``). Zones are searched in parallel, each for at most
-    ``time_limit_s`` seconds.
-    """
-    p = PlanInputs(spark, data_dir)
-    routable = demand.routable_orders(p.orders, p.split)
-    compat = distances.compatible_areas(
-        distances.area_distances(demand.area_points(p.repaired)), max_km)
-    return packing.assign_loads(routable, fleet.fleet_slots(p.t.fleet()), compat,
-                                exact_time_limit_s=time_limit_s)
-
-
-def time_limited_routing(spark: SparkSession, data_dir: str,
-                         time_limit_s: float = 0.05) -> DataFrame:
-    """Routing with each run ordered by cheapest insertion, then guided local search in time.
-
-    One row per routable client: its run, vehicle, run number and place in
-    the run, or null ids and a reason.
-    """
-    p = PlanInputs(spark, data_dir)
-    vehicles = fleet.fleet_vehicles(p.t.fleet())
-    resp = p.t.matrix_responses()
-    runs = cut_lineage(routing.build_routes(p.stops, vehicles, p.nodes, resp, p.t.depots(),
-                                            time_limit_s=time_limit_s))
-    on_vehicles = routing.assign_vehicles(runs, p.stops, vehicles, p.nodes, resp)
-    return (runs.join(on_vehicles.withColumnRenamed("reason", "vehicle_reason"),
-                      ["delivery_date", "depot_id", "run_key"], "left")
-            .selectExpr("delivery_date", "depot_id", "client_id", "vehicle_class", "vehicle_id",
-                        "run_number", "run_id", "seq",
-                        "coalesce(reason, vehicle_reason) AS reason"))

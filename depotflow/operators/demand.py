@@ -23,6 +23,12 @@ ORDER_COLUMNS = PLAN + ["order_id", "client_id", "region_id", "sub_region_id", "
                         "order_value", "second_leg", "restricted", "line_count"]
 
 
+def _exact_sum(weight):
+    """Sum of weights that is the same in whatever order rows are added."""
+    return F.sum(F.col(weight).cast(EXACT_WEIGHT) if isinstance(weight, str)
+                 else weight.cast(EXACT_WEIGHT)).cast("double")
+
+
 def flag_restricted(df: DataFrame, restricted_areas: DataFrame,
                     name: str = "restricted") -> DataFrame:
     """Add ``name`` = 1 if the row's sub_region_id is a restricted area, else 0."""
@@ -43,7 +49,7 @@ def roll_up_orders(lines: DataFrame, restricted_areas: DataFrame) -> DataFrame:
             .agg(F.min("client_id").alias("client_id"),
                  F.min("region_id").alias("region_id"),
                  F.min("sub_region_id").alias("sub_region_id"),
-                 F.coalesce(F.sum(floored_weight("product_weight")), F.lit(0.0))
+                 F.coalesce(_exact_sum(floored_weight("product_weight")), F.lit(0.0))
                  .alias("order_weight"),
                  F.coalesce(F.sum("product_value"), F.lit(0.0)).alias("order_value"),
                  F.max(F.when(F.col("delivery_period") == 2, 1).otherwise(0)).alias("second_leg"),
@@ -55,7 +61,7 @@ def roll_up_orders(lines: DataFrame, restricted_areas: DataFrame) -> DataFrame:
 def client_weights(orders: DataFrame) -> DataFrame:
     """Per plan and client: floored weight, value, restricted flag and orders."""
     return (orders.groupBy(*PLAN, "client_id")
-            .agg(F.sum("order_weight").alias("client_weight"),
+            .agg(_exact_sum("order_weight").alias("client_weight"),
                  F.sum("order_value").alias("client_value"),
                  F.max("restricted").alias("restricted"),
                  F.count(F.lit(1)).alias("orders")))
@@ -128,9 +134,12 @@ def client_depot_distances(repaired: DataFrame, depots: DataFrame) -> DataFrame:
 
 
 def dedicated_client_slice(orders: DataFrame, repaired: DataFrame, fleet: DataFrame,
-                           depots: DataFrame) -> DataFrame:
-    """Clients that need a vehicle of their own, with weight, orders and depot distance."""
-    split = client_split(orders, fleet).where("is_dedicated")
+                           depots: DataFrame, split: DataFrame | None = None) -> DataFrame:
+    """Clients that need a vehicle of their own, with weight, orders and depot distance.
+
+    ``split`` is the clients' split if it has been made already.
+    """
+    split = (client_split(orders, fleet) if split is None else split).where("is_dedicated")
     pts = client_points(repaired).drop("lines")
     return (with_depot_km(split.join(pts, PLAN + ["client_id"], "left"), depots)
             .select(*PLAN, "client_id", "client_weight", "restricted",

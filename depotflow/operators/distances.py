@@ -224,7 +224,7 @@ def matrix_response_errors(responses: DataFrame) -> DataFrame:
                 F.countDistinct(F.when(good, F.col("first_source"))).alias("_blocks"),
                 F.coalesce(F.sum(F.when(F.col("_rk") == 1, nulls)), F.lit(0)).cast("long")
                 .alias("null_cells")))
-    rows = F.floor(F.lit(MAX_MATRIX_CELLS) / F.col("node_count"))
+    rows = F.greatest(F.floor(F.lit(MAX_MATRIX_CELLS) / F.col("node_count")), F.lit(1))
     expected = F.ceil(F.col("node_count") / rows).cast("long")
     return (per.withColumn("expected_blocks", expected)
             .withColumn("missing_blocks", F.col("expected_blocks") - F.col("_blocks"))

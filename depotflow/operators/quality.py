@@ -208,8 +208,8 @@ def late_flag(created_at="created_at", delivery_date="delivery_date", cutoff_hou
 def late_order_lines(lines: DataFrame) -> DataFrame:
     """Lines that arrived after their delivery day began, with whole minutes late."""
     start = day_start("delivery_date")
-    minutes = F.floor((F.unix_micros(F.col("created_at").cast("timestamp"))
-                       - F.unix_micros(start.cast("timestamp"))) / F.lit(60_000_000))
+    # an interval of local times, so that a clock change does not count
+    minutes = (F.col("created_at") - start).cast("interval minute")
     return (lines.where(late_flag())
             .select(*PLAN, "client_id", "order_id", "product_id", "created_at",
                     minutes.cast("long").alias("minutes_late")))

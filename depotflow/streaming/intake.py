@@ -144,13 +144,13 @@ ALERT_SCHEMA = T.StructType([
     T.StructField("weight_at_alert", T.DoubleType()),
     T.StructField("dedicated_at_end", T.BooleanType()),
 ])
+_UPDATE_SCHEMA = T.StructType(ALERT_SCHEMA.fields + [T.StructField("is_new", T.BooleanType())])
 
 _STATE_SCHEMA = T.StructType([
     T.StructField("times", T.ArrayType(T.TimestampNTZType())),
     T.StructField("weights", T.ArrayType(T.DoubleType())),
     T.StructField("restricted", T.ArrayType(T.IntegerType())),
-    T.StructField("alert_at", T.TimestampNTZType()),
-    T.StructField("alert_weight", T.DoubleType()),
+    T.StructField("alerted", T.BooleanType()),
 ])
 
 
@@ -167,19 +167,17 @@ def _alert_update(key, batches, state):
     """Per (plan, client): keep a compact timeline of weight by created_at.
 
     The timeline holds one entry per distinct created_at, so lines that
-    arrive out of order still give the created_at-ordered answer. Once an
-    alert has been emitted it is kept as is; later batches only refresh
-    ``dedicated_at_end``.
+    arrive out of order still give the created_at-ordered answer. Only the
+    first row of a client has ``is_new``; later ones correct its moment.
     """
     pdf = pd.concat(list(batches), ignore_index=True)
     van, tricycle = pdf["van_limit"].iloc[0], pdf["tricycle_limit"].iloc[0]
     if state.exists:
-        times, weights, restricted, alert_at, alert_w = state.get
+        times, weights, restricted, alerted = state.get
         prev = pd.DataFrame({"created_at": list(times), "w": list(weights),
                              "r": list(restricted)})
     else:
-        prev = None
-        alert_at, alert_w = None, None
+        prev, alerted = None, False
     cur = pd.DataFrame({"created_at": pdf["created_at"], "w": pdf["w"].fillna(0.0),
                         "r": pdf["restricted"].astype(int)})
     both = cur if prev is None or prev.empty else pd.concat([prev, cur], ignore_index=True)
@@ -188,24 +186,26 @@ def _alert_update(key, batches, state):
               .sort_values("created_at"))
     cum_w = merged["w"].cumsum().tolist()
     cum_r = merged["r"].cummax().tolist()
-    if alert_at is None:
-        for t, w, r in zip(merged["created_at"], cum_w, cum_r):
-            if _is_dedicated(w, r, van, tricycle):
-                alert_at, alert_w = t, float(w)
-                break
+    alert_at, alert_w = next(((t, float(w)) for t, w, r in zip(merged["created_at"], cum_w, cum_r)
+                              if _is_dedicated(w, r, van, tricycle)), (None, None))
     at_end = _is_dedicated(cum_w[-1], cum_r[-1], van, tricycle) if cum_w else False
     state.update((list(merged["created_at"]), [float(x) for x in merged["w"]],
-                  [int(x) for x in merged["r"]], alert_at, alert_w))
-    if alert_at is not None:
+                  [int(x) for x in merged["r"]], bool(alerted or alert_at is not None)))
+    if alerted or alert_at is not None:
         yield pd.DataFrame({"delivery_date": [key[0]], "depot_id": [key[1]],
                             "client_id": [key[2]], "first_alert_at": [alert_at],
-                            "weight_at_alert": [alert_w], "dedicated_at_end": [at_end]})
+                            "weight_at_alert": [alert_w], "dedicated_at_end": [at_end],
+                            "is_new": [not alerted]})
 
 
 def start_dedicated_alerts(spark: SparkSession, source: str, fleet: DataFrame,
                            restricted_areas: DataFrame, out: str, checkpoint: str,
                            max_files: int | None = None):
-    """Alert when a client's accumulated floored weight makes it need its own vehicle."""
+    """Alert when a client's accumulated floored weight makes it need its own vehicle.
+
+    ``out/alerts`` gets one row per client, when it first needs a vehicle;
+    ``out/moments`` gets every correction, for :func:`read_dedicated_alerts`.
+    """
     ship_package(spark)
     lines = read_line_stream(spark, source, max_files)
     lines = demand.flag_restricted(lines, restricted_areas)
@@ -215,15 +215,23 @@ def start_dedicated_alerts(spark: SparkSession, source: str, fleet: DataFrame,
                         F.coalesce(floored_weight("product_weight"), F.lit(0.0)).alias("w"),
                         "restricted"))
     alerts = (per_line.groupBy(*PLAN, "client_id")
-              .applyInPandasWithState(_alert_update, ALERT_SCHEMA, _STATE_SCHEMA, "update",
+              .applyInPandasWithState(_alert_update, _UPDATE_SCHEMA, _STATE_SCHEMA, "update",
                                       GroupStateTimeout.NoTimeout))
-    return (alerts.writeStream.outputMode("update").foreachBatch(_batch_writer(out))
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        batch = batch.persist()
+        _batch_writer(f"{out}/alerts")(batch.where("is_new").drop("is_new"), batch_id)
+        _batch_writer(f"{out}/moments")(batch.drop("is_new"), batch_id)
+        batch.unpersist()
+
+    return (alerts.writeStream.outputMode("update").foreachBatch(write)
             .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
 
 
 def read_dedicated_alerts(spark: SparkSession, out: str) -> DataFrame:
-    return _latest(spark.read.parquet(out), PLAN + ["client_id"]).select(
-        *[f.name for f in ALERT_SCHEMA.fields])
+    """Per client that needed a vehicle of its own at some moment: the first such moment."""
+    rows = _latest(spark.read.parquet(f"{out}/moments"), PLAN + ["client_id"])
+    return rows.where("first_alert_at is not null").select(*[f.name for f in ALERT_SCHEMA.fields])
 
 
 def stream_dedicated_alerts_job(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,13 +1,14 @@
-"""Planner checks: the audits find nothing in planner output, and search never costs more.
+"""Planner checks: the audits find nothing in planner output.
 
 The planners' assignments are open, so these tests check the rules (through
 the audit operators, which tests/test_audits.py shows do find planted
-breaches) and costs against simpler answers.
+breaches) and small hand-made fleets.
 """
 
+import numpy as np
 from pyspark.sql import functions as F
 
-from depotflow import PLAN, jobs
+from depotflow import PLAN
 from depotflow.jobs import PlanInputs
 from depotflow.operators import demand, distances, fleet, loads, routes
 from depotflow.plans import packing, routing
@@ -22,37 +23,58 @@ def _load_inputs(spark, data_dir):
     return routable, area_dist, slots, limits
 
 
-def test_packing_keeps_rules_and_exact_search_is_not_costlier(spark, sf001):
+def test_packing_keeps_rules(spark, sf001):
     routable, area_dist, slots, limits = _load_inputs(spark, sf001)
     compat = distances.compatible_areas(area_dist, 12.0)
-    greedy = packing.assign_loads(routable, slots, compat).cache()
-    exact = packing.assign_loads(routable, slots, compat, exact_time_limit_s=0.5).cache()
+    result = packing.assign_loads(routable, slots, compat).cache()
     n = routable.count()
-    for result in (greedy, exact):
-        assert result.count() == n
-        assert result.select(*PLAN, "order_id").distinct().count() == n
-        assigned = routable.join(result.select(*PLAN, "order_id", "load_id"),
-                                 PLAN + ["order_id"])
-        breaches = loads.audit_loads(assigned, limits, area_dist)
-        # L1 rows are orders left without a slot, which the planner reports with a reason
-        assert breaches.where(F.col("rule") != "L1").count() == 0
-        assert result.where(F.col("load_id").isNull() & F.col("reason").isNull()).count() == 0
-
-    def costs(result):
-        assigned = routable.join(result.select(*PLAN, "order_id", "load_id"),
-                                 PLAN + ["order_id"])
-        full = (result.groupBy(*PLAN)
-                .agg(F.count(F.when(F.col("load_id").isNull(), 1)).alias("left_out")))
-        return loads.load_cost(assigned, limits).join(full, PLAN)
-
-    optimal = (exact.groupBy(*PLAN).agg(F.min(F.col("status") == "optimal").alias("optimal"))
-               .where("optimal"))
-    both = (costs(greedy).alias("g").join(costs(exact).alias("e"), PLAN)
-            .join(optimal, PLAN)
-            .where("g.left_out = 0 AND e.left_out = 0"))
-    assert both.count() > 0
-    assert both.where(F.col("e.cost") > F.col("g.cost") + 1e-6).count() == 0
-    assert exact.where(F.col("status").isNull() & F.col("load_id").isNotNull()).count() == 0
+    assert result.count() == n
+    assert result.select(*PLAN, "order_id").distinct().count() == n
+    assigned = routable.join(result.select(*PLAN, "order_id", "load_id"), PLAN + ["order_id"])
+    breaches = loads.audit_loads(assigned, limits, area_dist)
+    # L1 rows are orders left without a slot, which the planner reports with a reason
+    assert breaches.where(F.col("rule") != "L1").count() == 0
+    assert result.where(F.col("load_id").isNull() & F.col("reason").isNull()).count() == 0
+
+
+def _zone(clients, classes):
+    """Column arrays of one packing zone; all clients lie in area 1."""
+    n = len(clients)
+    column = lambda values: np.array([*values, None], dtype=object)
+    return {"_kind": np.array([0] * n + [1]), "delivery_date": column(["day"] * n), "depot_id": column([1] * n),
+            "zone": column([0] * n), "zones": column([1] * n), "client_id": column(range(n)),
+            "weight": column(clients), "orders": column([1] * n), "value": column([10.0] * n),
+            "second_leg": column([0] * n), "restricted": column([0] * n), "areas": column([[1]] * n),
+            "classes": column([classes] * n), "area_a": np.array([0.0] * n + [1.0]),
+            "area_b": np.array([0.0] * n + [1.0])}
+
+
+def _class(name, order, slots, weight, cost):
+    return {"vehicle_class": name, "class_order": order, "slots": slots, "max_weight": weight, "max_orders": 10,
+            "slot_cost": cost, "min_value": 0.0, "restricted_ok": True}
+
+
+def test_packing_uses_small_slots_when_vans_are_full():
+    classes = [_class("van", 0, 1, 1500.0, 100.0), _class("tricycle", 1, 5, 700.0, 80.0)]
+    rows = packing.pack_zone(_zone([700.0] * 4, classes), False)
+    assert sorted(r[4] for r in rows) == ["tricycle", "tricycle", "van", "van"]
+    assert len({(r[4], r[5]) for r in rows}) == 3
+
+
+def test_a_client_joins_an_earlier_run_with_room():
+    # one run per van; the second client opens the last run, the third fits only the first
+    classes = [{"vehicle_class": "van", "vehicle_count": 2, "max_runs": 1, "max_orders": 9,
+                "max_weight": 1000.0, "fixed_cost": 1.0, "class_order": 0}]
+    n = 3
+    rows = routing.cut_sector({
+        "delivery_date": ["day"] * n, "depot_id": [1] * n, "sector": [0] * n, "sectors": [1] * n,
+        "classes": [classes] * n, "client_id": np.arange(n), "bearing": np.array([0.1, 0.2, 0.3]),
+        "demand_g": [500_000, 900_000, 500_000], "value_total": [1, 1, 1]})
+    assert {r[2]: r[3] for r in rows} == {0: 0, 1: 1, 2: 0}
+    rich = routing.cut_sector({
+        "delivery_date": ["day"], "depot_id": [1], "sector": [0], "sectors": [1], "classes": [classes],
+        "client_id": np.arange(1), "bearing": np.array([0.1]), "demand_g": [1], "value_total": [2_000_000]})
+    assert rich[0][5] == "exceeds every class limit"
 
 
 def _visits(runs, on_vehicles):
@@ -88,22 +110,3 @@ def test_routing_keeps_rules(spark, sf001):
     bad = (on_vehicles.where(F.col("vehicle_id").isNotNull()).join(v, PLAN)
            .where(F.col("run_id") != F.col("vehicle_id") + F.col("V") * (F.col("run_number") - 1)))
     assert bad.count() == 0
-
-
-def test_time_limited_routing_keeps_rules(spark, sf001):
-    p = PlanInputs(spark, sf001)
-    vehicles = fleet.fleet_vehicles(p.t.fleet())
-    out = jobs.time_limited_routing(spark, sf001, time_limit_s=0.02).cache()
-    assert out.count() == p.stops.count()
-    visits = out.where(F.col("vehicle_id").isNotNull()).select(
-        *PLAN, "client_id", "vehicle_id", "run_number", "seq")
-    assert out.where(F.col("vehicle_id").isNull() & F.col("reason").isNull()).count() == 0
-    visited_stops = p.stops.join(visits.select(*PLAN, "client_id"), PLAN + ["client_id"],
-                                 "left_semi")
-    assert routes.audit_routes(visits, visited_stops, vehicles).count() == 0
-    # seq numbers each run 1..n
-    gaps = (visits.groupBy(*PLAN, "vehicle_id", "run_number")
-            .agg(F.count(F.lit(1)).alias("n"), F.max("seq").alias("m"),
-                 F.countDistinct("seq").alias("d"))
-            .where((F.col("n") != F.col("m")) | (F.col("n") != F.col("d"))))
-    assert gaps.count() == 0
