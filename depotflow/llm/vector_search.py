@@ -8,7 +8,7 @@ bounds until no bound can reach the best ones found.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pandas as pd
@@ -19,7 +19,9 @@ from depotflow.llm.columns import tasks_for
 from depotflow.session import ship_package
 
 PIVOTS = 32
-BLOCK_ROWS, BLOCK_QUERIES = 16_384, 256
+BLOCK_ROWS, BLOCK_QUERIES = 16_384, 512
+#: Candidates that are scored at a time, in the order of their bounds.
+STEP = 4096
 BLOCK = "width int, block int, ids binary, vectors binary, distances binary"
 
 
@@ -40,18 +42,29 @@ def _pack_block(pivots: int):
     return pack
 
 
-def top_of_block(query_id: int, query: np.ndarray, bounds: np.ndarray, ids: np.ndarray,
-                 vectors: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
-    """Ids and scores of the ``k`` best candidates, ties to smaller ids; the query itself is left out."""
-    order = np.argsort(-bounds, kind="stable")
-    best_ids, best, at, step = np.zeros(0, np.int64), np.zeros(0, np.int64), 0, 8 * k
-    while at < len(order) and (len(best) < k or bounds[order[at]] >= best[-1]):
-        part = order[at:at + step]
-        part = part[ids[part] != query_id]
-        found_ids = np.concatenate([best_ids, ids[part]])
-        found = np.concatenate([best, vectors[part] @ query])
-        first = np.lexsort((found_ids, -found))[:k]
-        best_ids, best, at, step = found_ids[first], found[first], at + step, 2 * step
+def top_of_block(bounds: np.ndarray, ids: np.ndarray, score: Callable[[np.ndarray], np.ndarray],
+                 k: int) -> tuple[np.ndarray, np.ndarray]:
+    """Ids and scores of the ``k`` best candidates with a bound, ties to smaller ids.
+
+    ``score`` gives the exact scores of some candidates. Those with the highest
+    bounds come first; then only those whose bound reaches the k-th best score.
+    """
+    first = np.flatnonzero(bounds > -np.inf)
+    if len(first) > 8 * k:
+        first = np.argpartition(bounds, -8 * k)[-8 * k:]
+    rest = bounds.copy()
+    rest[first] = -np.inf
+    best_ids, best, part = np.zeros(0, np.int64), np.zeros(0, np.int64), first
+    while len(part):
+        found_ids, found = np.concatenate([best_ids, ids[part]]), np.concatenate([best, score(part)])
+        if len(found) > k:
+            worst = np.partition(found, -k)[-k]
+            found_ids, found = found_ids[found >= worst], found[found >= worst]
+        order = np.lexsort((found_ids, -found))[:k]
+        best_ids, best = found_ids[order], found[order]
+        open_ = np.flatnonzero(rest >= (best[-1] if len(best) == k else np.finfo(float).min))
+        part = open_ if len(open_) <= STEP else open_[np.argpartition(rest[open_], -STEP)[-STEP:]]
+        rest[part] = -np.inf
     return best_ids, best
 
 
@@ -63,16 +76,24 @@ def _search(k: int, pivots: int):
                 vectors = np.frombuffer(row.vectors, np.int64).reshape(len(ids), -1)
                 queries = np.frombuffer(row.queries, np.int64).reshape(len(query_ids), -1)
                 real, asked = vectors.astype(float), queries.astype(float)
-                to_pivots = np.frombuffer(row.distances).reshape(len(ids), -1)
+                to_pivots = np.ascontiguousarray(np.frombuffer(row.distances).reshape(len(ids), -1).T)
+                apart = np.empty_like(to_pivots)
                 asked_to_pivots = _distances(asked, real[:pivots])
                 squares = (real * real).sum(1)
+                exact = max(squares.max(), (asked * asked).sum(1).max()) < 2**53  # no sum of products rounds
                 out = []
                 for i, query in enumerate(queries):
-                    near = np.abs(to_pivots - asked_to_pivots[i]).max(1)
+                    np.subtract(to_pivots, asked_to_pivots[i][:, None], out=apart)
+                    near = np.abs(apart, out=apart).max(0)
                     limit = squares + (asked[i] * asked[i]).sum()
                     # rounding must never make a bound too small
                     bounds = (limit - near * near) / 2 + 1e-6 * limit + 1e-6
-                    best_ids, best = top_of_block(query_ids[i], query, bounds, ids, vectors, k)
+                    bounds[ids == query_ids[i]] = -np.inf  # never its own neighbour
+                    if exact:
+                        scores = lambda part, q=asked[i]: (real[part] @ q).astype(np.int64)
+                    else:
+                        scores = lambda part, q=query: vectors[part] @ q
+                    best_ids, best = top_of_block(bounds, ids, scores, k)
                     out.append(pd.DataFrame({"query_id": query_ids[i], "id": best_ids, "score": best}))
                 yield pd.concat(out)
     return search
