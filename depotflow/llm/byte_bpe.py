@@ -27,7 +27,7 @@ PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?
 BETWEEN, GONE, NEVER = -1, -2, 1 << 40
 #: A pair of tokens is kept as one number.
 SHIFT, MASK = 20, (1 << 20) - 1
-#: Words, and pairs of tokens, that a worker remembers.
+#: Pairs of tokens that a worker remembers.
 HELD = 400_000
 
 
@@ -46,7 +46,6 @@ class MergeReplay:
             self.tokens[rank] = token
         self.single = [ranks[bytes([b])] for b in range(256)]
         self.pairs: dict[int, int] = {}  # rank of each pair of tokens met so far, or NEVER
-        self.known: dict[str, bytes] = {}
         self.pattern = regex.compile(PATTERN)
 
     def _rank(self, pair: int) -> int:
@@ -121,12 +120,10 @@ class MergeReplay:
 
     def chunks(self, chunks: list[str]) -> list[bytes]:
         """The ids of each text, as little-endian unsigned 32-bit integers."""
-        known, split = self.known, [self.pattern.findall(chunk) for chunk in chunks]
-        if len(known) > HELD:
-            known.clear()
-        new = list({word for words in split for word in words}.difference(known))
+        split = [self.pattern.findall(chunk) for chunk in chunks]
+        distinct = list({word for words in split for word in words})
         gc.disable()  # the many short-lived lists hold no cycles, and looking for some takes half the time
-        known.update(zip(new, self.words([word.encode() for word in new])))
+        known = dict(zip(distinct, self.words([word.encode() for word in distinct])))
         gc.enable()
         return [b"".join(map(known.__getitem__, words)) for words in split]
 
@@ -156,7 +153,9 @@ def bpe_codec(spark: SparkSession, ranks_file: str):
     def encode(texts: pa.Array) -> pa.Array:
         found = list(_encoder(content.value).ids([t or "" for t in texts.to_pylist()]))
         offsets = np.concatenate([[0], np.cumsum([len(x) // 4 for x in found])]).astype(np.int32)
-        return pa.ListArray.from_arrays(pa.array(offsets), pa.array(np.frombuffer(b"".join(found), "<i4")))
+        ids = b"".join(found)
+        found.clear()
+        return pa.ListArray.from_arrays(pa.array(offsets), pa.array(np.frombuffer(ids, "<i4")))
 
     @F.arrow_udf("binary")
     def decode(ids: pa.Array) -> pa.Array:

@@ -76,9 +76,11 @@ def _search(k: int, pivots: int):
                 vectors = np.frombuffer(row.vectors, np.int64).reshape(len(ids), -1)
                 queries = np.frombuffer(row.queries, np.int64).reshape(len(query_ids), -1)
                 real, asked = vectors.astype(float), queries.astype(float)
-                to_pivots = np.ascontiguousarray(np.frombuffer(row.distances).reshape(len(ids), -1).T)
+                to_pivots = np.ascontiguousarray(np.frombuffer(row.distances).reshape(len(ids), -1).T, "f4")
                 apart = np.empty_like(to_pivots)
-                asked_to_pivots = _distances(asked, real[:pivots])
+                asked_to_pivots = _distances(asked, real[:pivots]).astype("f4")
+                # distances in single precision are off by less than this in the bounds
+                slack = 1e-6 * (float(to_pivots.max()) ** 2 + float(asked_to_pivots.max()) ** 2) + 1e-6
                 squares = (real * real).sum(1)
                 exact = max(squares.max(), (asked * asked).sum(1).max()) < 2**53  # no sum of products rounds
                 out = []
@@ -86,16 +88,15 @@ def _search(k: int, pivots: int):
                     np.subtract(to_pivots, asked_to_pivots[i][:, None], out=apart)
                     near = np.abs(apart, out=apart).max(0)
                     limit = squares + (asked[i] * asked[i]).sum()
-                    # rounding must never make a bound too small
-                    bounds = (limit - near * near) / 2 + 1e-6 * limit + 1e-6
+                    bounds = (limit - near.astype(float) ** 2) / 2 + 1e-6 * limit + slack
                     bounds[ids == query_ids[i]] = -np.inf  # never its own neighbour
                     if exact:
                         scores = lambda part, q=asked[i]: (real[part] @ q).astype(np.int64)
                     else:
                         scores = lambda part, q=query: vectors[part] @ q
                     best_ids, best = top_of_block(bounds, ids, scores, k)
-                    out.append(pd.DataFrame({"query_id": query_ids[i], "id": best_ids, "score": best}))
-                yield pd.concat(out)
+                    out.append((np.full(len(best), query_ids[i]), best_ids, best))
+                yield pd.DataFrame(dict(zip(("query_id", "id", "score"), map(np.concatenate, zip(*out)))))
     return search
 
 
