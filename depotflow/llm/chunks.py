@@ -43,10 +43,10 @@ class ChunkCache:
         new = list(set(chunks).difference(self.whole))
         self.whole.update(zip(new, self.encode(new)))
 
-    def _by_runs(self, text: str) -> bytes:
-        chunks = RUNS.findall(text)
-        self._learn_whole(chunks)
-        return b"".join(map(self.whole.__getitem__, chunks))
+    def _needs_runs(self, chunks: list[str]) -> bool:
+        """Whether white space other than single spaces stands next to a cut."""
+        return (not chunks[0] or SPACE_AT_END.search(chunks[0]) is not None
+                or None in map(self.spaced.__getitem__, chunks[1:]))
 
     def ids(self, texts: list[str]) -> Iterator[bytes]:
         """The ids of each text, as little-endian unsigned 32-bit integers."""
@@ -58,10 +58,11 @@ class ChunkCache:
                 end += 1
             part = [t.split(" ") for t in texts[at:end]]
             self._learn(part)
-            for text, chunks in zip(texts[at:end], part):
-                known = [self.spaced[c] for c in chunks[1:]]
-                if None in known or SPACE_AT_END.search(chunks[0]) or not chunks[0]:
-                    yield self._by_runs(text)
+            runs = {n: RUNS.findall(texts[n]) for n, chunks in enumerate(part, at) if self._needs_runs(chunks)}
+            self._learn_whole([c for chunks in runs.values() for c in chunks])
+            for n, chunks in enumerate(part, at):
+                if n in runs:
+                    yield b"".join(map(self.whole.__getitem__, runs[n]))
                 else:
-                    yield self.whole[chunks[0]] + b"".join(known)
+                    yield self.whole[chunks[0]] + b"".join(map(self.spaced.__getitem__, chunks[1:]))
             at = end

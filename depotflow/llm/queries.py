@@ -53,11 +53,12 @@ def document_shards(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def document_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
     """Token count of every document, with digests of its ids and of the text they decode to."""
-    encode, decode = bpe_codec(spark, _tokenizer_file("byte_bpe_50k.tiktoken"))
-    coded = _documents(spark, data_dir).select("doc_id", encode("text").alias("ids"))
+    _, _, recode = bpe_codec(spark, _tokenizer_file("byte_bpe_50k.tiktoken"))
+    coded = _documents(spark, data_dir).select("doc_id", recode("text").alias("coded")).select(
+        "doc_id", "coded.*")
     return coded.select("doc_id", F.size("ids").cast("long").alias("n_tokens"),
                         F.sha2(joined_ids(F.col("ids")), 256).alias("ids_sha256"),
-                        F.sha2(decode("ids"), 256).alias("decoded_sha256"))
+                        F.sha2("decoded", 256).alias("decoded_sha256"))
 
 
 def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:

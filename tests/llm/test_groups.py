@@ -102,20 +102,22 @@ def odd_texts():
     r = random.Random(3)
     parts = ["a", "the", " ", "  ", "\n", " \n", "\t", "é", "<|endoftext|>", "'s", "12", "!!", "\x85", "\xa0", "日本", "😀"]
     texts = ["".join(r.choice(parts) for _ in range(r.randrange(14))) for _ in range(3000)]
-    return [None, "", "a" * 4000, " " * 900, "the " * 3000, *texts]
+    words = [" ".join("".join(r.choices("abcdeinorst-", k=r.randrange(1, 99))) for _ in range(9)) for _ in range(99)]
+    return [None, "", "a" * 4000, " " * 900, "the " * 3000, *texts, *words]
 
 
 def test_tokens_equal_the_library_and_decode_to_the_text(spark):
     import tiktoken
 
-    encode, decode = byte_bpe.bpe_codec(spark, tokenizer_file("byte_bpe_50k.tiktoken"))
+    encode, decode, recode = byte_bpe.bpe_codec(spark, tokenizer_file("byte_bpe_50k.tiktoken"))
     with open(tokenizer_file("byte_bpe_50k.tiktoken"), "rb") as f:
         ranks = byte_bpe.read_ranks(f.read())
     library = tiktoken.Encoding("own", pat_str=byte_bpe.PATTERN, mergeable_ranks=ranks, special_tokens={})
     docs = spark.createDataFrame(list(enumerate(odd_texts())), "doc_id long, text string")
-    for x in docs.withColumn("ids", encode("text")).withColumn("back", decode("ids")).collect():
-        assert x.ids == library.encode_ordinary(x.text or "")
-        assert bytes(x.back) == (x.text or "").encode()
+    coded = docs.withColumn("ids", encode("text")).withColumn("back", decode("ids")).withColumn("both", recode("text"))
+    for x in coded.collect():
+        assert x.ids == x.both.ids == library.encode_ordinary(x.text or "")
+        assert bytes(x.back) == bytes(x.both.decoded) == (x.text or "").encode()
 
 
 def test_packing_holds_every_token_once_with_little_padding(spark):
@@ -192,7 +194,7 @@ def test_templates_like_blocked_ones_are_rejected(spark):
 
 def test_empty_tables_give_empty_results(spark):
     docs = spark.createDataFrame([], "doc_id long, text string")
-    encode, _ = byte_bpe.bpe_codec(spark, tokenizer_file("byte_bpe_50k.tiktoken"))
+    encode, _, _ = byte_bpe.bpe_codec(spark, tokenizer_file("byte_bpe_50k.tiktoken"))
     assert not docs.select(encode("text")).count()
     assert not simhash_dedup.near_duplicates(docs).count()
     assert not sharding.shard_documents(docs).count()
