@@ -15,15 +15,18 @@ from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import tiktoken
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import types as T
 
-from depotflow.llm.chunks import SPACE_AT_END, ChunkCache
+from depotflow.llm.byte_bpe import PATTERN, read_ranks
 from depotflow.session import ship_package
 
 SEQUENCE_TOKENS = 1024
 END_ID = 0
+#: Strings that are one token wherever a text holds them.
+SPECIAL_TOKENS = {"<|endoftext|>": 50256}
 #: Sequences of one task are numbered from its partition number times this.
 TASK_SEQUENCES = 1 << 33
 PIECE = [("start", T.LongType()), ("length", T.LongType()), ("doc_tokens", T.LongType()),
@@ -65,28 +68,10 @@ class LevelPacker:
 
 
 @lru_cache(maxsize=2)
-def _tokenizer(content: bytes) -> ChunkCache:
-    from tokenizers import Tokenizer
-
-    tokenizer = Tokenizer.from_str(content.decode())
-    sizes = np.zeros(tokenizer.get_vocab_size(), np.int64)
-    for token, i in tokenizer.get_vocab().items():
-        sizes[i] = len(token)  # one character stands for one byte
-
-    def encode(chunks: list[str]) -> list[bytes]:
-        """Chunks that begin with white space and end without it are safe to encode as one text."""
-        joint = [c for c in chunks if c[:1].isspace() and not SPACE_AT_END.search(c)]
-        found = {}
-        if joint:
-            ids = np.array(tokenizer.encode_batch_fast(["".join(joint)], add_special_tokens=False)[0].ids, "<u4")
-            ends = np.searchsorted(np.cumsum(sizes[ids]), np.cumsum([len(c.encode()) for c in joint])) + 1
-            found = {c: ids[a:b].tobytes() for c, a, b in zip(joint, [0, *ends[:-1]], ends)}
-        alone = [c for c in chunks if c not in found]
-        for c, own in zip(alone, tokenizer.encode_batch_fast(alone, add_special_tokens=False)):
-            found[c] = np.array(own.ids, "<u4").tobytes()
-        return [found[c] for c in chunks]
-
-    return ChunkCache(encode)
+def _tokenizer(content: bytes) -> tiktoken.Encoding:
+    """Kept by a worker from task to task."""
+    return tiktoken.Encoding("packing", pat_str=PATTERN, mergeable_ranks=read_ranks(content),
+                             special_tokens=SPECIAL_TOKENS)
 
 
 def _sequences(documents: Iterator[tuple], capacity: int) -> Iterator[list[tuple]]:
@@ -114,7 +99,7 @@ def _sequences(documents: Iterator[tuple], capacity: int) -> Iterator[list[tuple
         yield window
 
 
-def pack_documents(docs: DataFrame, tokenizer_file: str, id_column: str = "doc_id", text: str = "text",
+def pack_documents(docs: DataFrame, ranks_file: str, id_column: str = "doc_id", text: str = "text",
                    capacity: int = SEQUENCE_TOKENS, end_id: int = END_ID) -> DataFrame:
     """Cut all documents into pieces and the pieces into sequences of ``capacity`` tokens.
 
@@ -122,9 +107,10 @@ def pack_documents(docs: DataFrame, tokenizer_file: str, id_column: str = "doc_i
     ``length``, ``doc_tokens``, ``sequence_id``, ``offset`` (place in the sequence) and
     ``ids`` (little-endian unsigned 32-bit). Each document ends with ``end_id``; a null
     or empty text is that one token. Every token lies in exactly one piece.
+    ``ranks_file`` holds the byte-level vocabulary, base64 tokens with their ranks.
     """
     ship_package(docs.sparkSession)
-    content = docs.sparkSession.sparkContext.broadcast(Path(tokenizer_file).read_bytes())
+    content = docs.sparkSession.sparkContext.broadcast(Path(ranks_file).read_bytes())
     source = docs.select(docs[id_column].alias("doc_id"), docs[text].cast("string").alias("text"))
     schema = T.StructType([source.schema["doc_id"], *[T.StructField(n, t) for n, t in PIECE]])
     names = [f.name for f in schema]
@@ -133,13 +119,13 @@ def pack_documents(docs: DataFrame, tokenizer_file: str, id_column: str = "doc_i
     end = np.array([end_id], "<u4")
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        cache = _tokenizer(content.value)
+        tokenizer = _tokenizer(content.value)
 
         def documents():
             for batch in batches:
-                texts = [t or "" for t in batch["text"].to_pylist()]
-                for key, ids in zip(batch["doc_id"].to_pylist(), cache.ids(texts)):
-                    yield key, np.concatenate([np.frombuffer(ids, "<u4"), end])
+                for key, text in zip(batch["doc_id"].to_pylist(), batch["text"]):
+                    ids = tokenizer.encode_to_numpy(text.as_py() or "", allowed_special="all")
+                    yield key, np.concatenate([ids, end])
 
         number, rows = TaskContext.get().partitionId() * TASK_SEQUENCES, []
         for pieces in _sequences(documents(), capacity):

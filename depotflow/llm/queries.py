@@ -104,6 +104,6 @@ def common_line_removal(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def packed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where every piece of every document lies in the training sequences."""
-    packed = pack_documents(_documents(spark, data_dir), _tokenizer_file("byte_bpe_50k.json"))
+    packed = pack_documents(_documents(spark, data_dir), _tokenizer_file("byte_bpe_50k.tiktoken"))
     return packed.select("doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens",
                          "sequence_id", "offset")

@@ -124,8 +124,9 @@ def test_packing_holds_every_token_once_with_little_padding(spark):
     from tokenizers import Tokenizer
 
     texts = odd_texts() + ["many words here " * n for n in range(0, 600, 7)]
+    texts += ["one<|endoftext|>two <|endoftext|>", " " * 300_000 + "x", "ab" * 200_000]
     docs = spark.createDataFrame([(i, t, 0) for i, t in enumerate(texts)], "doc_id long, text string, start int")
-    got = packing.pack_documents(docs.repartition(2), tokenizer_file("byte_bpe_50k.json"), capacity=256).collect()
+    got = packing.pack_documents(docs.repartition(2), tokenizer_file("byte_bpe_50k.tiktoken"), capacity=256).collect()
     library = Tokenizer.from_file(tokenizer_file("byte_bpe_50k.json"))
     pieces, sequences = defaultdict(list), defaultdict(list)
     for x in got:
@@ -198,7 +199,7 @@ def test_empty_tables_give_empty_results(spark):
     assert not docs.select(encode("text")).count()
     assert not simhash_dedup.near_duplicates(docs).count()
     assert not sharding.shard_documents(docs).count()
-    assert not packing.pack_documents(docs, tokenizer_file("byte_bpe_50k.json")).count()
+    assert not packing.pack_documents(docs, tokenizer_file("byte_bpe_50k.tiktoken")).count()
     vectors = spark.createDataFrame([], "id long, vector array<long>")
     assert not vector_search.top_inner_products(vectors, vectors).count()
     assert not url_filter.judge_urls(spark.createDataFrame([], "page_id long, url string"), RULES).count()
