@@ -257,9 +257,7 @@ def arc_costs(spark: SparkSession, data_dir: str) -> DataFrame:
 def distance_source_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per plan: node pairs with road distances and with great-circle fallbacks."""
     p = PlanInputs(spark, data_dir)
-    resp = p.t.matrix_responses()
-    return distances.distance_source_coverage(distances.stop_distances(p.nodes, resp), p.nodes,
-                                              resp)
+    return distances.distance_source_coverage(p.nodes, p.t.matrix_responses())
 
 
 def road_distances(spark: SparkSession, data_dir: str) -> DataFrame:

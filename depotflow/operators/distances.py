@@ -97,29 +97,34 @@ def good_responses(responses: DataFrame) -> DataFrame:
     return parsed.where(F.col("_d").isNotNull())
 
 
-def road_distances(responses: DataFrame) -> DataFrame:
-    """Directed road distances per matrix from stored responses.
-
-    Per (matrix, first_source) the latest good response is kept (ties by the
-    highest response_id); its cells become (src, dst, distance_m) rows.
-    """
-    good = good_responses(responses)
+def latest_blocks(responses: DataFrame) -> DataFrame:
+    """Per (matrix, first_source) the latest good response, ties by the highest response_id."""
     w = Window.partitionBy("matrix_id", "first_source").orderBy(
         F.col("received_at").desc(), F.col("response_id").desc())
-    kept = good.withColumn("_rk", F.row_number().over(w)).where("_rk = 1")
-    rows = kept.select("matrix_id", "delivery_date", "depot_id", "first_source", "node_count",
-                       F.posexplode("_d").alias("_i", "_row"))
-    cells = rows.select("matrix_id", "delivery_date", "depot_id", "node_count",
-                        (F.col("first_source") + F.col("_i")).cast("int").alias("src"),
-                        F.posexplode("_row").alias("dst", "_m"))
+    return good_responses(responses).withColumn("_rk", F.row_number().over(w)).where("_rk = 1")
+
+
+def _matrix_rows(blocks: DataFrame) -> DataFrame:
+    return blocks.select("matrix_id", "delivery_date", "depot_id", "node_count",
+                         (F.col("first_source") + F.col("_i")).cast("int").alias("src"), "_row")
+
+
+def _cells(rows: DataFrame) -> DataFrame:
+    return rows.select("matrix_id", "delivery_date", "depot_id", "src",
+                       F.posexplode("_row").alias("dst", "_m")).select(
+        "matrix_id", "delivery_date", "depot_id", "src", F.col("dst").cast("int").alias("dst"),
+        F.col("_m").cast("long").alias("distance_m"))
+
+
+def road_distances(responses: DataFrame) -> DataFrame:
+    """Directed road distances per matrix from stored responses, as (src, dst, distance_m) rows."""
+    rows = _matrix_rows(latest_blocks(responses).select("*", F.posexplode("_d").alias("_i", "_row")))
     coverage = (rows.groupBy("matrix_id", "node_count")
-                .agg(F.countDistinct(F.col("first_source") + F.col("_i")).alias("_covered"))
+                .agg(F.countDistinct("src").alias("_covered"))
                 .select("matrix_id", (F.col("_covered") >= F.col("node_count"))
                         .alias("matrix_complete")))
-    return (cells.join(coverage, "matrix_id")
-            .select("matrix_id", "delivery_date", "depot_id", "src",
-                    F.col("dst").cast("int").alias("dst"),
-                    F.col("_m").cast("long").alias("distance_m"), "matrix_complete"))
+    return _cells(rows).join(coverage, "matrix_id").select(
+        "matrix_id", "delivery_date", "depot_id", "src", "dst", "distance_m", "matrix_complete")
 
 
 def chosen_matrix(responses: DataFrame) -> DataFrame:
@@ -133,6 +138,18 @@ def chosen_matrix(responses: DataFrame) -> DataFrame:
                     F.col("_m.node_count").alias("matrix_node_count")))
 
 
+def usable_blocks(nodes: DataFrame, responses: DataFrame) -> DataFrame:
+    """Latest blocks of each plan's chosen matrix, where it has as many nodes as the plan.
+
+    Responses of other matrices are left out before their bodies are ranked.
+    """
+    n = nodes.groupBy(*PLAN).agg(F.count(F.lit(1)).cast("int").alias("_n"))
+    usable = (chosen_matrix(responses).join(n, PLAN)
+              .where(F.col("matrix_node_count") == F.col("_n")).select(*PLAN, "matrix_id"))
+    wanted = responses.join(usable.select("matrix_id").distinct(), "matrix_id", "left_semi")
+    return latest_blocks(wanted).join(usable, ["matrix_id"] + PLAN, "left_semi")
+
+
 def pair_distances(pairs: DataFrame, nodes: DataFrame, responses: DataFrame) -> DataFrame:
     """Directed metres for the given (plan, src, dst) node pairs.
 
@@ -141,11 +158,8 @@ def pair_distances(pairs: DataFrame, nodes: DataFrame, responses: DataFrame) ->
     not null; otherwise the great-circle metres between the nodes' points,
     truncated toward zero.
     """
-    n = nodes.groupBy(*PLAN).agg(F.count(F.lit(1)).cast("int").alias("_n"))
-    mat = chosen_matrix(responses).join(n, PLAN)
-    usable = mat.where(F.col("matrix_node_count") == F.col("_n")).select(*PLAN, "matrix_id")
-    road = (road_distances(responses).join(usable, ["matrix_id"] + PLAN, "inner")
-            .where(F.col("distance_m").isNotNull())
+    blocks = usable_blocks(nodes, responses).select("*", F.posexplode("_d").alias("_i", "_row"))
+    road = (_cells(_matrix_rows(blocks)).where(F.col("distance_m").isNotNull())
             .select(*PLAN, "src", "dst", F.col("distance_m").alias("_road")))
     a = nodes.select(*PLAN, F.col("node_id").alias("src"), F.col("latitude").alias("_la"),
                      F.col("longitude").alias("_oa"))
@@ -188,16 +202,23 @@ def arc_costs(distances: DataFrame, nodes: DataFrame) -> DataFrame:
     return df.select(*PLAN, "src", "dst", "distance_m", cost.cast("long").alias("cost"))
 
 
-def distance_source_coverage(distances: DataFrame, nodes: DataFrame,
-                             responses: DataFrame) -> DataFrame:
+def distance_source_coverage(nodes: DataFrame, responses: DataFrame) -> DataFrame:
+    """Per plan: node pairs with a road distance, the rest, and the matrix chosen.
+
+    Counts the cells inside the stored blocks; the pairs themselves are never made.
+    """
     n = nodes.groupBy(*PLAN).agg(F.count(F.lit(1)).alias("node_count"))
-    src = (distances.groupBy(*PLAN)
-           .agg(F.count(F.lit(1)).alias("pairs"),
-                F.count(F.when(F.col("source") == "road", 1)).alias("road_pairs"),
-                F.count(F.when(F.col("source") == "great_circle", 1)).alias("great_circle_pairs")))
-    mat = chosen_matrix(responses)
-    return (n.join(src, PLAN).join(mat, PLAN, "left")
-            .select(*PLAN, "node_count", "pairs", "road_pairs", "great_circle_pairs",
+    # a usable matrix has as many nodes as its plan; cells beyond them belong to no pair
+    size = F.col("node_count").cast("int")
+    rows = F.filter("_d", lambda row, i: row.isNotNull() & (F.col("first_source") + i < size))
+    filled = F.aggregate(rows, F.lit(0).cast("long"), lambda total, row: total + F.size(
+        F.filter(F.slice(row, F.lit(1), size), lambda metres: metres.isNotNull())))
+    road = (usable_blocks(nodes, responses).select(*PLAN, filled.alias("_filled"))
+            .groupBy(*PLAN).agg(F.sum("_filled").alias("_road")))
+    pairs, road_pairs = F.col("node_count") * F.col("node_count"), F.coalesce("_road", F.lit(0))
+    return (n.join(road, PLAN, "left").join(chosen_matrix(responses), PLAN, "left")
+            .select(*PLAN, "node_count", pairs.alias("pairs"), road_pairs.alias("road_pairs"),
+                    (pairs - road_pairs).alias("great_circle_pairs"),
                     "matrix_id", "matrix_node_count",
                     F.coalesce(F.col("matrix_node_count") == F.col("node_count"), F.lit(False))
                     .alias("node_match")))

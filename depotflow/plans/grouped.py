@@ -12,6 +12,7 @@ batch boundary, so it is bounded by the group size, never by the partition.
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Callable, Iterator
 
 import numpy as np
@@ -21,6 +22,8 @@ from pyspark.sql import functions as F
 
 from depotflow.session import ship_package
 
+log = logging.getLogger(__name__)
+
 Group = dict  # column name -> numpy array slice of one group
 
 
@@ -34,11 +37,13 @@ def _starts(cols: Group, keys: list[str], n: int) -> np.ndarray:
 
 
 def map_sorted_groups(df: DataFrame, keys: list[str], fn: Callable[[Group], list[tuple]],
-                      schema, order: list[str] | tuple = ()) -> DataFrame:
+                      schema, order: list[str] | tuple = (),
+                      on_error: Callable[[Group], list[tuple]] | None = None) -> DataFrame:
     """Apply ``fn`` to each group of rows equal in ``keys``, rows sorted by ``order``.
 
     ``fn`` gets one group as a dict of numpy arrays and returns a list of row
-    tuples in the field order of ``schema``.
+    tuples in the field order of ``schema``. If it fails for a group, the error is
+    logged and ``on_error`` gives that group's rows; without it the job fails.
     """
     ship_package(df.sparkSession)
     names = [f.name for f in schema.fields]
@@ -46,6 +51,15 @@ def map_sorted_groups(df: DataFrame, keys: list[str], fn: Callable[[Group], list
     def emit(rows):
         return pd.DataFrame.from_records(rows, columns=names)
 
+    def rows_of(group: Group) -> list[tuple]:
+        try:
+            return fn(group)
+        except Exception:
+            if on_error is None:
+                raise
+            log.exception("no result for the group %s", [group[k][0] for k in keys])
+            return on_error(group)
+
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         pending: Group | None = None
         for batch in batches:
@@ -58,12 +72,12 @@ def map_sorted_groups(df: DataFrame, keys: list[str], fn: Callable[[Group], list
             starts = _starts(cols, keys, n)
             rows: list[tuple] = []
             for s, e in zip(starts[:-1], starts[1:]):
-                rows.extend(fn({c: v[s:e] for c, v in cols.items()}))
+                rows.extend(rows_of({c: v[s:e] for c, v in cols.items()}))
             pending = {c: v[starts[-1]:] for c, v in cols.items()}
             if rows:
                 yield emit(rows)
         if pending is not None:
-            rows = fn(pending)
+            rows = rows_of(pending)
             if rows:
                 yield emit(rows)
 
