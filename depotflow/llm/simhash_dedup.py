@@ -17,7 +17,7 @@ from math import comb
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -147,6 +147,32 @@ def fingerprint_links(fingerprints: DataFrame, radius: int, tree_size: int = TRE
     return map_sorted_groups(spread, ["mask", "part"], tree_links, LINKS)
 
 
+def fingerprint_of(text: str, shingle: int = SHINGLE_WORDS) -> Column:
+    """SimHash of a text column, as a signed 64-bit integer; a null text counts as empty."""
+    @F.arrow_udf("long")
+    def fingerprint(texts: pa.Array) -> pa.Array:
+        found = np.fromiter((simhash(t.as_py() or "", shingle) for t in texts), np.uint64, len(texts))
+        return pa.array(found.view(np.int64))
+
+    return fingerprint(F.col(text))
+
+
+def fingerprint_groups(marked: DataFrame, radius: int, tree_size: int = TREE_SIZE) -> DataFrame:
+    """Group of every distinct fingerprint of ``marked`` (``doc_id``, ``fingerprint``).
+
+    Returns ``fingerprint`` and ``first``, the fingerprint and the id of the group's first
+    document: the one with the smallest id, or one without an id if no other is there.
+    """
+    distinct = stage(marked.groupBy("fingerprint").agg(F.min("doc_id").alias("doc_id")), "distinct")
+    roots = connected_components(fingerprint_links(distinct.select("fingerprint"), radius, tree_size))
+    grouped = distinct.join(roots, distinct.fingerprint == roots.node, "left").select(
+        "fingerprint", "doc_id", F.coalesce("root", "fingerprint").alias("root"))
+    by_id = F.struct(F.isnull("doc_id").alias("no_id"), "doc_id", "fingerprint")
+    first = grouped.groupBy("root").agg(F.min(by_id).alias("least")).select(
+        "root", F.struct("least.fingerprint", "least.doc_id").alias("first"))
+    return stage(grouped.join(first, "root").select("fingerprint", "first"), "groups")
+
+
 def near_duplicates(docs: DataFrame, id_column: str = "doc_id", text: str = "text",
                     shingle: int = SHINGLE_WORDS, radius: int = MAX_BITS_APART,
                     tree_size: int = TREE_SIZE) -> DataFrame:
@@ -159,29 +185,22 @@ def near_duplicates(docs: DataFrame, id_column: str = "doc_id", text: str = "tex
     the group has no other.
     """
     ship_package(docs.sparkSession)
-
-    @F.arrow_udf("long")
-    def fingerprint(texts: pa.Array) -> pa.Array:
-        found = np.fromiter((simhash(t.as_py() or "", shingle) for t in texts), np.uint64, len(texts))
-        return pa.array(found.view(np.int64))
-
     marked = stage(docs.select(F.col(id_column).alias("doc_id"),
-                               fingerprint(F.col(text)).alias("fingerprint")), "fingerprints")
-    distinct = stage(marked.groupBy("fingerprint").agg(F.min("doc_id").alias("first_id")), "distinct")
-    roots = connected_components(fingerprint_links(distinct.select("fingerprint"), radius, tree_size))
-    grouped = distinct.join(roots, distinct.fingerprint == roots.node, "left").select(
-        "fingerprint", "first_id", F.coalesce("root", "fingerprint").alias("root"))
-    smallest = grouped.groupBy("root").agg(F.min("first_id").alias("component_id"))
-    named = stage(grouped.join(smallest, "root").select("fingerprint", "component_id"), "groups")
-    return marked.join(named, "fingerprint").select("doc_id", "fingerprint", "component_id")
+                               fingerprint_of(text, shingle).alias("fingerprint")), "fingerprints")
+    groups = fingerprint_groups(marked, radius, tree_size)
+    return marked.join(groups, "fingerprint").select(
+        "doc_id", "fingerprint", F.col("first.doc_id").alias("component_id"))
 
 
 def keep_one_of_each_group(docs: DataFrame) -> DataFrame:
-    """The document with the smallest id of each group of near-duplicates, columns as they came.
+    """One document of each group of near-duplicates, columns as they came.
 
-    Rows that share that id stay together; groups without any id stay whole.
+    It is the one with the smallest id. Of rows that share both that id and the
+    fingerprint, one stays, and so does one row of a group without any id.
     """
-    kept = near_duplicates(docs).where("doc_id = component_id").select("component_id").distinct()
-    ours = docs.select(F.struct("*").alias("document"), F.col("doc_id").alias("own_id"))
-    named = ours.join(kept, ours.own_id == kept.component_id, "left_semi")
-    return named.union(ours.where("own_id is null")).select("document.*")
+    ship_package(docs.sparkSession)
+    marked = stage(docs.select(F.struct("*").alias("document"), F.struct(
+        fingerprint_of("text").alias("fingerprint"), "doc_id").alias("key")), "fingerprints")
+    first = fingerprint_groups(marked.select("key.*"), MAX_BITS_APART).select(
+        F.col("first").alias("key")).distinct()
+    return marked.join(first, "key", "left_semi").dropDuplicates(["key"]).select("document.*")

@@ -73,6 +73,14 @@ def test_near_duplicates_equal_all_pairs(spark, tree_size):
     assert kept.columns == docs.columns
 
 
+def test_one_document_of_each_group_stays_whatever_its_id(spark):
+    one, two, three = ("".join(f"{name}{i} " for i in range(60)) for name in "abc")
+    rows = [(1, one), (1, one), (2, one), (None, one), (1, two), (None, three), (None, three), (4, None), (3, "")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string").repartition(3)
+    kept = [tuple(x) for x in simhash_dedup.keep_one_of_each_group(docs).collect()]
+    assert sorted(kept, key=str) == sorted([(1, one), (1, two), (None, three), (3, "")], key=str)
+
+
 def test_every_choice_of_blocks_leaves_one_untouched():
     r = random.Random(4)
     for n in (10, 10**6, 10**9):
