@@ -2,29 +2,39 @@
 
 Every job takes ``(spark, data_dir)``, where ``data_dir`` holds one parquet
 table per input (``order_lines.parquet``, ``fleet.parquet``, ...). Results are
-lazy; nothing is collected to the Spark driver.
+lazy, but for the route jobs, which first write what their steps share; nothing
+is collected to the Spark driver.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from depotflow.operators import demand, distances, fleet, planning_views, quality, repair
+from depotflow import PLAN
+from depotflow.operators import demand, distances, fleet, plan_quality, planning_views, quality, repair
 from depotflow.plans import packing, routing
 from depotflow.session import cut_lineage
 from depotflow.sources.tables import Tables
 
 
 class PlanInputs:
-    """Shared derived tables of one data folder, built once per job."""
+    """Derived tables of one data folder that the steps of a job share.
 
-    def __init__(self, spark: SparkSession, data_dir: str):
+    With ``stored``, those that several steps read are written to the checkpoint
+    folder once, so that the order lines are not rolled up again for each.
+    """
+
+    STORED = ("orders", "split", "stops", "nodes")
+
+    def __init__(self, spark: SparkSession, data_dir: str, stored: bool = False):
         self.t = Tables(spark, data_dir)
+        self.stored = stored
         self._cache: dict[str, DataFrame] = {}
 
     def _get(self, name, build):
         if name not in self._cache:
-            self._cache[name] = build()
+            self._cache[name] = cut_lineage(build()) if self.stored and name in self.STORED else build()
         return self._cache[name]
 
     @property
@@ -297,15 +307,44 @@ def assign_loads(spark: SparkSession, data_dir: str, max_km: float = 12.0,
 
 def build_routes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Group each plan's routable clients into ordered runs within the fleet's limits."""
-    p = PlanInputs(spark, data_dir)
+    return _runs(PlanInputs(spark, data_dir, stored=True))
+
+
+def _runs(p: PlanInputs) -> DataFrame:
     return routing.build_routes(p.stops, fleet.fleet_vehicles(p.t.fleet()), p.nodes,
                                 p.t.matrix_responses(), p.t.depots())
 
 
 def assign_vehicles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Put each plan's runs onto vehicles, two per van or tricycle, one per truck."""
-    p = PlanInputs(spark, data_dir)
-    vehicles = fleet.fleet_vehicles(p.t.fleet())
-    resp = p.t.matrix_responses()
-    runs = cut_lineage(routing.build_routes(p.stops, vehicles, p.nodes, resp, p.t.depots()))
-    return routing.assign_vehicles(runs, p.stops, vehicles, p.nodes, resp)
+    p = PlanInputs(spark, data_dir, stored=True)
+    return _on_vehicles(p, cut_lineage(_runs(p)))
+
+
+def _on_vehicles(p: PlanInputs, runs: DataFrame) -> DataFrame:
+    return routing.assign_vehicles(runs, p.stops, fleet.fleet_vehicles(p.t.fleet()), p.nodes,
+                                   p.t.matrix_responses())
+
+
+def _plans_and_visits(p: PlanInputs) -> tuple[DataFrame, DataFrame]:
+    """Plans with order lines, and the clients that the built routes serve, on their vehicles."""
+    runs = cut_lineage(_runs(p))
+    on_vehicles = _on_vehicles(p, runs).where(F.col("vehicle_id").isNotNull())
+    visits = (runs.select(*PLAN, "run_key", "client_id", "seq")
+              .join(on_vehicles.select(*PLAN, "run_key", "vehicle_id", "run_number"), PLAN + ["run_key"]))
+    return p.lines.select(*PLAN).dropna().distinct(), cut_lineage(visits.drop("run_key"))
+
+
+def planned_route_cost(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per plan: metres, vehicles and cost of the routes built for it, to follow from day to day."""
+    p = PlanInputs(spark, data_dir, stored=True)
+    plans, visits = _plans_and_visits(p)
+    return plan_quality.planned_route_cost(plans, visits, p.stops, fleet.fleet_vehicles(p.t.fleet()), p.nodes,
+                                           p.t.matrix_responses())
+
+
+def vehicle_utilisation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per plan and vehicle class: how much of its weight and stop capacity the built routes use."""
+    p = PlanInputs(spark, data_dir, stored=True)
+    plans, visits = _plans_and_visits(p)
+    return plan_quality.vehicle_utilisation(plans, visits, p.stops, fleet.fleet_vehicles(p.t.fleet()), p.t.fleet())
