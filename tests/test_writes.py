@@ -2,12 +2,14 @@
 
 import datetime as dt
 
+import pytest
 from pyspark.sql import functions as F
 
 from depotflow import PLAN, schemas
 from depotflow.operators import demand, quality
-from depotflow.plans.pipeline import ingest_order_lines
+from depotflow.plans.pipeline import ingest_order_lines, plan_deliveries, replan_late_plans
 from depotflow.sources import sinks
+from depotflow.sources.tables import Tables
 from depotflow.streaming import intake
 
 DAY = dt.date(2024, 3, 31)
@@ -81,3 +83,50 @@ def test_each_alert_is_sent_once_and_its_moment_corrected(spark, tmp_out):
         (10, at(3), 1900.0, True)]
     sent = spark.read.parquet(f"{out}/alerts").select(*PLAN, "client_id", "first_alert_at").collect()
     assert [(r.client_id, r.first_alert_at) for r in sent] == [(10, at(5))]
+
+
+def _planned_input(spark, folder):
+    """Two plans of depot 1 with one van each; returns a function that adds order lines."""
+    van = {"depot_id": 1, "vehicle_class": "van", "class_order": 0, "vehicle_count": 1, "max_runs": 2,
+           "max_weight": 1500.0, "max_orders": 20, "slot_cost": 1.0, "min_value": 0.0, "fixed_cost": 1.0,
+           "restricted_ok": True}
+    rows = {"fleet": [van | {"delivery_date": DAY}, van | {"delivery_date": NEXT}],
+            "depots": [{"depot_id": 1, "latitude": 1.0, "longitude": 2.0}],
+            "sub_regions": [], "products": [], "restricted_areas": [], "matrix_responses": []}
+    for name, found in rows.items():
+        schema = getattr(schemas, name.upper())
+        spark.createDataFrame([tuple(r.get(f.name) for f in schema.fields) for r in found], schema).write.parquet(
+            f"{folder}/{name}.parquet")
+    known = {"product_value": 5.0, "latitude": 1.1, "longitude": 2.1, "order_coordinates": "1.1,2.1"}
+
+    def add(*lines):
+        names = [f.name for f in schemas.ORDER_LINES.fields]
+        save(spark, f"{folder}/order_lines.parquet", [tuple((dict(zip(names, x)) | known).values()) for x in lines])
+    return add
+
+
+def test_a_stopped_job_resumes_and_late_plans_are_replaced(spark, tmp_out, monkeypatch):
+    add, out, work = _planned_input(spark, tmp_out), f"{tmp_out}/out", f"{tmp_out}/work"
+    add(line(DAY, 1, 10, 1), line(DAY, 1, 10, 1), line(DAY, 1, 11, 2), line(NEXT, 1, 10, 3), line(NEXT, 1, None, 4))
+    tables = Tables(spark, tmp_out)
+
+    def stop(*_, **__):
+        raise RuntimeError("stopped by the test")
+
+    with monkeypatch.context() as broken:
+        broken.setattr(sinks, "write_covered", stop)
+        with pytest.raises(RuntimeError):
+            plan_deliveries(spark, tables, out, work)
+    with monkeypatch.context() as broken:
+        broken.setattr(demand, "client_stops", stop)  # a finished stage is not built again
+        assert sorted(r.order_id for r in plan_deliveries(spark, tables, out, work).collect()) == [1, 1, 2, 3]
+    stored = lambda name: sinks.read_covered(spark, f"{out}/{name}").select("order_id", "delivery_date", "_metadata.file_path")
+    assert [r.order_id for r in stored("unassigned_lines").collect()] == [4]
+    before = {r.file_path for r in stored("plan_lines").where(F.col("delivery_date") == NEXT).collect()}
+
+    add(line(DAY, 1, 12, 5, created=dt.datetime(2024, 3, 31, 7)))
+    late = replan_late_plans(spark, tables, out, f"{tmp_out}/late").collect()
+    assert [(r.delivery_date, r.late_lines, r.total_lines) for r in late] == [(DAY, 1, 4)]
+    now = stored("plan_lines").collect()
+    assert sorted(r.order_id for r in now) == [1, 1, 2, 3, 5]
+    assert {r.file_path for r in now if r.delivery_date == NEXT} == before
