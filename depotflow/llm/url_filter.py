@@ -2,9 +2,10 @@
 
 Per host, paths form a tree of segments. Segments that vary (numbers, or values with
 few pages) become one wildcard branch, and so do branches whose share of blocked
-pages does not differ from their siblings' beyond chance. A page belongs to the
-deepest template that fits it; templates whose labelled pages are mostly blocked
-are rejected, with the share smoothed towards the template above.
+pages does not differ from their siblings' beyond chance. Branches without labelled
+pages stay apart from labelled siblings: blocked ``/de/`` pages say nothing about
+``/en/``. A page belongs to the deepest template that fits it; templates whose labelled
+pages are mostly blocked are rejected, with the share smoothed towards the template above.
 """
 
 from __future__ import annotations
@@ -18,6 +19,10 @@ from depotflow.llm.columns import ascii_lower, stage
 DEPTH = 5
 #: Pages that a segment value needs for a branch of its own.
 BRANCH_PAGES = 20
+#: Different labelled values with few pages from which on a segment counts as varying, so that new values are like them.
+VARYING_VALUES = 20
+#: Branch of what has no labelled pages beside siblings that have some; no path holds a question mark.
+UNKNOWN = "?"
 #: Labelled pages that the share of the template above counts for.
 PRIOR_PAGES = 4
 #: Share of blocked pages at which a template is rejected; unlabelled ones stand at a half.
@@ -67,20 +72,24 @@ def path_templates(pages: DataFrame, depth: int = DEPTH) -> DataFrame:
         if branches.isEmpty():
             break
         above = branches.groupBy("host", "template").agg(
-            F.sum("labelled").alias("all_labelled"), F.sum("bad").alias("all_bad"))
+            F.sum("labelled").alias("all_labelled"), F.sum("bad").alias("all_bad"),
+            F.count_if((F.col("labelled") > 0) & (F.col("n") < BRANCH_PAGES)).alias("values"))
         share = F.coalesce(F.try_divide("all_bad", "all_labelled"), F.lit(0.5))
         apart = F.abs(F.coalesce(F.try_divide("bad", "labelled"), share) - share)
         chance = 2 * F.sqrt(share * (1 - share) / F.greatest("labelled", F.lit(1)))
         own = (F.col("n") >= BRANCH_PAGES) & (apart > chance)
+        new_value = (F.col("n") < BRANCH_PAGES) & (F.col("values") >= VARYING_VALUES)
+        unknown = (F.col("labelled") == 0) & (F.col("all_labelled") > 0) & ~new_value
         named = branches.join(above, ["host", "template"]).withColumn(
-            "branch", F.when(own, F.col("segment")).otherwise("*"))
+            "branch", F.when(unknown, UNKNOWN).when(own, F.col("segment")).otherwise("*"))
         merged = named.groupBy("host", "template", "branch").agg(
             F.sum("labelled").alias("labelled"), F.sum("bad").alias("bad"))
         branch = named.select("host", "template", "segment", "branch").join(merged, ["host", "template", "branch"])
         smoothed = (F.col("bad") + PRIOR_PAGES * F.col("blocked_share")) / (F.col("labelled") + PRIOR_PAGES)
         joined = level.join(branch, ["host", "template", "segment"], "left")
         level = stage(joined.withColumns({
-            "blocked_share": F.when(F.col("branch").isNull(), F.col("blocked_share")).otherwise(smoothed),
+            "blocked_share": F.when(F.col("branch").isNull(), F.col("blocked_share")).when(
+                F.col("branch") == UNKNOWN, 0.5).otherwise(smoothed),
             "template": F.concat("template", F.coalesce(F.concat(F.lit("/"), "branch"), F.lit("")))
         }).drop("segment", "branch", "labelled", "bad"), "templates")
     return level.drop("parts", "segment")

@@ -201,6 +201,26 @@ def test_templates_like_blocked_ones_are_rejected(spark):
     assert got["h", "/news/new-7"] < 0.2 and got["other", "/ads/1"] == 0.5
 
 
+@pytest.mark.parametrize("n", [5, 60])
+def test_blocked_pages_do_not_condemn_unlabelled_siblings(spark, n):
+    urls = [f"http://a.test{top}/{name}/{i}" for top in ("", "/shop") for name in ("de", "en", "fr") for i in range(n)]
+    urls += ["http://a.test/2024/x", "http://a.test/about"]
+    pages = spark.createDataFrame(list(enumerate(urls)), "page_id long, url string")
+    got = url_filter.judge_urls(pages, {"a.test/de/": "block", "a.test/shop/de/": "block"}).collect()
+    assert len(got) == len(urls)
+    for x in got:
+        assert x.verdict == ("block" if "/de/" in x.path else "allow"), x
+        assert x.rule or x.blocked_share == 0.5
+
+
+def test_new_values_are_judged_like_the_many_labelled_ones(spark):
+    names = [a + b for a in "abcdef" for b in "uvwxyz"]
+    rows = [("h", f"/ads/{name}", True) for name in names] + [("h", "/ads/new", None)]
+    pages = spark.createDataFrame(rows, "host string, path string, blocked boolean")
+    new, = url_filter.path_templates(pages).where("blocked is null").collect()
+    assert new.blocked_share >= url_filter.REJECT_SHARE
+
+
 def test_empty_tables_give_empty_results(spark):
     docs = spark.createDataFrame([], "doc_id long, text string")
     encode, _, _ = byte_bpe.bpe_codec(spark, tokenizer_file("byte_bpe_50k.tiktoken"))
