@@ -26,11 +26,19 @@ PATTERNS = {
     "slashed_date": r"(?<![\w/])\d{2}/\d{2}/\d{4}(?![\w/])",
     "social": r"(?<![\w-])\d{3}-\d{2}-\d{4}(?![\w-])",
     "address": r"(?<![\w.])\d{1,3}(?:\.\d{1,3}){3}(?!\.?\w)",
-    "card": r"(?<![\w-])\d(?:[ -]?\d){12,18}(?![\w-])",
+}
+#: Where a group of digits ends.
+GROUP_END = r"(?!\w|-[A-Za-z_])"
+PATTERNS |= {
+    # a whole run of digit groups, up to where something else begins; _card finds the numbers in it
+    "card": (rf"(?<![\w-])(?=\d(?:[ -]?\d){{12}})\d{{1,19}}+{GROUP_END}"
+             rf"(?:[ -](?!{'|'.join(PATTERNS.values())})\d{{1,19}}+{GROUP_END})*+"),
     "access_key": r"(?<!\w)AKIA[0-9A-Z]{16}(?!\w)",
     "password": r"(?<!\w)password=[^\s\"]{1,64}+",
     "hex_key": r"(?<!\w)[0-9a-f]{32,64}(?!\w)",
 }
+#: Groups of digits that a printed card number has at most.
+CARD_GROUPS = 6
 DATE_FORMATS = {"iso_date": "yyyy-MM-dd", "dotted_date": "dd.MM.yyyy", "slashed_date": "MM/dd/yyyy"}
 #: One full cycle of the calendar, so that every number of days is a date of these 400 years.
 FIRST_DAY, DAYS = "1800-01-01", (27, 5411)
@@ -92,14 +100,48 @@ def check_sum(digits: Column) -> Column:
     return F.aggregate(values, F.lit(0), lambda total, x: total + x) % 10
 
 
-def _card(value: Column, key: str) -> Column:
-    def valid(digits: Column) -> Column:
+def _card_digits(digits: Column, key: str) -> Column:
+    """Another valid card number for one of 13 to 19 digits, null for anything else."""
+    def renumber(digits: Column) -> Column:
         body = _permute_digits(F.substring(digits, F.lit(1), F.length(digits) - 1), key, "card")
-        last = lambda own: F.concat(own, F.pmod(10 - check_sum(F.concat(own, F.lit("0"))), F.lit(10))
-                                    .cast("string"))
-        return F.when(check_sum(digits) == 0, let(let(body, last), lambda new: _with_digits(value, new))
-                      ).otherwise(value)
-    return let(_digits(value), valid)
+        return let(body, lambda own: F.concat(own, F.pmod(
+            10 - check_sum(F.concat(own, F.lit("0"))), F.lit(10)).cast("string")))
+    return let(digits, lambda d: F.when(F.length(d).between(13, 19), F.when(check_sum(d) == 0, renumber(d))))
+
+
+def _card(value: Column, key: str) -> Column:
+    """Replace the card numbers in a run of digit groups; a security code or date beside them stays.
+
+    A number is one group, or up to six of three or more digits as cards are printed, else
+    the whole run. Where valid numbers overlap, all their digits are replaced.
+    """
+    def joined(groups: Column, start: Column, n: Column) -> Column:
+        return F.array_join(F.slice(groups, start + 1, n), "")
+
+    def numbers(groups: Column, n: Column) -> Column:
+        """For every group, what replaces the number of ``n`` groups that starts there."""
+        def number(group: Column, i: Column) -> Column:
+            printed = ~group.rlike("^(?:[01]|20)") & F.forall(F.slice(groups, i + 1, n), lambda g: F.length(g) > 2)
+            fits = (i + n <= F.size(groups)) & ((n == 1) | printed)
+            return F.when(fits, _card_digits(joined(groups, i, n), key))
+        return F.transform(groups, number)
+
+    def replaced(groups: Column, found: Column) -> Column:
+        def own(group: Column, i: Column) -> Column:
+            parts = [F.when(i >= back, F.substring(
+                F.get(F.get(found, F.lit(n - 1)), i - back),
+                F.length(joined(groups, F.greatest(i - back, F.lit(0)), F.lit(back))) + 1, F.length(group)))
+                for n in range(1, CARD_GROUPS + 1) for back in range(n)]
+            return F.coalesce(*parts, group)
+        gaps = F.slice(F.split(value, r"\d+"), F.lit(2), F.size(groups))
+        return F.array_join(F.zip_with(F.transform(groups, own), gaps, lambda a, b: F.concat(a, b)), "")
+
+    def search(groups: Column) -> Column:
+        found = F.transform(F.sequence(F.lit(1), F.lit(CARD_GROUPS)), lambda n: numbers(groups, n))
+        whole = let(_card_digits(_digits(value), key), lambda new: F.when(new.isNotNull(), _with_digits(value, new)))
+        return let(found, lambda f: F.when(F.exists(F.flatten(f), lambda x: x.isNotNull()), replaced(groups, f))
+                   .otherwise(F.coalesce(whole, value)))
+    return let(F.split(value, "[ -]"), search)
 
 
 def _phone(value: Column, key: str) -> Column:
@@ -195,14 +237,14 @@ def pseudonym(value: Column, key: str) -> Column:
         **{kind: _date(value, pattern, key) for kind, pattern in DATE_FORMATS.items()},
         "social": _social(value, key),
         "address": _address(value, key),
-        "card": _card(value, key),
         "access_key": F.concat(F.lit("AKIA"), _permute_text(
             F.substring(value, 5, 16), (DIGITS, UPPER), key, "access_key")),
         "password": F.concat(F.lit("password="), _permute_text(
             F.substring(value, 10, 64), plain, key, "password")),
         "hex_key": _permute_text(value, (DIGITS + LOWER[:6],), key, "hex_key"),
     }
-    out = value
+    # what is left of digits, spaces and hyphens alone is a run that may hold card numbers
+    out = F.when(value.rlike(r"^\d[\d -]+$"), _card(value, key)).otherwise(value)
     for kind in reversed(made):
         out = F.when(value.rlike(f"^(?:{PATTERNS[kind]})$"), made[kind]).otherwise(out)
     return out

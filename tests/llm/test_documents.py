@@ -157,6 +157,25 @@ def test_pseudonyms_keep_format_and_link_equal_values(spark):
     assert re.fullmatch(r"ssn \d{3}-\d\d-\d{4}", got[10][0]) and got[10][1] == 1
 
 
+def test_card_numbers_are_found_beside_other_numbers(spark):
+    # made-up personal data
+    card, spaced = "4111111111111111", "4111 1111 1111 1111"
+    texts = [f"{card} 123", f"{card} 12/27", f"2 {card}", f"{spaced} 123", f"2027 {spaced}", f"1234 5678 {spaced} 12/27",
+             f"{card} {card}", f"12 {card} 1999-12-31", f"{card} 31.12.1999", f"{card} 123-45-6789", f"{card} 10.0.0.255"]
+    same = ["1990 1991 1992 1993 1994 1995", "1 2 3 4 5 6 7 8 9 10 11 12 13 14 15 16", "7 " * 30_000 + "x"]
+    docs = documents(spark, [(i, t, "s") for i, t in enumerate([card, *texts, *same])])
+    got = {r.document.doc_id: r.safe_text for r in pii.pseudonymise(docs, key="k").collect()}
+    new = got[0]
+    assert new != card and luhn(new)
+    for i, text in enumerate(texts, 1):
+        assert "1111" not in got[i] and re.sub(r"\d+", "0", got[i]) == re.sub(r"\d+", "0", text), got[i]
+        assert new in got[i].replace(" ", "")
+    for i in (8, 9, 10, 11):
+        assert got[i].split()[-1] != texts[i - 1].split()[-1]
+    assert got[1] == f"{new} 123" and got[2] == f"{new} 12/27" and got[3] == f"2 {new}"
+    assert [got[len(texts) + 1 + i] for i in range(len(same))] == same
+
+
 def test_the_number_permutation_has_no_collisions(spark):
     values = spark.range(27 * 50)
     moved = values.select(pii.permute_number(F.col("id"), F.lit(27), F.lit(50), "k", "t").alias("x"))
