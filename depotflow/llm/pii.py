@@ -21,11 +21,15 @@ DIGITS, LOWER, UPPER = "0123456789", "abcdefghijklmnopqrstuvwxyz", "ABCDEFGHIJKL
 PATTERNS = {
     "email": r"(?<![A-Za-z0-9._%+-])[A-Za-z0-9._%+-]{1,64}+@[A-Za-z0-9-]{1,63}+(?:\.[A-Za-z0-9-]{1,63}+){1,8}",
     "phone": r"(?<![\w+])\+\d{1,3}[ .-]?\(?\d{2,4}\)?(?:[ .-]?\d{2,4}){2,4}(?!\d)",
-    "iso_date": r"(?<![\w.-])\d{4}-\d{2}-\d{2}(?![\w-])",
+    "iso_date": r"(?<![\w.-])\d{4}-\d{2}-\d{2}(?=[Tt]\d{2}|(?![\w-]))",
     "dotted_date": r"(?<![\w.])\d{2}\.\d{2}\.\d{4}(?!\.?\w)",
     "slashed_date": r"(?<![\w/])\d{2}/\d{2}/\d{4}(?![\w/])",
     "social": r"(?<![\w-])\d{3}-\d{2}-\d{4}(?![\w-])",
     "address": r"(?<![\w.])\d{1,3}(?:\.\d{1,3}){3}(?!\.?\w)",
+    # without a country code: three, three and four digits, or a leading 0 and 9 to 12 digits in all
+    "local_phone": (r"(?<![\w.+/-])(?:(?:1[ .-])?(?:\(\d{3}\)[ .-]?|[2-9]\d{2}[ .-])\d{3}[ .-]\d{4}(?![\w-])"
+                    r"|(?=\(?0(?:[ ()/.-]{0,2}\d){8,11}(?![ .-]?\w))"
+                    r"(?:\(0\d{1,4}\)[ /-]?|0\d{1,4}[ /-])\d{2,8}+(?:[ -]\d{2,8}+){0,4}+(?![\w-]))"),
 }
 #: Where a group of digits ends.
 GROUP_END = r"(?!\w|-[A-Za-z_])"
@@ -34,8 +38,8 @@ PATTERNS |= {
     "card": (rf"(?<![\w-])(?=\d(?:[ -]?\d){{12}})\d{{1,19}}+{GROUP_END}"
              rf"(?:[ -](?!{'|'.join(PATTERNS.values())})\d{{1,19}}+{GROUP_END})*+"),
     "access_key": r"(?<!\w)AKIA[0-9A-Z]{16}(?!\w)",
-    "password": r"(?<!\w)password=[^\s\"]{1,64}+",
-    "hex_key": r"(?<!\w)[0-9a-f]{32,64}(?!\w)",
+    "password": r"(?<!\w)(?i:password)=[^\s\"]++",
+    "hex_key": r"(?<!\w)(?=[A-Fa-f]*+\d)[0-9A-Fa-f]{32,}+(?!\w)",
 }
 #: Groups of digits that a printed card number has at most.
 CARD_GROUPS = 6
@@ -144,24 +148,29 @@ def _card(value: Column, key: str) -> Column:
     return let(F.split(value, "[ -]"), search)
 
 
-def _phone(value: Column, key: str) -> Column:
-    """The country code stays. Numbers of +1 keep valid area and exchange codes (200 to 999)."""
-    def part(digits: Column, start: int, length: int) -> Column:
+def _american(digits: Column, key: str) -> Column:
+    """1 and another number with valid area and exchange codes (200 to 999)."""
+    def part(start: int, length: int) -> Column:
         return F.substring(digits, start, length).cast("long")
 
-    def american(d: Column) -> Column:
-        number = (part(d, 2, 3) - 200) * 8_000_000 + (part(d, 5, 3) - 200) * 10_000 + part(d, 8, 4)
-        return let(permute_number(number, F.lit(800), F.lit(8_000_000), key, "phone"), lambda x: F.concat(
-            F.lit("1"), (200 + F.floor(x / 8_000_000)).cast("string"),
-            (200 + F.floor(x % 8_000_000 / 10_000)).cast("string"),
-            F.lpad((x % 10_000).cast("string"), 4, "0")))
+    number = (part(2, 3) - 200) * 8_000_000 + (part(5, 3) - 200) * 10_000 + part(8, 4)
+    return let(permute_number(number, F.lit(800), F.lit(8_000_000), key, "phone"), lambda x: F.concat(
+        F.lit("1"), (200 + F.floor(x / 8_000_000)).cast("string"),
+        (200 + F.floor(x % 8_000_000 / 10_000)).cast("string"),
+        F.lpad((x % 10_000).cast("string"), 4, "0")))
+
 
+def _phone(value: Column, key: str) -> Column:
+    """The country code, or the 0 in its place, stays; American numbers are the same with and without +1."""
     def renumber(d: Column) -> Column:
-        code = F.length(F.regexp_extract(value, r"^\+(\d{1,3})(?=\D)", 1))
+        code = F.when(value.startswith("+"), F.length(F.regexp_extract(value, r"^\+(\d{1,3})(?=\D)", 1))).otherwise(
+            F.length(F.regexp_extract(d, "^[01]?", 0)))
+        full = F.when(~value.startswith("+") & (F.length(d) == 10), F.concat(F.lit("1"), d)).otherwise(d)
         other = F.concat(F.substring(d, F.lit(1), code), _permute_digits(
             F.substring(d, code + 1, F.length(d) - code), key, "phone"))
-        return _with_digits(value, F.when(d.rlike(r"^1[2-9]\d\d[2-9]\d{6}$"), american(d)).when(
-            F.length(d) - code <= 18, other).otherwise(d))
+        american = let(full, lambda f: F.when(f.rlike(r"^1[2-9]\d\d[2-9]\d{6}$"), F.right(
+            _american(f, key), F.length(d))))
+        return _with_digits(value, F.coalesce(american, F.when(F.length(d) - code <= 18, other), d))
     return let(_digits(value), renumber)
 
 
@@ -226,6 +235,13 @@ def _permute_text(value: Column, alphabets: tuple[str, ...], key: str, kind: str
                        lambda halves: F.concat(halves["left"], halves["right"]))
 
 
+def _hex_key(value: Column, key: str) -> Column:
+    """A key in capitals gets the pseudonym of the same key in small letters, in capitals."""
+    small = _permute_text(F.lower(value), (DIGITS + LOWER[:6],), key, "hex_key")
+    mixed = _permute_text(value, (DIGITS, LOWER[:6], UPPER[:6]), key, "hex_key")
+    return F.when(value == F.lower(value), small).when(value == F.upper(value), F.upper(small)).otherwise(mixed)
+
+
 def pseudonym(value: Column, key: str) -> Column:
     """What replaces one match of :data:`PATTERNS`; numbers and dates that are not valid stay."""
     plain = (DIGITS, LOWER, UPPER)
@@ -233,20 +249,21 @@ def pseudonym(value: Column, key: str) -> Column:
     made = {
         "email": F.concat(_permute_text(name, plain, key, "email"), F.lit("@"),
                           F.substring_index(value, "@", -1)),
-        "phone": _phone(value, key),
         **{kind: _date(value, pattern, key) for kind, pattern in DATE_FORMATS.items()},
         "social": _social(value, key),
         "address": _address(value, key),
+        "phone": _phone(value, key),
         "access_key": F.concat(F.lit("AKIA"), _permute_text(
             F.substring(value, 5, 16), (DIGITS, UPPER), key, "access_key")),
-        "password": F.concat(F.lit("password="), _permute_text(
-            F.substring(value, 10, 64), plain, key, "password")),
-        "hex_key": _permute_text(value, (DIGITS + LOWER[:6],), key, "hex_key"),
+        "password": F.concat(F.substring(value, 1, 9), _permute_text(
+            F.substring(value, F.lit(10), F.length(value)), plain, key, "password")),
+        "hex_key": _hex_key(value, key),
     }
     # what is left of digits, spaces and hyphens alone is a run that may hold card numbers
     out = F.when(value.rlike(r"^\d[\d -]+$"), _card(value, key)).otherwise(value)
     for kind in reversed(made):
-        out = F.when(value.rlike(f"^(?:{PATTERNS[kind]})$"), made[kind]).otherwise(out)
+        form = f"{PATTERNS[kind]}|{PATTERNS['local_phone']}" if kind == "phone" else PATTERNS[kind]
+        out = F.when(value.rlike(f"^(?:{form})$"), made[kind]).otherwise(out)
     return out
 
 

@@ -176,6 +176,29 @@ def test_card_numbers_are_found_beside_other_numbers(spark):
     assert [got[len(texts) + 1 + i] for i in range(len(same))] == same
 
 
+def test_secrets_and_numbers_in_other_forms_are_replaced(spark):
+    # made-up personal data and secrets
+    key = "9233A8ECF7C5B09FE5949719B6B82BC439E9329B"
+    texts = [f'TOKEN = "{key}"', key.lower(), key[:20] + key[20:].lower(), key.lower() * 3, "password=" + "aB3" * 50,
+             "call (319) 555-5132", "call +1 (319) 555-5132", "319-555-5132", "(017) 555-7713", "Tel. 030 1234567",
+             "0171/1234567", "01 23 45 67 89", "at 1999-12-31T00:00", "born 1999-12-31", "4111111111111111 319-555-5132"]
+    same = ["01 02 2003", "1999-12-31-7", "a 555-5132 b", "A" * 500 + " 1", "0 100 200 300", "12.5 319 5551"]
+    docs = documents(spark, [(i, t, "s") for i, t in enumerate([*texts, *same])])
+    got = [r.safe_text for r in sorted(pii.pseudonymise(docs, key="k").collect(), key=lambda r: r.document.doc_id)]
+    form = lambda text: re.sub(r"\d", "0", text)
+    for text, new in zip(texts, got):
+        assert new != text and len(new) == len(text), new
+    assert got[0][9:-1] == got[1].upper() and re.fullmatch('TOKEN = "[0-9A-F]{40}"', got[0])
+    assert re.fullmatch("[0-9a-f]{120}", got[3]) and got[3][64:] != texts[3][64:]
+    assert "aB3aB3" not in got[4] and got[4].startswith("password=")
+    assert got[5][5:] == got[6][8:] and got[7] == got[5][6:9] + "-" + got[5][11:]
+    for i in (5, 7, 8, 9, 10, 11, 12, 14):
+        assert form(got[i]) == form(texts[i])
+    assert got[12] == got[13].replace("born", "at") + "T00:00"
+    assert got[14].endswith(" " + got[7]) and "1111" not in got[14]
+    assert got[len(texts):] == same
+
+
 def test_the_number_permutation_has_no_collisions(spark):
     values = spark.range(27 * 50)
     moved = values.select(pii.permute_number(F.col("id"), F.lit(27), F.lit(50), "k", "t").alias("x"))
