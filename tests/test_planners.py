@@ -77,6 +77,26 @@ def test_a_client_joins_an_earlier_run_with_room():
     assert rich[0][5] == "exceeds every class limit"
 
 
+def test_slots_and_runs_that_other_parts_leave_free_are_used(spark):
+    # area 1 has four clients that fill a vehicle each; those of areas 2 and 3 share one per area
+    plan = ["date '2024-01-02' AS delivery_date", "1L AS depot_id"]
+    clients = spark.range(12).selectExpr(
+        *plan, "id AS client_id", "id AS order_id", "id div 4 + 1 AS sub_region_id", "1L AS region_id",
+        "if(id < 4, 900D, 100D) AS order_weight", "1D AS order_value", "0 AS second_leg", "false AS restricted",
+        "cast(order_weight * 1000 AS long) AS demand_g", "1L AS value_total",
+        "10 + cos(sub_region_id) AS stop_latitude", "10 + sin(sub_region_id) AS stop_longitude")
+    fleet_of_six = spark.range(6).selectExpr(
+        *plan, "cast(id AS int) AS slot_id", "cast(id AS int) AS vehicle_id", "'van' AS vehicle_class", "1 AS max_runs",
+        "1000D AS max_weight", "9 AS max_orders", "1D AS slot_cost", "1D AS fixed_cost", "0D AS min_value",
+        "true AS restricted_ok")
+    near = spark.range(1, 4).selectExpr(*plan, "id AS area_a", "id AS area_b")
+    depots = spark.createDataFrame([(1, 10.0, 10.0)], "depot_id long, latitude double, longitude double")
+    loads_of = packing.assign_loads(clients, fleet_of_six, near, zone_size=4).collect()
+    assert len(loads_of) == 12 and {r.load_id for r in loads_of} == set(range(6))
+    runs = routing.cut_runs(clients, fleet_of_six, depots, sector_size=4).collect()
+    assert len(runs) == 12 and None not in {r.run_key for r in runs} and len({r.run_key for r in runs}) == 6
+
+
 def _visits(runs, on_vehicles):
     return (runs.where(F.col("run_key").isNotNull())
             .join(on_vehicles.where(F.col("vehicle_id").isNotNull()), PLAN + ["run_key"])
