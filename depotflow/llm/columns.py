@@ -40,3 +40,19 @@ def tasks_for(df: DataFrame) -> int:
     spark = df.sparkSession
     return max(int(spark.conf.get("spark.sql.shuffle.partitions")),
                2 * spark.sparkContext.defaultParallelism)
+
+
+def attach_facts(rows: DataFrame, facts: DataFrame, key: str, uses: str, most: int = 200_000) -> DataFrame:
+    """Left join of one row of ``facts`` per ``key`` to ``rows``, whatever share a key holds.
+
+    ``uses`` says how many rows have the key. Keys with at least one ``most``-th of all
+    uses are broadcast: there can be no more than ``most`` of them, however large the
+    corpus. The others are shuffled, and none of them is large enough to fill a task.
+    """
+    total = facts.agg(F.sum(F.col(uses).cast("decimal(38,0)"))).first()[0] or 0
+    is_common = F.col(uses).cast("decimal(38,0)") * most >= F.lit(total)
+    common = facts.where(is_common).withColumn("_common", F.lit(True))
+    met = rows.join(F.broadcast(common), key, "left")
+    known = met.where("_common").drop("_common")
+    others = met.where("_common IS NULL").select(*rows.columns).join(facts.where(~is_common), key, "left")
+    return known.unionByName(others)

@@ -16,9 +16,12 @@ from depotflow.llm.line_dedup import drop_common_lines
 from depotflow.llm.packing import pack_documents
 from depotflow.llm.pii import pseudonymise
 from depotflow.llm.quality_rules import judge_documents
+from depotflow.llm.secret_scan import BASE_KINDS, find_secrets, written
 from depotflow.llm.sharding import SHARDS, shard_documents
 from depotflow.llm.simhash_dedup import near_duplicates
+from depotflow.llm.source_divergence import source_divergence
 from depotflow.llm.suffix_dedup import remove_earlier_passages
+from depotflow.llm.tokenizer_alignment import token_correspondence
 from depotflow.llm.url_filter import judge_urls
 from depotflow.llm.vector_search import top_inner_products
 
@@ -107,3 +110,25 @@ def packed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     packed = pack_documents(_documents(spark, data_dir), _tokenizer_file("byte_bpe_50k.tiktoken"))
     return packed.select("doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens",
                          "sequence_id", "offset")
+
+
+def document_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Credentials in every document: how many of each kind, their places, and how many look live."""
+    base = lambda s: s["kind"].isin(list(BASE_KINDS))
+    count = lambda test: F.size(F.filter("spans", test)).cast("long")
+    of_kind = lambda kind: count(lambda s: s["kind"] == kind).alias(f"n_{kind}")
+    return find_secrets(_documents(spark, data_dir), ["doc_id"]).select(
+        "document.doc_id", *[of_kind(kind) for kind in BASE_KINDS],
+        F.sha2(written(F.filter("spans", base)), 256).alias("base_sha256"), written(F.col("spans")).alias("spans"),
+        count(lambda s: s["is_live"]).alias("n_live"))
+
+
+def source_differences(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far the sources of each language are apart in their words, and what marks each source."""
+    return source_divergence(_documents(spark, data_dir))
+
+
+def document_token_alignment(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How the tokens of two tokenizers line up in every document, and how usual their links are."""
+    return token_correspondence(_documents(spark, data_dir), _tokenizer_file("byte_bpe_50k.tiktoken"),
+                                _tokenizer_file("piece_bpe_32k.model"))[0]
