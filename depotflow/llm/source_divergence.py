@@ -14,18 +14,24 @@ Shares are whole numbers, so that all sums are exact.
 
 from __future__ import annotations
 
+from collections import Counter
 from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from depotflow.llm.columns import ascii_lower, stage
+from depotflow.llm.columns import stage
 from depotflow.session import ship_package
 
-#: What separates terms: all ASCII characters but letters.
-SEPARATORS = r"[\x00-\x40\x5B-\x60\x7B-\x7F]+"
+#: Every byte of a text to itself, A-Z to lower case, and other ASCII characters to a blank: terms are what is left.
+BYTES = bytes(b if b > 127 or chr(b).islower() else b + 32 if chr(b).isupper() else 32 for b in range(256))
+#: Bytes split into terms at a time, and counts a task holds before it hands them on.
+PART, HELD = 1 << 22, 500_000
+COUNTED = pa.schema([("lang", pa.string()), ("source", pa.string()), ("term", pa.string()), ("n", pa.int64()),
+                     ("documents", pa.int64())])
 MIN_DOCUMENTS = 30
 #: Added to every count; and a share of 1 in whole numbers.
 SMOOTHING, UNIT = 5, 1_000_000_000
@@ -34,20 +40,57 @@ TOP_TERMS = 50
 BLOCK_LEAVES = 1 << 17
 
 
+def _parts(text: str) -> Iterator[list[bytes]]:
+    """The terms of a text, in lists of bounded length."""
+    data, at = text.encode().translate(BYTES), 0
+    while at < len(data):
+        end = data.find(b" ", at + PART)
+        end = len(data) if end < 0 else end
+        yield data[at:end].split()
+        at = end
+
+
+def _count_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Occurrences and documents per language, source and term, summed over as many documents as fit."""
+    counts: dict[tuple[str, str], tuple[Counter, Counter]] = {}
+
+    def summed():
+        for (lang, source), (n, documents) in counts.items():
+            columns = {"lang": [lang] * len(n), "source": [source] * len(n), "term": [t.decode() for t in n],
+                       "n": list(n.values()), "documents": [documents[t] for t in n]}
+            yield pa.RecordBatch.from_pydict(columns, schema=COUNTED)
+        counts.clear()
+
+    held = 0
+    for batch in batches:
+        for lang, source, text in zip(*(batch[c].to_pylist() for c in ("lang", "source", "text"))):
+            n, documents = counts.setdefault((lang, source), (Counter(), Counter()))
+            held -= len(n)
+            own: set[bytes] = set()
+            for terms in _parts(text):
+                n.update(terms)
+                own.update(terms)
+            documents.update(own)
+            held += len(n)
+            if held > HELD:
+                yield from summed()
+                held = 0
+    yield from summed()
+
+
 def term_counts(docs: DataFrame, min_documents: int = MIN_DOCUMENTS) -> DataFrame:
     """Occurrences ``n`` per ``lang``, ``source`` and ``term``, for terms of enough documents of the language.
 
-    A document's terms are sorted, so that the first of equal ones also counts the document.
+    ``total`` has the occurrences in the whole language.
     """
-    terms = F.sort_array(F.filter(F.split(ascii_lower(F.col("text")), SEPARATORS), lambda t: t != ""))
-    flagged = docs.select("lang", "source", terms.alias("terms")).select("lang", "source", F.explode(F.transform(
-        "terms", lambda t, i: F.struct(t.alias("term"), F.when((i > 0) & (F.get("terms", i - 1) == t), 0)
-                                       .otherwise(1).alias("is_first")))).alias("t"))
-    counts = stage(flagged.groupBy("lang", "source", "t.term").agg(
-        F.count(F.lit(1)).alias("n"), F.sum("t.is_first").alias("documents")), "term-counts")
-    kept = (counts.groupBy("lang", "term").agg(F.sum("documents").alias("documents"), F.sum("n").alias("total"))
-            .where(F.col("documents") >= min_documents))
-    return counts.drop("documents").join(kept.drop("documents"), ["lang", "term"])
+    found = docs.select("lang", "source", "text").mapInArrow(
+        _count_terms, "lang string, source string, term string, n long, documents long")
+    # one shuffle serves the sums per source and those per language
+    summed = found.repartition("lang", "term").groupBy("lang", "term", "source").agg(
+        F.sum("n").alias("n"), F.sum("documents").alias("documents"))
+    language = Window.partitionBy("lang", "term")
+    return (summed.withColumns({"total": F.sum("n").over(language), "documents": F.sum("documents").over(language)})
+            .where(F.col("documents") >= min_documents).drop("documents"))
 
 
 def with_term_ids(counts: DataFrame, block_leaves: int = BLOCK_LEAVES) -> DataFrame:
@@ -144,7 +187,7 @@ def _price_block(block: pd.DataFrame, top: int) -> Iterator[tuple]:
 
     terms = np.empty(width, object)
     terms[place] = cells["term"].to_numpy()
-    language = shares(counts.sum(axis=0) + SMOOTHING, int(block["language_smoothed"].iloc[0]))
+    language = shares(counts.sum(axis=0) + SMOOTHING, int(sources["language_smoothed"].iloc[0]))
     for s in range(len(names)):
         above = shares(counts[s] + SMOOTHING, smoothed[s]) - language
         found = np.flatnonzero((counts[s] > 0) & (above > 0))
@@ -170,7 +213,8 @@ def source_divergence(docs: DataFrame, text: str = "text", lang: str = "lang", s
     ship_package(docs.sparkSession)
     read = lambda c: F.coalesce(F.col(f"`{c}`").cast("string"), F.lit(""))
     docs = docs.select(read(lang).alias("lang"), read(source).alias("source"), read(text).alias("text"))
-    counts = stage(with_term_ids(term_counts(docs, min_documents), block_leaves), "term-ids")
+    counts = stage(term_counts(docs, min_documents), "term-counts")
+    counts = stage(with_term_ids(counts, block_leaves), "term-ids")
 
     groups = docs.select("lang", "source").distinct()
     blocks = counts.select("lang", "block", "width").distinct()
