@@ -12,8 +12,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from depotflow import PLAN
-from depotflow.operators import demand, distances, fleet, plan_quality, planning_views, quality, repair
-from depotflow.plans import packing, routing
+from depotflow.operators import demand, distances, fleet, plan_quality, planning_views, quality, repair, reports
+from depotflow.plans import late_orders, packing, room, routing
 from depotflow.session import cut_lineage
 from depotflow.sources.tables import Tables
 
@@ -326,25 +326,45 @@ def _on_vehicles(p: PlanInputs, runs: DataFrame) -> DataFrame:
                                    p.t.matrix_responses())
 
 
-def _plans_and_visits(p: PlanInputs) -> tuple[DataFrame, DataFrame]:
-    """Plans with order lines, and the clients that the built routes serve, on their vehicles."""
-    runs = cut_lineage(_runs(p))
-    on_vehicles = _on_vehicles(p, runs).where(F.col("vehicle_id").isNotNull())
-    visits = (runs.select(*PLAN, "run_key", "client_id", "seq")
-              .join(on_vehicles.select(*PLAN, "run_key", "vehicle_id", "run_number"), PLAN + ["run_key"]))
-    return p.lines.select(*PLAN).dropna().distinct(), cut_lineage(visits.drop("run_key"))
+class Planned:
+    """The plans that the daily job would make for a data folder: who is visited where, and who is not and why."""
+
+    def __init__(self, p: PlanInputs):
+        vehicles = fleet.fleet_vehicles(p.t.fleet())
+        runs = cut_lineage(_runs(p))
+        on_vehicles = cut_lineage(_on_vehicles(p, runs))
+        self.plans = p.lines.select(*PLAN).dropna().distinct()
+        self.visits = room.planned_visits(runs, on_vehicles, p.stops, vehicles, p.t.depots())
+        self.left_out = room.left_out(self.visits, runs, on_vehicles, p.stops, vehicles)
+
+
+def unassigned_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Order lines that the daily job cannot plan, each with the reason, for dispatchers."""
+    p = PlanInputs(spark, data_dir, stored=True)
+    has_key = reports.has_keys()
+    planned = Planned(p)
+    dedicated = p.split.where("is_dedicated").select(*PLAN, "client_id")
+    served = planned.visits.select(*PLAN, "client_id").unionByName(dedicated)
+    return reports.unassigned_lines(p.lines.where(has_key), served, planned.left_out, p.lines.where(~has_key)).select(
+        *PLAN, "client_id", "order_id", "order_number", "sub_region_id", "product_id", "product_quantity",
+        "product_weight", "product_value", "reason")
+
+
+def insert_late_orders(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Late order lines fitted into the routes of their plans, without moving any stop."""
+    return late_orders.insert_late_orders(Tables(spark, data_dir))
 
 
 def planned_route_cost(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per plan: metres, vehicles and cost of the routes built for it, to follow from day to day."""
     p = PlanInputs(spark, data_dir, stored=True)
-    plans, visits = _plans_and_visits(p)
-    return plan_quality.planned_route_cost(plans, visits, p.stops, fleet.fleet_vehicles(p.t.fleet()), p.nodes,
+    planned = Planned(p)
+    return plan_quality.planned_route_cost(planned.plans, planned.visits, p.stops, fleet.fleet_vehicles(p.t.fleet()), p.nodes,
                                            p.t.matrix_responses())
 
 
 def vehicle_utilisation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per plan and vehicle class: how much of its weight and stop capacity the built routes use."""
     p = PlanInputs(spark, data_dir, stored=True)
-    plans, visits = _plans_and_visits(p)
-    return plan_quality.vehicle_utilisation(plans, visits, p.stops, fleet.fleet_vehicles(p.t.fleet()), p.t.fleet())
+    planned = Planned(p)
+    return plan_quality.vehicle_utilisation(planned.plans, planned.visits, p.stops, fleet.fleet_vehicles(p.t.fleet()), p.t.fleet())

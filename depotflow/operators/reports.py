@@ -8,7 +8,10 @@ order manifests, map features and reconciliation.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from functools import reduce
+from operator import and_
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from depotflow import PLAN
@@ -148,16 +151,94 @@ def run_sheets(wide_lines: DataFrame) -> DataFrame:
     return line_rows.unionByName(total).unionByName(areas).unionByName(legs)
 
 
+def sheet_order() -> Column:
+    """Where a row stands on its run sheet: lines first, then total, areas and second legs."""
+    kinds = F.array(*[F.lit(k) for k in ("line", "total", "areas", "second_legs")])
+    return F.array_position(kinds, F.col("row_kind"))
+
+
 def order_manifests(wide_lines: DataFrame, client_runs: DataFrame) -> DataFrame:
     """Per run: its distinct orders in delivery order (client's place, then order_id)."""
     seq = client_runs.select(*PLAN, "client_id", "run_id", "seq")
     orders = (wide_lines.select(*RUN, "client_id", "order_id", "order_number").distinct()
-              .join(seq, PLAN + ["client_id", "run_id"], "left"))
+              .join(seq, PLAN + ["client_id", "run_id"], "left")
+              .groupBy(*RUN, "order_id", "order_number").agg(F.min("seq").alias("seq")))
     w = Window.partitionBy(*RUN).orderBy("seq", "order_id", "order_number")
     return orders.select(*RUN, F.row_number().over(w).cast("int").alias("position"), "order_id",
                          "order_number")
 
 
+def run_map_lines(client_runs: DataFrame, points: DataFrame, depots: DataFrame) -> DataFrame:
+    """Per run, ``coordinates``: [longitude, latitude] of the depot and of its clients in visit order.
+
+    ``points`` gives (plan, client_id, latitude, longitude).
+    """
+    stops = (client_runs.select(*RUN, "client_id", "seq").join(points, PLAN + ["client_id"], "left")
+             .groupBy(*RUN).agg(F.array_sort(F.collect_list(F.struct(
+                 "seq", "client_id", F.array("longitude", "latitude").alias("at")))).alias("stops")))
+    start = depots.select("depot_id", F.array(F.array("longitude", "latitude")).alias("start"))
+    return stops.join(start, "depot_id").select(*RUN, F.concat("start", F.col("stops.at")).alias("coordinates"))
+
+
+def as_geojson(features: DataFrame) -> DataFrame:
+    """Map features of :func:`route_geojson` per plan as GeoJSON texts, in the column ``feature``."""
+    shape = lambda kind, at: F.to_json(F.struct(
+        F.lit("Feature").alias("type"), F.struct("kind", "vehicle_number", "client_id", "area_name").alias("properties"),
+        F.struct(F.lit(kind).alias("type"), at.alias("coordinates")).alias("geometry")))
+    return features.select(*PLAN, F.when(F.col("kind") == "route", shape("LineString", F.col("coordinates")))
+                           .otherwise(shape("Point", F.get("coordinates", F.lit(0)))).alias("feature"))
+
+
+PAPERS = ["run_sheet", "order_manifest", "map_line"]
+
+
+def run_papers(wide_lines: DataFrame, client_runs: DataFrame, points: DataFrame, depots: DataFrame) -> DataFrame:
+    """All papers that drivers get, dedicated runs included, as rows of one table.
+
+    ``paper`` says which of ``PAPERS`` a row belongs to and ``position`` where it stands on it.
+    Run sheets have the columns of :func:`run_sheets`, manifests ``order_id`` and
+    ``order_number``, and map lines a GeoJSON ``feature``.
+    """
+    line = F.struct(F.lit("LineString").alias("type"), "coordinates")
+    maps = run_map_lines(client_runs, points, depots).select(*RUN, F.lit(1).alias("position"), F.to_json(F.struct(
+        F.lit("Feature").alias("type"), F.struct("run_id").alias("properties"), line.alias("geometry"))).alias("feature"))
+    sheets = run_sheets(wide_lines).withColumn("position", sheet_order().cast("int"))
+    papers = [sheets, order_manifests(wide_lines, client_runs), maps]
+    named = [df.withColumn("paper", F.lit(name)) for name, df in zip(PAPERS, papers)]
+    return named[0].unionByName(named[1], allowMissingColumns=True).unionByName(named[2], allowMissingColumns=True)
+
+
+def dispatch_pack(papers: DataFrame, labels: DataFrame) -> DataFrame:
+    """One row per run with what its papers say: driver, lines, weight, value, orders and way."""
+    usable = lambda c: F.coalesce(F.sum(F.when(~F.isnan(c), F.col(c))), F.lit(0.0))
+    sheets = papers.where("paper = 'run_sheet' AND row_kind = 'line'").groupBy(*RUN).agg(
+        F.count(F.lit(1)).alias("sheet_lines"), usable("product_weight").alias("weight"),
+        usable("product_value").alias("value"), F.max("order_count").alias("order_count"))
+    manifests = papers.where("paper = 'order_manifest'").groupBy(*RUN).agg(
+        F.array_sort(F.collect_list(F.struct("position", "order_number")))["order_number"].alias("order_numbers"))
+    way = F.from_json("feature", "geometry struct<coordinates: array<array<double>>>")["geometry"]["coordinates"]
+    maps = papers.where("paper = 'map_line'").select(*RUN, way.alias("map_line"))
+    return (labels.select(*RUN, "driver_label", "is_dedicated").join(sheets, RUN).join(manifests, RUN).join(maps, RUN)
+            .select(*RUN, "driver_label", "is_dedicated", "sheet_lines", "weight", "value", "order_count",
+                    "order_numbers", "map_line"))
+
+
+def has_keys() -> Column:
+    """Whether an order line names its date, depot, client and order; without them it can't be planned."""
+    return reduce(and_, [F.col(c).isNotNull() for c in (*PLAN, "client_id", "order_id")])
+
+
+def unassigned_lines(lines: DataFrame, served: DataFrame, reasons: DataFrame, without_key: DataFrame) -> DataFrame:
+    """Order lines that are on no run, each with its ``reason``.
+
+    ``served`` and ``reasons`` name clients of plans; ``without_key`` are lines that lack a
+    date, depot, client or order.
+    """
+    client = PLAN + ["client_id"]
+    left = lines.join(served.select(*client), client, "left_anti").join(reasons.select(*client, "reason"), client, "left")
+    return left.unionByName(without_key.withColumn("reason", F.lit("null_key")), allowMissingColumns=True)
+
+
 def colour_routes(visits: DataFrame, palette=None) -> DataFrame:
     """A colour per used vehicle, cycling through the palette in vehicle order."""
     palette = list(palette or DEFAULT_PALETTE)

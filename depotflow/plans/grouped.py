@@ -20,7 +20,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from depotflow.session import cut_lineage, ship_package
+from depotflow.session import ship_package
 
 log = logging.getLogger(__name__)
 
@@ -124,31 +124,20 @@ def bounded_chunks(df: DataFrame, keys: list[str], units: list[str], id_col: str
             .drop("_part"))
 
 
-def place_in_rounds(clients: DataFrame, keys: list[str], column: str,
-                    place: Callable[[DataFrame, DataFrame | None, int], DataFrame]) -> DataFrame:
-    """Place clients part by part, and offer those left over what other parts did not use.
+def lightest_first(df: DataFrame, keys: list[str], weight: str, room: str, id_col: str = "client_id",
+                   step: int = 1000) -> DataFrame:
+    """The rows of each group that can find a place, where ``room`` says how many places there are.
 
-    ``place(clients, placed, turn)`` returns ``keys``, ``client_id``, ``column`` (null
-    without a place), further columns and ``parts``, the number of parts of the group.
-    ``placed`` holds all clients so far. A part's share of what is free moves on with
-    ``turn``, so rounds end when every part was offered every share in vain, or when
-    the clients left over of each group have been one part. A client without a place
-    keeps the reason of its first round.
+    Groups with no more rows than places stay whole. Of others, the lightest rows are
+    taken until there are as many as places, rounded up to full steps. So what one task
+    gets is bounded by a plan's fleet and never grows with the data, and no task sorts
+    all rows of a group.
     """
-    key = [*keys, "client_id"]
-    placed = cut_lineage(place(clients, None, 0))
-    turn = idle = 0
-    while True:
-        waiting = placed.where(F.col(column).isNull() & (F.col("parts") > 1))
-        parts = waiting.agg(F.max("parts")).first()[0]
-        if parts is None or idle >= parts:
-            return placed.drop("parts")
-        turn += 1
-        clients = cut_lineage(clients.join(waiting.select(*key), key, "left_semi"))
-        new = cut_lineage(place(clients, placed, turn))
-        idle = idle + 1 if new.where(F.col(column).isNotNull()).isEmpty() else 0
-        found = new.select(*key, F.struct(*[c for c in new.columns if c not in key]).alias("_new"))
-        placed = cut_lineage(placed.join(found, key, "left").select(
-            *key, *[F.when(F.col(f"_new.{column}").isNotNull(), F.col(f"_new.{c}")).otherwise(F.col(c)).alias(c)
-                    for c in placed.columns if c not in [*key, "parts"]],
-            F.coalesce("_new.parts", F.lit(1)).alias("parts")))
+    crowded = (df.groupBy(*keys).agg(F.count(F.lit(1)).alias("_rows"), F.max(room).alias("_room"))
+               .where(F.col("_rows") > F.col("_room")).select(*keys))
+    if crowded.isEmpty():
+        return df
+    weight_class = F.floor(F.log2(F.greatest(F.col(weight), F.lit(0)) + 1) * 8).cast("int")
+    chosen = (bounded_chunks(df.join(crowded, keys, "left_semi").withColumn("_class", weight_class), keys, ["_class"],
+                             id_col, step).where(F.col("chunk") * step < F.col(room)))
+    return df.join(crowded, keys, "left_anti").unionByName(chosen.select(*df.columns))

@@ -5,13 +5,18 @@ the audit operators, which tests/test_audits.py shows do find planted
 breaches) and small hand-made fleets.
 """
 
+import datetime as dt
+import itertools
+import math
+
 import numpy as np
+import pytest
 from pyspark.sql import functions as F
 
 from depotflow import PLAN
 from depotflow.jobs import PlanInputs
 from depotflow.operators import demand, distances, fleet, loads, routes
-from depotflow.plans import packing, routing
+from depotflow.plans import grouped, packing, routing
 
 
 def _load_inputs(spark, data_dir):
@@ -37,12 +42,12 @@ def test_packing_keeps_rules(spark, sf001):
     assert result.where(F.col("load_id").isNull() & F.col("reason").isNull()).count() == 0
 
 
-def _zone(clients, classes):
-    """Column arrays of one packing zone; all clients lie in area 1."""
+def _plan(clients, classes):
+    """Column arrays of one plan to pack; all clients lie in area 1."""
     n = len(clients)
     column = lambda values: np.array([*values, None], dtype=object)
     return {"_kind": np.array([0] * n + [1]), "delivery_date": column(["day"] * n), "depot_id": column([1] * n),
-            "zone": column([0] * n), "zones": column([1] * n), "client_id": column(range(n)),
+            "client_id": column(range(n)), "slot_id": column([None] * n),
             "weight": column(clients), "orders": column([1] * n), "value": column([10.0] * n),
             "second_leg": column([0] * n), "restricted": column([0] * n), "areas": column([[1]] * n),
             "classes": column([classes] * n), "area_a": np.array([0.0] * n + [1.0]),
@@ -50,15 +55,20 @@ def _zone(clients, classes):
 
 
 def _class(name, order, slots, weight, cost):
-    return {"vehicle_class": name, "class_order": order, "slots": slots, "max_weight": weight, "max_orders": 10,
+    return {"vehicle_class": name, "class_order": order, "slot_ids": slots, "max_weight": weight, "max_orders": 10,
             "slot_cost": cost, "min_value": 0.0, "restricted_ok": True}
 
 
 def test_packing_uses_small_slots_when_vans_are_full():
-    classes = [_class("van", 0, 1, 1500.0, 100.0), _class("tricycle", 1, 5, 700.0, 80.0)]
-    rows = packing.pack_zone(_zone([700.0] * 4, classes), False)
-    assert sorted(r[4] for r in rows) == ["tricycle", "tricycle", "van", "van"]
-    assert len({(r[4], r[5]) for r in rows}) == 3
+    classes = [_class("van", 0, [0], 1500.0, 100.0), _class("tricycle", 1, [1, 2, 3, 4, 5], 700.0, 80.0)]
+    rows = packing.pack_plan(_plan([700.0] * 4, classes), False)
+    assert sorted(r[3] for r in rows) == [0, 0, 1, 2]
+
+
+def test_packed_clients_keep_their_slot():
+    group = _plan([700.0, 300.0, 800.0], [_class("van", 0, [0, 1], 1000.0, 100.0)])
+    group["slot_id"][0] = 1
+    assert {r[2]: r[3] for r in packing.pack_plan(group, False)} == {0: 1, 1: 1, 2: 0}
 
 
 def test_a_client_joins_an_earlier_run_with_room():
@@ -66,35 +76,56 @@ def test_a_client_joins_an_earlier_run_with_room():
     classes = [{"vehicle_class": "van", "vehicle_count": 2, "max_runs": 1, "max_orders": 9,
                 "max_weight": 1000.0, "fixed_cost": 1.0, "class_order": 0}]
     n = 3
-    rows = routing.cut_sector({
-        "delivery_date": ["day"] * n, "depot_id": [1] * n, "sector": [0] * n, "sectors": [1] * n,
-        "classes": [classes] * n, "client_id": np.arange(n), "bearing": np.array([0.1, 0.2, 0.3]),
-        "demand_g": [500_000, 900_000, 500_000], "value_total": [1, 1, 1]})
+    rows = routing.fill_runs({
+        "delivery_date": ["day"] * n, "depot_id": [1] * n, "classes": [classes] * n, "client_id": np.arange(n),
+        "bearing": np.array([0.1, 0.2, 0.3]), "demand_g": np.array([500_000, 900_000, 500_000]),
+        "value_total": np.array([1, 1, 1])})
     assert {r[2]: r[3] for r in rows} == {0: 0, 1: 1, 2: 0}
-    rich = routing.cut_sector({
-        "delivery_date": ["day"], "depot_id": [1], "sector": [0], "sectors": [1], "classes": [classes],
-        "client_id": np.arange(1), "bearing": np.array([0.1]), "demand_g": [1], "value_total": [2_000_000]})
-    assert rich[0][5] == "exceeds every class limit"
-
-
-def test_slots_and_runs_that_other_parts_leave_free_are_used(spark):
-    # area 1 has four clients that fill a vehicle each; those of areas 2 and 3 share one per area
-    plan = ["date '2024-01-02' AS delivery_date", "1L AS depot_id"]
-    clients = spark.range(12).selectExpr(
-        *plan, "id AS client_id", "id AS order_id", "id div 4 + 1 AS sub_region_id", "1L AS region_id",
-        "if(id < 4, 900D, 100D) AS order_weight", "1D AS order_value", "0 AS second_leg", "false AS restricted",
-        "cast(order_weight * 1000 AS long) AS demand_g", "1L AS value_total",
-        "10 + cos(sub_region_id) AS stop_latitude", "10 + sin(sub_region_id) AS stop_longitude")
-    fleet_of_six = spark.range(6).selectExpr(
-        *plan, "cast(id AS int) AS slot_id", "cast(id AS int) AS vehicle_id", "'van' AS vehicle_class", "1 AS max_runs",
-        "1000D AS max_weight", "9 AS max_orders", "1D AS slot_cost", "1D AS fixed_cost", "0D AS min_value",
-        "true AS restricted_ok")
-    near = spark.range(1, 4).selectExpr(*plan, "id AS area_a", "id AS area_b")
-    depots = spark.createDataFrame([(1, 10.0, 10.0)], "depot_id long, latitude double, longitude double")
-    loads_of = packing.assign_loads(clients, fleet_of_six, near, zone_size=4).collect()
-    assert len(loads_of) == 12 and {r.load_id for r in loads_of} == set(range(6))
-    runs = routing.cut_runs(clients, fleet_of_six, depots, sector_size=4).collect()
-    assert len(runs) == 12 and None not in {r.run_key for r in runs} and len({r.run_key for r in runs}) == 6
+
+
+@pytest.fixture(scope="module")
+def depot(spark):
+    return spark.createDataFrame([(1, 10.0, 10.0)], "depot_id long, latitude double, longitude double")
+
+
+def _clients(spark, weights):
+    """Clients of one plan in area 1, at bearings in the order given."""
+    rows = [(dt.date(2024, 1, 2), 1, i, i, 1, 1, float(w), 1.0, 0, False, w * 1000, 1, 10 + math.cos(i), 10 + math.sin(i))
+            for i, w in enumerate(weights)]
+    return spark.createDataFrame(rows, "delivery_date date, depot_id long, client_id long, order_id long, "
+                                 "sub_region_id long, region_id long, order_weight double, order_value double, "
+                                 "second_leg int, restricted boolean, demand_g long, value_total long, "
+                                 "stop_latitude double, stop_longitude double")
+
+
+def _vans(spark, count, max_orders=9, max_runs=1):
+    return spark.range(count).selectExpr(
+        "date '2024-01-02' AS delivery_date", "1L AS depot_id", "cast(id AS int) AS slot_id", "cast(id AS int) AS vehicle_id",
+        "'van' AS vehicle_class", f"{max_runs} AS max_runs", "1000D AS max_weight", f"{max_orders} AS max_orders",
+        "1D AS slot_cost", "1D AS fixed_cost", "0D AS min_value", "true AS restricted_ok")
+
+
+NEAR = "SELECT date '2024-01-02' AS delivery_date, 1L AS depot_id, 1L AS area_a, 1L AS area_b"
+
+
+@pytest.mark.parametrize("weights", list(itertools.permutations([600, 600, 400, 400]))[::3])
+def test_nobody_stays_out_while_two_vans_can_carry_all(spark, depot, weights):
+    clients, vans = _clients(spark, weights), _vans(spark, 2)
+    assert {r.run_key for r in routing.cut_runs(clients, vans, depot).collect()} == {0, 1}
+    assert {r.load_id for r in packing.assign_loads(clients, vans, spark.sql(NEAR)).collect()} == {0, 1}
+
+
+def test_the_lightest_are_served_first_where_stops_are_short(spark, depot, monkeypatch):
+    # two vans with two stops each; with steps of one client, only as many as that are looked at together
+    monkeypatch.setattr(grouped.lightest_first, "__defaults__", ("client_id", 1))
+    weights = [100, 900, 950, 990, 100, 100, 100]
+    clients, vans = _clients(spark, weights), _vans(spark, 2, max_orders=2)
+    for served in (routing.cut_runs(clients, vans, depot).where("run_key IS NOT NULL"),
+                   packing.assign_loads(clients, vans, spark.sql(NEAR)).where("load_id IS NOT NULL")):
+        assert sorted(r.client_id for r in served.collect()) == [0, 4, 5, 6]
+    # no two of these share a van, though each van has two stops
+    heavy = packing.assign_loads(_clients(spark, [600, 700, 800, 900, 650]), _vans(spark, 2, max_orders=2), spark.sql(NEAR))
+    assert heavy.where("load_id IS NOT NULL").count() == 2
 
 
 def _visits(runs, on_vehicles):
