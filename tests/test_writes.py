@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from depotflow import PLAN, schemas
 from depotflow.operators import demand, quality
+from depotflow.plans import late_orders, routing
 from depotflow.plans.pipeline import ingest_order_lines, plan_deliveries, replan_late_plans
 from depotflow.sources import sinks
 from depotflow.sources.tables import Tables
@@ -130,3 +131,70 @@ def test_a_stopped_job_resumes_and_late_plans_are_replaced(spark, tmp_out, monke
     now = stored("plan_lines").collect()
     assert sorted(r.order_id for r in now) == [1, 1, 2, 3, 5]
     assert {r.file_path for r in now if r.delivery_date == NEXT} == before
+
+
+def _fleet_of(spark, folder, vehicle_count):
+    """The tables of ``folder`` with another number of vans, in a folder of their own."""
+    other = f"{folder}/fleet-of-{vehicle_count}"
+    for name in ("order_lines", "depots", "sub_regions", "products", "restricted_areas", "matrix_responses", "fleet"):
+        table = spark.read.parquet(f"{folder}/{name}.parquet")
+        if name == "fleet":
+            table = table.withColumn("vehicle_count", F.lit(vehicle_count))
+        table.write.parquet(f"{other}/{name}.parquet")
+    return Tables(spark, other)
+
+
+def test_papers_cover_dedicated_runs_and_go_with_the_runs(spark, tmp_out):
+    add, out = _planned_input(spark, tmp_out), f"{tmp_out}/out"
+    add(line(DAY, 1, 10, 1), line(DAY, 1, 10, 1), line(DAY, 2, 11, 2), line(DAY, 1, 12, 3, weight=4000.0), line(NEXT, 1, 10, 4))
+    plan_deliveries(spark, Tables(spark, tmp_out), out, f"{tmp_out}/work")
+    papers = lambda: sinks.read_covered(spark, f"{out}/papers").where(F.col("delivery_date") == DAY)
+    stored = papers().coalesce(1).where("paper = 'run_sheet'").collect()
+    routed, dedicated = sorted({r.run_id for r in stored})
+    assert [r.row_kind for r in stored if r.run_id == routed] == ["line"] * 3 + ["total", "areas", "second_legs"]
+    assert [r.row_kind for r in stored if r.run_id == dedicated] == ["line", "total", "areas", "second_legs"]
+    of = lambda paper: sorted((r.run_id, r.order_id) for r in papers().where(F.col("paper") == paper).collect())
+    assert of("order_manifest") == [(routed, 1), (routed, 2), (dedicated, 3)]
+    assert of("map_line") == [(routed, None), (dedicated, None)]
+    on_map = [r.feature for r in papers().where("paper = 'plan_map'").collect()]
+    assert sum('"LineString"' in f for f in on_map) == 2 and len(on_map) == 2 + 3 + 1
+
+    # planned again without any van, only the dedicated client has papers; its client keeps its day
+    plan_deliveries(spark, _fleet_of(spark, tmp_out, 0), out, f"{tmp_out}/work")
+    assert {r.client_id for r in sinks.read_covered(spark, f"{out}/plan_lines").collect()} == {12}
+    assert papers().where("paper = 'run_sheet' AND row_kind = 'line'").count() == 1
+    reasons = {(r.order_id, r.reason) for r in sinks.read_covered(spark, f"{out}/unassigned_lines").collect()}
+    assert {(1, "no_run_left"), (2, "no_run_left"), (4, "no_run_left")} <= reasons
+
+
+@pytest.mark.parametrize("step", ["fill_runs", "_order_group_keyed", "pair_class_runs"])
+def test_a_failing_plan_leaves_the_others(spark, tmp_out, monkeypatch, step):
+    add, out = _planned_input(spark, tmp_out), f"{tmp_out}/out"
+    add(line(DAY, 1, 10, 1), line(NEXT, 1, 10, 2))
+    whole = getattr(routing, step)
+
+    def failing(work):
+        def fn(group):
+            if group["delivery_date"][0] == DAY:
+                raise ValueError("made up for the test")
+            return work(group)
+        return fn
+
+    monkeypatch.setattr(routing, step, (lambda rounds: failing(whole(rounds))) if step == "_order_group_keyed" else failing(whole))
+    assert [r.order_id for r in plan_deliveries(spark, Tables(spark, tmp_out), out, f"{tmp_out}/work").collect()] == [2]
+    left = sinks.read_covered(spark, f"{out}/unassigned_lines").collect()
+    assert [(r.order_id, r.reason) for r in left] == [(1, "plan_failed")]
+
+
+def test_late_orders_join_without_moving_a_stop(spark, tmp_out):
+    add = _planned_input(spark, tmp_out)
+    late = dt.datetime(2024, 3, 31, 7)
+    # one van with two runs of 1,500 kg; client 12 has late goods only, 13's are too heavy for what is left
+    add(line(DAY, 1, 10, 1, 900.0), line(DAY, 1, 11, 2, 400.0), line(DAY, 1, 10, 3, 100.0, late),
+        line(DAY, 1, 12, 4, 1200.0, late), line(DAY, 1, 13, 5, 500.0, late), line(NEXT, 1, 10, 6))
+    got = {r.client_id: r for r in late_orders.insert_late_orders(Tables(spark, tmp_out)).collect()}
+    assert sorted(got) == [10, 11, 12, 13]
+    assert {c: (r.on_time_g, r.late_g, r.late_taken) for c, r in got.items()} == {
+        10: (900_000, 100_000, True), 11: (400_000, 0, None), 12: (0, 1_200_000, True), 13: (0, 500_000, False)}
+    assert all(got[c].first_seq for c in (10, 11)) and got[12].first_seq is None and got[13].seq is None
+    assert {(got[c].run_number, got[c].seq) for c in (10, 11, 12)} == {(1, 1), (1, 2), (2, 1)}
