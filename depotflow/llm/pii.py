@@ -9,6 +9,9 @@ expressions; a text without a match costs one search.
 
 from __future__ import annotations
 
+import os
+import secrets
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -16,18 +19,32 @@ from depotflow.llm.columns import let
 
 ROUNDS = 4
 DIGITS, LOWER, UPPER = "0123456789", "abcdefghijklmnopqrstuvwxyz", "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
+#: Letters of names beyond A-Z that are replaced among themselves: Latin with accents, and Cyrillic.
+MORE_LETTERS = tuple("".join(c for c in map(chr, range(start, end)) if c.isalpha())
+                     for start, end in ((0xC0, 0xDF), (0xDF, 0x100), (0x410, 0x430), (0x430, 0x450)))
 
+HEX_KEY, ACCESS_KEY = r"(?=[A-Fa-f]*+\d)[0-9A-Fa-f]{32,}+(?!\w)", r"AKIA[0-9A-Z]{16}(?!\w)"
+HEX_GROUP = "[0-9A-Fa-f]{1,4}"
 #: What is looked for, first match wins. Repeats are bounded or possessive, so long texts stay linear.
 PATTERNS = {
-    "email": r"(?<![A-Za-z0-9._%+-])[A-Za-z0-9._%+-]{1,64}+@[A-Za-z0-9-]{1,63}+(?:\.[A-Za-z0-9-]{1,63}+){1,8}",
+    "email": (r"(?<![\p{L}0-9._%+-])[\p{L}0-9._%+-]{1,64}+@[A-Za-z0-9-]{1,63}+(?:\.[A-Za-z0-9-]{1,63}+){1,8}"),
+    "bank_account": r"(?<!\w)[A-Z]{2}\d{2}(?: ?[A-Z0-9]{4}){2,7}(?: ?[A-Z0-9]{1,4})?(?!\w)",
     "phone": r"(?<![\w+])\+\d{1,3}[ .-]?\(?\d{2,4}\)?(?:[ .-]?\d{2,4}){2,4}(?!\d)",
     "iso_date": r"(?<![\w.-])\d{4}-\d{2}-\d{2}(?=[Tt]\d{2}|(?![\w-]))",
     "dotted_date": r"(?<![\w.])\d{2}\.\d{2}\.\d{4}(?!\.?\w)",
     "slashed_date": r"(?<![\w/])\d{2}/\d{2}/\d{4}(?![\w/])",
+    "short_date": r"(?<![\w/])\d{1,2}/\d{1,2}/\d{4}(?![\w/])",
     "social": r"(?<![\w-])\d{3}-\d{2}-\d{4}(?![\w-])",
-    "address": r"(?<![\w.])\d{1,3}(?:\.\d{1,3}){3}(?!\.?\w)",
-    # without a country code: three, three and four digits, or a leading 0 and 9 to 12 digits in all
-    "local_phone": (r"(?<![\w.+/-])(?:(?:1[ .-])?(?:\(\d{3}\)[ .-]?|[2-9]\d{2}[ .-])\d{3}[ .-]\d{4}(?![\w-])"
+    # with blanks it looks like a row of numbers, unless its name stands before it
+    "named_social": r"(?<=(?i:ssn|social security)[ :#]{1,3})\d{3} \d{2} \d{4}(?![\w-])",
+    "address": r"(?<![\w.])(?<!(?i:version|release|build|firmware)[ :]{1,2})\d{1,3}(?:\.\d{1,3}){3}(?!\.?\w)",
+    # a long group first, or five groups at least, so that times of day and slices stay
+    "long_address": (rf"(?<![\w:.])(?:(?=[0-9A-Fa-f]{{4}}:)|(?=(?:{HEX_GROUP}:{{1,2}}){{4}})){HEX_GROUP}"
+                     rf"(?=[A-Fa-f:]*+\d)(?::{{1,2}}{HEX_GROUP}){{2,7}}(?![\w:])"
+                     rf"|(?<![\w:.])(?i:fe80|f[cd][0-9a-f]{{2}}|2[0-9a-f]{{3}})::{HEX_GROUP}(?![\w:])"),
+    # without a country code: three, three and four digits, with brackets or a last hyphen or point to tell them
+    # from a row of numbers; or a leading 0 and 9 to 12 digits in all
+    "local_phone": (r"(?<![\w.+/-])(?:(?:1[ .-])?(?:\(\d{3}\)[ .-]?\d{3}[ .-]|[2-9]\d{2}[ .-]\d{3}[.-])\d{4}(?![\w-])"
                     r"|(?=\(?0(?:[ ()/.-]{0,2}\d){8,11}(?![ .-]?\w))"
                     r"(?:\(0\d{1,4}\)[ /-]?|0\d{1,4}[ /-])\d{2,8}+(?:[ -]\d{2,8}+){0,4}+(?![\w-]))"),
 }
@@ -37,13 +54,19 @@ PATTERNS |= {
     # a whole run of digit groups, up to where something else begins; _card finds the numbers in it
     "card": (rf"(?<![\w-])(?=\d(?:[ -]?\d){{12}})\d{{1,19}}+{GROUP_END}"
              rf"(?:[ -](?!{'|'.join(PATTERNS.values())})\d{{1,19}}+{GROUP_END})*+"),
-    "access_key": r"(?<!\w)AKIA[0-9A-Z]{16}(?!\w)",
+    "access_key": rf"(?<!\w){ACCESS_KEY}",
     "password": r"(?<!\w)(?i:password)=[^\s\"]++",
-    "hex_key": r"(?<!\w)(?=[A-Fa-f]*+\d)[0-9A-Fa-f]{32,}+(?!\w)",
+    # other names and ways to write it: the value has a digit, or else it may be prose; keys have kinds of their own
+    "secret": (r"""(?<![A-Za-z0-9])(?i:password|passwd|pwd|secret|token|api[_-]?key)["']?\x20?[:=]\x20?["']?"""
+               rf"""(?!{HEX_KEY}|{ACCESS_KEY})(?=[^\s"',;\d]*+\d)[^\s"',;]{{6,}}+"""),
+    "hex_key": rf"(?<!\w){HEX_KEY}",
 }
+#: How a match looks by itself, where its pattern depends on what stands before it.
+FORMS = PATTERNS | {"named_social": r"\d{3} \d{2} \d{4}"}
 #: Groups of digits that a printed card number has at most.
 CARD_GROUPS = 6
-DATE_FORMATS = {"iso_date": "yyyy-MM-dd", "dotted_date": "dd.MM.yyyy", "slashed_date": "MM/dd/yyyy"}
+DATE_FORMATS = {"iso_date": "yyyy-MM-dd", "dotted_date": "dd.MM.yyyy", "slashed_date": "MM/dd/yyyy",
+                "short_date": "M/d/yyyy"}
 #: One full cycle of the calendar, so that every number of days is a date of these 400 years.
 FIRST_DAY, DAYS = "1800-01-01", (27, 5411)
 
@@ -191,8 +214,10 @@ def _social(value: Column, key: str) -> Column:
 
     def written(x: Column) -> Column:
         index = F.floor(x / 989_901)
-        return F.format_string("%03d-%02d-%04d", index + 1 + (index >= 665).cast("long"),
-                               F.floor(x % 989_901 / 9_999) + 1, x % 989_901 % 9_999 + 1)
+        parts = [(index + 1 + (index >= 665).cast("long"), 3), (F.floor(x % 989_901 / 9_999) + 1, 2), (x % 989_901 % 9_999 + 1, 4)]
+        first, second, third = (F.lpad(part.cast("string"), n, "0") for part, n in parts)
+        gap = F.substring(value, 4, 1)
+        return F.concat(first, gap, second, gap, third)
     return F.when(valid, let(permute_number(number, F.lit(898), F.lit(989_901), key, "social"), written)
                   ).otherwise(value)
 
@@ -235,6 +260,33 @@ def _permute_text(value: Column, alphabets: tuple[str, ...], key: str, kind: str
                        lambda halves: F.concat(halves["left"], halves["right"]))
 
 
+def remainder_97(account: Column) -> Column:
+    """What the account number, its country and check digits moved to the end, leaves modulo 97; 1 if it is valid."""
+    turned = F.concat(F.substring(account, F.lit(5), F.length(account)), F.substring(account, 1, 4))
+    value = lambda c: F.instr(F.lit(DIGITS + UPPER), c) - 1
+    return F.aggregate(F.split(turned, ""), F.lit(0), lambda total, c: let(
+        value(c), lambda v: (total * F.when(v > 9, 100).otherwise(10) + v) % 97))
+
+
+def _bank_account(value: Column, key: str) -> Column:
+    """Another valid account of the same country and form; a short word after the number stays."""
+    def renumber(written: Column) -> Column:
+        def checked(account: Column) -> Column:
+            body = _permute_text(F.substring(account, F.lit(5), F.length(account)), (DIGITS, UPPER), key, "bank_account")
+            return let(F.concat(F.substring(account, 1, 2), F.lit("00"), body), lambda new: F.concat(
+                F.substring(new, 1, 2), F.lpad((98 - remainder_97(new)).cast("string"), 2, "0"),
+                F.substring(new, F.lit(5), F.length(new))))
+
+        def spaced(new: Column) -> Column:
+            return F.when(written.contains(" "), F.btrim(F.regexp_replace(new, "(.{4})", "$1 "))).otherwise(new)
+        return let(F.replace(written, F.lit(" "), F.lit("")), lambda account: F.when(
+            remainder_97(account) == 1, let(checked(account), spaced)))
+
+    number = F.regexp_extract(value, "^(.*) [^ ]+$", 1)
+    return F.coalesce(renumber(value), F.when(number != "", F.concat(
+        renumber(number), F.substring(value, F.length(number) + 1, F.length(value)))), value)
+
+
 def _hex_key(value: Column, key: str) -> Column:
     """A key in capitals gets the pseudonym of the same key in small letters, in capitals."""
     small = _permute_text(F.lower(value), (DIGITS + LOWER[:6],), key, "hex_key")
@@ -246,29 +298,39 @@ def pseudonym(value: Column, key: str) -> Column:
     """What replaces one match of :data:`PATTERNS`; numbers and dates that are not valid stay."""
     plain = (DIGITS, LOWER, UPPER)
     name = F.substring_index(value, "@", 1)
+    named = F.regexp_extract(value, r"""^[^:=]*[:=]\x20?["']?""", 0)
+    after = F.substring(value, F.length(named) + 1, F.length(value))
     made = {
-        "email": F.concat(_permute_text(name, plain, key, "email"), F.lit("@"),
+        "email": F.concat(_permute_text(name, (*plain, *MORE_LETTERS), key, "email"), F.lit("@"),
                           F.substring_index(value, "@", -1)),
+        "bank_account": _bank_account(value, key),
         **{kind: _date(value, pattern, key) for kind, pattern in DATE_FORMATS.items()},
         "social": _social(value, key),
+        "named_social": _social(value, key),
+        "long_address": _hex_key(value, key),
         "address": _address(value, key),
         "phone": _phone(value, key),
         "access_key": F.concat(F.lit("AKIA"), _permute_text(
             F.substring(value, 5, 16), (DIGITS, UPPER), key, "access_key")),
         "password": F.concat(F.substring(value, 1, 9), _permute_text(
             F.substring(value, F.lit(10), F.length(value)), plain, key, "password")),
+        "secret": F.concat(named, _permute_text(after, plain, key, "password")),
         "hex_key": _hex_key(value, key),
     }
     # what is left of digits, spaces and hyphens alone is a run that may hold card numbers
     out = F.when(value.rlike(r"^\d[\d -]+$"), _card(value, key)).otherwise(value)
     for kind in reversed(made):
-        form = f"{PATTERNS[kind]}|{PATTERNS['local_phone']}" if kind == "phone" else PATTERNS[kind]
+        form = f"{FORMS[kind]}|{FORMS['local_phone']}" if kind == "phone" else FORMS[kind]
         out = F.when(value.rlike(f"^(?:{form})$"), made[kind]).otherwise(out)
     return out
 
 
-def pseudonymise(docs: DataFrame, carry: list[str] | None = None, text: str = "text",
-                 key: str = "change me") -> DataFrame:
+def pseudonym_key() -> str:
+    """The secret in the environment variable ``PSEUDONYM_KEY``; without it, one for this run alone."""
+    return os.environ.get("PSEUDONYM_KEY") or secrets.token_hex(16)
+
+
+def pseudonymise(docs: DataFrame, key: str, carry: list[str] | None = None, text: str = "text") -> DataFrame:
     """Texts with every found value replaced.
 
     Returns ``document`` (a struct of the ``carry`` columns, by default all),
@@ -296,8 +358,8 @@ def pseudonymise(docs: DataFrame, carry: list[str] | None = None, text: str = "t
         F.coalesce("new.n", F.lit(0).cast("long")).alias("n_replaced"))
 
 
-def without_personal_data(docs: DataFrame, key: str = "change me") -> DataFrame:
+def without_personal_data(docs: DataFrame, key: str) -> DataFrame:
     """The documents with pseudonyms in their texts, columns as they came."""
-    safe = pseudonymise(docs, key=key)
+    safe = pseudonymise(docs, key)
     return safe.select(*[(F.col("safe_text") if c == "text" else F.col(f"document.`{c}`")).alias(c)
                          for c in docs.columns])

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from depotflow.llm.byte_bpe import bpe_codec, joined_ids
 from depotflow.llm.line_dedup import drop_common_lines
 from depotflow.llm.packing import pack_documents
-from depotflow.llm.pii import pseudonymise
+from depotflow.llm.pii import pseudonym_key, pseudonymise
 from depotflow.llm.quality_rules import judge_documents
 from depotflow.llm.secret_scan import BASE_KINDS, find_secrets, written
 from depotflow.llm.sharding import SHARDS, shard_documents
@@ -95,7 +95,7 @@ def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def documents_without_personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's text with personal numbers, dates and addresses replaced by pseudonyms."""
-    safe = pseudonymise(_documents(spark, data_dir), ["doc_id"])
+    safe = pseudonymise(_documents(spark, data_dir), pseudonym_key(), ["doc_id"])
     return safe.select("document.doc_id", F.col("safe_text").alias("text"), "n_replaced")
 
 

@@ -199,6 +199,30 @@ def test_secrets_and_numbers_in_other_forms_are_replaced(spark):
     assert got[len(texts):] == same
 
 
+def test_accounts_addresses_and_named_secrets_are_replaced_and_plain_numbers_stay(spark):
+    # made-up personal data and secrets
+    accounts = ["DE89370400440532013000", "DE89 3704 0044 0532 0130 00", "GB29 NWBK 6016 1331 9268 19 EUR", "BE68 5390 0754 7034 EUR"]
+    texts = ["password: hunter2secret", "api_key=Zk81bQwx", "'token': 'a9 b'", "born 1/5/1999", "ssn 123 45 6789", "SSN: 123-45-6789",
+             "at 2001:db8::ff00:42:8329 now", "fe80::1", "jörg@example.com", "ёж@example.com"]
+    same = ["scores 300 200 1000", "version 1.2.3.4", "123 45 6789", "12:30:45", "x[1::2]", "a secret: everybody knows",
+            "DE00370400440532013000", "300 400 5000\n301 401 5001\n999 123 4567", "1 2 3.5 -7 1e9 0.25", "token=short"]
+    docs = documents(spark, [(i, t, "s") for i, t in enumerate([*accounts, *texts, *same])])
+    got = [r.safe_text for r in sorted(pii.pseudonymise(docs, "k").collect(), key=lambda r: r.document.doc_id)]
+    valid = lambda iban: int("".join(str(int(c, 36)) for c in iban[4:] + iban[:4])) % 97 == 1
+    for text, new in zip(accounts, got):
+        number = new.removesuffix(" EUR").replace(" ", "")
+        assert valid(number) and number[:2] == text[:2] and number[4:12] not in text.replace(" ", "") and len(new) == len(text)
+    assert got[1].replace(" ", "") == got[0]
+    texts_got = dict(zip(texts, got[len(accounts):]))
+    assert got[len(accounts) + len(texts):] == same
+    for text, new in texts_got.items():
+        assert new != text or text == "'token': 'a9 b'", text
+    assert texts_got["password: hunter2secret"].startswith("password: ") and "hunter" not in texts_got["password: hunter2secret"]
+    assert texts_got["ssn 123 45 6789"][4:].replace(" ", "-") == texts_got["SSN: 123-45-6789"][5:]
+    assert "ö" not in texts_got["jörg@example.com"] and texts_got["jörg@example.com"].endswith("@example.com")
+    assert re.fullmatch(r"born \d{1,2}/\d{1,2}/\d{4}", texts_got["born 1/5/1999"])
+
+
 def test_the_number_permutation_has_no_collisions(spark):
     values = spark.range(27 * 50)
     moved = values.select(pii.permute_number(F.col("id"), F.lit(27), F.lit(50), "k", "t").alias("x"))
@@ -210,13 +234,14 @@ def test_empty_tables_give_empty_results(spark):
     none = documents(spark, [])
     assert not quality_rules.keep_good_documents(none).count()
     assert not line_dedup.without_common_lines(none).count()
-    assert not pii.without_personal_data(none).count()
+    assert not pii.without_personal_data(none, "k").count()
     assert not suffix_dedup.remove_earlier_passages(none).count()
 
 
 def test_stages_return_the_columns_they_got(spark, rows):
     docs = documents(spark, rows)
-    for step in (quality_rules.keep_good_documents, line_dedup.without_common_lines, pii.without_personal_data):
+    for step in (quality_rules.keep_good_documents, line_dedup.without_common_lines,
+                 lambda docs: pii.without_personal_data(docs, "k")):
         assert step(docs).columns == docs.columns
     cleaned = {r.doc_id: r.text for r in line_dedup.without_common_lines(docs).collect()}
     null = next(i for i, t, _ in rows if t is None)
