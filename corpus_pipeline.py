@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from depotflow.llm.columns import stage
 from depotflow.llm.line_dedup import without_common_lines
 from depotflow.llm.packing import pack_documents
-from depotflow.llm.pii import without_personal_data
+from depotflow.llm.pii import pseudonym_key, without_personal_data
 from depotflow.llm.quality_rules import keep_good_documents
 from depotflow.llm.simhash_dedup import keep_one_of_each_group
 
@@ -36,7 +36,7 @@ def near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> Data
 
 def personal_data(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Replace personal numbers, dates and addresses by pseudonyms."""
-    return without_personal_data(docs)
+    return without_personal_data(docs, pseudonym_key())
 
 
 def packing(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
