@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from depotflow import PLAN
 from depotflow.operators import demand, distances, fleet, plan_quality, planning_views, quality, repair, reports
-from depotflow.plans import late_orders, packing, room, routing
+from depotflow.plans import late_orders, packed_routes, packing, room, routing
 from depotflow.session import cut_lineage
 from depotflow.sources.tables import Tables
 
@@ -297,12 +297,13 @@ def problem_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 def assign_loads(spark: SparkSession, data_dir: str, max_km: float = 12.0,
                  enforce_min_value: bool = False) -> DataFrame:
     """Pack each plan's routable orders into vehicle-run slots under the packing rules."""
-    p = PlanInputs(spark, data_dir)
+    return _packed_orders(PlanInputs(spark, data_dir), max_km, enforce_min_value)
+
+
+def _packed_orders(p: PlanInputs, max_km: float = 12.0, enforce_min_value: bool = False) -> DataFrame:
     routable = demand.routable_orders(p.orders, p.split)
-    compat = distances.compatible_areas(
-        distances.area_distances(demand.area_points(p.repaired)), max_km)
-    return packing.assign_loads(routable, fleet.fleet_slots(p.t.fleet()), compat,
-                                enforce_min_value)
+    near = distances.compatible_areas(distances.area_distances(demand.area_points(p.repaired)), max_km)
+    return packing.assign_loads(routable, fleet.fleet_slots(p.t.fleet()), near, enforce_min_value)
 
 
 def build_routes(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -350,6 +351,13 @@ def unassigned_lines(spark: SparkSession, data_dir: str) -> DataFrame:
         "product_weight", "product_value", "reason")
 
 
+def route_packed_loads(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Routes in which every packed load is one run, so that the packing rules hold on the road too."""
+    p = PlanInputs(spark, data_dir, stored=True)
+    return packed_routes.route_packed_loads(cut_lineage(_packed_orders(p)), p.stops, fleet.fleet_vehicles(p.t.fleet()),
+                                            p.nodes, p.t.matrix_responses())
+
+
 def insert_late_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     """Late order lines fitted into the routes of their plans, without moving any stop."""
     return late_orders.insert_late_orders(Tables(spark, data_dir))

@@ -31,6 +31,12 @@ def driven_legs(visits: DataFrame, nodes: DataFrame) -> DataFrame:
             .select(*PLAN, legs.alias("legs")).select(*PLAN, F.inline("legs")).where("dst is not null"))
 
 
+def reload_nodes(vehicles: DataFrame) -> DataFrame:
+    """The node where each van and tricycle reloads: numbered from 1 per plan, in vehicle order."""
+    return vehicles.where(F.col("vehicle_class").isin("van", "tricycle")).select(
+        *VEHICLE, F.row_number().over(Window.partitionBy(*PLAN).orderBy("vehicle_id")).alias("reload_node"))
+
+
 def planned_route_cost(plans: DataFrame, visits: DataFrame, stops: DataFrame, vehicles: DataFrame,
                        nodes: DataFrame, responses: DataFrame) -> DataFrame:
     """Per plan: routable and routed clients, vehicles and runs in use, metres and cost.
@@ -38,10 +44,7 @@ def planned_route_cost(plans: DataFrame, visits: DataFrame, stops: DataFrame, ve
     The cost is the metres driven plus the fixed cost of each used vehicle. Plans
     without routed clients have zeros.
     """
-    # a plan's reload nodes are numbered from 1, in the order of the vehicles that have one
-    reload_nodes = vehicles.where(F.col("vehicle_class").isin("van", "tricycle")).select(
-        *VEHICLE, F.row_number().over(Window.partitionBy(*PLAN).orderBy("vehicle_id")).alias("reload_node"))
-    legs = driven_legs(visits.join(reload_nodes, VEHICLE, "left"), nodes)
+    legs = driven_legs(visits.join(reload_nodes(vehicles), VEHICLE, "left"), nodes)
     metres = (distances.pair_distances(legs, nodes, responses)
               .groupBy(*PLAN).agg(F.sum("distance_m").alias("distance_m")))
     routable = stops.groupBy(*PLAN).agg(F.count(F.lit(1)).alias("routable_clients"))

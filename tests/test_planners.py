@@ -13,10 +13,10 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from depotflow import PLAN
+from depotflow import PLAN, jobs
 from depotflow.jobs import PlanInputs
 from depotflow.operators import demand, distances, fleet, loads, routes
-from depotflow.plans import grouped, packing, routing
+from depotflow.plans import grouped, packed_routes, packing, routing
 
 
 def _load_inputs(spark, data_dir):
@@ -108,11 +108,36 @@ def _vans(spark, count, max_orders=9, max_runs=1):
 NEAR = "SELECT date '2024-01-02' AS delivery_date, 1L AS depot_id, 1L AS area_a, 1L AS area_b"
 
 
-@pytest.mark.parametrize("weights", list(itertools.permutations([600, 600, 400, 400]))[::3])
-def test_nobody_stays_out_while_two_vans_can_carry_all(spark, depot, weights):
-    clients, vans = _clients(spark, weights), _vans(spark, 2)
-    assert {r.run_key for r in routing.cut_runs(clients, vans, depot).collect()} == {0, 1}
-    assert {r.load_id for r in packing.assign_loads(clients, vans, spark.sql(NEAR)).collect()} == {0, 1}
+def test_nobody_stays_out_while_two_vans_can_carry_all(spark, depot):
+    vans = [{"vehicle_class": "van", "vehicle_count": 2, "max_runs": 1, "max_orders": 9, "max_weight": 1000.0,
+             "fixed_cost": 1.0, "class_order": 0}]
+    for weights in itertools.permutations([600, 600, 400, 400]):
+        rows = routing.fill_runs({
+            "delivery_date": ["day"] * 4, "depot_id": [1] * 4, "classes": [vans] * 4, "client_id": np.arange(4),
+            "bearing": np.arange(4) / 10, "demand_g": np.array(weights) * 1000, "value_total": np.ones(4)})
+        assert sorted(r[3] for r in rows) == [0, 0, 1, 1], weights
+    clients, fleet_of_two = _clients(spark, [400, 400, 600, 600]), _vans(spark, 2)
+    assert {r.run_key for r in routing.cut_runs(clients, fleet_of_two, depot).collect()} == {0, 1}
+    assert {r.load_id for r in packing.assign_loads(clients, fleet_of_two, spark.sql(NEAR)).collect()} == {0, 1}
+
+
+def test_loads_share_vehicles_within_the_value_limit(spark):
+    # one van with two runs: the dearest load goes with the cheapest, and no run is left for the third
+    loads_of = spark.createDataFrame(
+        [(dt.date(2024, 1, 2), 1, load, "van", value) for load, value in enumerate([700_000, 600_000, 200_000, 1_200_000])],
+        "delivery_date date, depot_id long, load_id int, vehicle_class string, value long")
+    found = packed_routes.loads_on_vehicles(loads_of, _vans(spark, 1, max_runs=2)).collect()
+    assert {r.load_id: (r.vehicle_id, r.run_number, r.reason) for r in found} == {
+        0: (0, 1, None), 2: (0, 2, None), 1: (None, None, "no_vehicle_left"), 3: (None, None, "exceeds_limits")}
+
+
+def test_packed_loads_stay_together_on_the_road(spark, sf001):
+    routed = jobs.route_packed_loads(spark, sf001).cache()
+    assert routed.count() == jobs.client_stops(spark, sf001).count()
+    assert routed.where("(seq IS NULL) = (reason IS NULL)").count() == 0
+    runs = routed.where("seq IS NOT NULL").groupBy(*PLAN, "vehicle_id", "run_number").agg(
+        F.count_distinct("load_id").alias("loads"), F.max("seq").alias("last"), F.count("seq").alias("stops"))
+    assert runs.where("loads != 1 OR last != stops").count() == 0
 
 
 def test_the_lightest_are_served_first_where_stops_are_short(spark, depot, monkeypatch):
@@ -135,7 +160,7 @@ def _visits(runs, on_vehicles):
 
 
 def test_routing_keeps_rules(spark, sf001):
-    p = PlanInputs(spark, sf001)
+    p = PlanInputs(spark, sf001, stored=True)
     vehicles = fleet.fleet_vehicles(p.t.fleet())
     resp = p.t.matrix_responses()
     runs = routing.build_routes(p.stops, vehicles, p.nodes, resp, p.t.depots()).cache()

@@ -167,23 +167,31 @@ def test_papers_cover_dedicated_runs_and_go_with_the_runs(spark, tmp_out):
     assert {(1, "no_run_left"), (2, "no_run_left"), (4, "no_run_left")} <= reasons
 
 
-@pytest.mark.parametrize("step", ["fill_runs", "_order_group_keyed", "pair_class_runs"])
-def test_a_failing_plan_leaves_the_others(spark, tmp_out, monkeypatch, step):
+def test_failing_plans_leave_the_others(spark, tmp_out, monkeypatch):
+    # a plan of its own fails in each step
     add, out = _planned_input(spark, tmp_out), f"{tmp_out}/out"
-    add(line(DAY, 1, 10, 1), line(NEXT, 1, 10, 2))
-    whole = getattr(routing, step)
-
-    def failing(work):
+    steps = ["fill_runs", "_order_group_keyed", "pair_class_runs"]
+    days = [DAY + dt.timedelta(n) for n in range(4)]
+    van = spark.read.parquet(f"{tmp_out}/fleet.parquet").where(F.col("delivery_date") == DAY)
+    for day in days[2:]:
+        van.withColumn("delivery_date", F.lit(day)).write.mode("append").parquet(f"{tmp_out}/fleet.parquet")
+    add(*[line(day, 1, 10, n) for n, day in enumerate(days)])
+
+    def failing(work, day):
         def fn(group):
-            if group["delivery_date"][0] == DAY:
+            if group["delivery_date"][0] == day:
                 raise ValueError("made up for the test")
             return work(group)
         return fn
 
-    monkeypatch.setattr(routing, step, (lambda rounds: failing(whole(rounds))) if step == "_order_group_keyed" else failing(whole))
-    assert [r.order_id for r in plan_deliveries(spark, Tables(spark, tmp_out), out, f"{tmp_out}/work").collect()] == [2]
+    for step, day in zip(steps, days):
+        whole = getattr(routing, step)
+        broken = failing(whole, day) if step != "_order_group_keyed" else (
+            lambda rounds, whole=whole, day=day: failing(whole(rounds), day))
+        monkeypatch.setattr(routing, step, broken)
+    assert [r.order_id for r in plan_deliveries(spark, Tables(spark, tmp_out), out, f"{tmp_out}/work").collect()] == [3]
     left = sinks.read_covered(spark, f"{out}/unassigned_lines").collect()
-    assert [(r.order_id, r.reason) for r in left] == [(1, "plan_failed")]
+    assert {(r.order_id, r.reason) for r in left} == {(n, "plan_failed") for n in range(3)}
 
 
 def test_late_orders_join_without_moving_a_stop(spark, tmp_out):
