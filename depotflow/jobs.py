@@ -335,8 +335,9 @@ class Planned:
         runs = cut_lineage(_runs(p))
         on_vehicles = cut_lineage(_on_vehicles(p, runs))
         self.plans = p.lines.select(*PLAN).dropna().distinct()
-        self.visits = room.planned_visits(runs, on_vehicles, p.stops, vehicles, p.t.depots())
-        self.left_out = room.left_out(self.visits, runs, on_vehicles, p.stops, vehicles)
+        loaded = room.planned_visits(runs, on_vehicles, p.stops, vehicles, p.t.depots())
+        self.visits = loaded.select(*PLAN, "client_id", "vehicle_id", "run_number", "seq")
+        self.left_out = room.left_out(loaded, runs, on_vehicles, p.stops, vehicles)
 
 
 def unassigned_lines(spark: SparkSession, data_dir: str) -> DataFrame:
