@@ -13,6 +13,7 @@ from pyspark.sql import types as T
 
 from depotflow import PLAN
 from depotflow.functions.geo import haversine_km
+from depotflow.operators.numbering import numbered_by_area
 
 MAX_MATRIX_CELLS = 3500
 DEPOT_RELOAD_PENALTY = 100_000
@@ -74,10 +75,8 @@ def route_nodes(stops: DataFrame, fleet: DataFrame, depots: DataFrame) -> DataFr
                            F.col("d_lat").alias("latitude"), F.col("d_lon").alias("longitude"),
                            F.lit(0).cast("long").alias("demand_g"), F.lit(0).alias("stops"),
                            F.lit(0).cast("long").alias("value")))
-    w = Window.partitionBy(*PLAN).orderBy("region_id", "sub_region_id", "client_id")
-    clients = (stops.join(n_reload, PLAN, "left")
-               .withColumn("node_id", (1 + F.coalesce("_n_reload", F.lit(0))
-                                       + F.row_number().over(w) - 1).cast("int"))
+    clients = (numbered_by_area(stops, "client_id", "_position").join(n_reload, PLAN, "left")
+               .withColumn("node_id", 1 + F.coalesce("_n_reload", F.lit(0)) + F.col("_position"))
                .select(*PLAN, "node_id", F.lit("client").alias("kind"),
                        F.lit(None).cast("string").alias("vehicle_class"), "client_id",
                        F.col("stop_latitude").alias("latitude"),

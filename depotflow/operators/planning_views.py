@@ -7,24 +7,27 @@ from pyspark.sql import functions as F
 
 from depotflow import PLAN
 from depotflow.functions.dates import week_start
+from depotflow.operators.numbering import numbered_by_area
 
 
 def dense_codes(routable: DataFrame) -> DataFrame:
     """0-based codes per plan, in (region, area, order) order.
 
     Orders are numbered by position; clients, areas and regions by the
-    position of their first order. The windows run over order rows of one
-    plan, a table already rolled up from lines.
+    position of their first order.
     """
-    w = Window.partitionBy(*PLAN).orderBy("region_id", "sub_region_id", "order_id")
-    df = routable.withColumn("order_code", (F.row_number().over(w) - 1).cast("int"))
-    for key, name in (("client_id", "client_code"), ("sub_region_id", "area_code"),
-                      ("region_id", "region_code")):
-        first = F.min("order_code").over(Window.partitionBy(*PLAN, key))
-        df = df.withColumn(f"_first_{key}", first)
-        df = df.withColumn(name, (F.dense_rank().over(
-            Window.partitionBy(*PLAN).orderBy(f"_first_{key}")) - 1).cast("int"))
-    return df.select(*PLAN, "order_id", "order_code", "client_code", "area_code", "region_code")
+    codes = numbered_by_area(routable.select(*PLAN, "region_id", "sub_region_id", "order_id", "client_id"),
+                             "order_id", "order_code")
+    first = codes.groupBy(*PLAN, "client_id").agg(
+        F.min(F.struct("order_code", "region_id", "sub_region_id")).alias("first")).select(*PLAN, "client_id", "first.*")
+    clients = numbered_by_area(first, "order_code", "client_code").select(*PLAN, "client_id", "client_code")
+    places = codes.groupBy(*PLAN, "region_id", "sub_region_id").agg(F.min("order_code").alias("first"))
+    for key, name in (("sub_region_id", "area_code"), ("region_id", "region_code")):
+        places = places.withColumn("_first", F.min("first").over(Window.partitionBy(*PLAN, key))).withColumn(
+            name, (F.dense_rank().over(Window.partitionBy(*PLAN).orderBy("_first")) - 1).cast("int"))
+    return (codes.join(clients, PLAN + ["client_id"])
+            .join(places.drop("first", "_first"), PLAN + ["region_id", "sub_region_id"])
+            .select(*PLAN, "order_id", "order_code", "client_code", "area_code", "region_code"))
 
 
 def problem_profile(orders: DataFrame, split: DataFrame, fleet: DataFrame,
