@@ -5,7 +5,7 @@ Structured Streaming, keeps its progress in a checkpoint under the session's
 ``spark.checkpoint.dir``, and writes results so that a restart neither loses
 nor double-counts lines:
 
-* streaming aggregations keep their state in the checkpointed state store;
+* what later batches need is kept per batch, or in the checkpointed state store;
 * ``foreachBatch`` sinks write each micro-batch to a folder named by its batch
   id with overwrite, so a replayed batch rewrites the same files;
 * the file sink used for appended rows has its own exactly-once log.
@@ -66,6 +66,12 @@ def _order_state(lines: DataFrame) -> DataFrame:
                  F.max("created_at").alias("last_created_at")))
 
 
+def _merged_orders(states: DataFrame) -> DataFrame:
+    return states.groupBy(*PLAN, "order_id", "client_id").agg(
+        *[F.sum(c).alias(c) for c in ("lines", "late_lines", "weight", "value")],
+        F.max("last_created_at").alias("last_created_at"))
+
+
 def profile_from_orders(orders: DataFrame) -> DataFrame:
     """Plan rows of the intake profile from per-order state rows."""
     return (orders.groupBy(*PLAN)
@@ -80,30 +86,45 @@ def profile_from_orders(orders: DataFrame) -> DataFrame:
 
 def start_intake_profile(spark: SparkSession, source: str, out: str, checkpoint: str,
                          max_files: int | None = None):
-    """Start the stream; per-order state rows and updated plan rows go under ``out``.
+    """Start the stream; orders and plan rows go under ``out``, a folder per micro-batch.
 
-    Each micro-batch writes the orders it changed to ``out/orders/batch_id=N``
-    and the recomputed rows of the plans it touched to ``out/plans/batch_id=N``.
+    ``out/plans/batch_id=N`` holds the rows of all plans after batch N, with ``state_batch``, the
+    batch that last changed their delivery day. ``out/orders/batch_id=N`` holds all orders so far
+    of the delivery days that batch N changed. A batch reads the plan rows of the batch before
+    it and the orders of the days it touches, never the rest of the history. It writes only its own
+    folders, so a batch that runs again after a stop gives the same result.
     """
-    state = _order_state(read_line_stream(spark, source, max_files))
     orders_path, plans_path = f"{out}/orders", f"{out}/plans"
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        batch.withColumn("batch_id", F.lit(batch_id)).write.mode("overwrite").parquet(
-            f"{orders_path}/batch_id={batch_id}")
-        everything = _latest(batch.sparkSession.read.parquet(orders_path), PLAN + ["order_id",
-                                                                                "client_id"])
-        touched = batch.select(*PLAN).distinct()
-        plans = profile_from_orders(everything.join(touched, PLAN, "left_semi"))
-        plans.write.mode("overwrite").parquet(f"{plans_path}/batch_id={batch_id}")
-
-    return (state.writeStream.outputMode("update").foreachBatch(write)
+        session = batch.sparkSession
+        new = _order_state(batch).persist()
+        days = new.select("delivery_date").distinct()
+        orders, others = new, None
+        if batch_id > 0:
+            before = session.read.parquet(f"{plans_path}/batch_id={batch_id - 1}")
+            others = before.join(days, "delivery_date", "left_anti")
+            held = before.join(days, "delivery_date").select("delivery_date", F.col("state_batch").alias("batch_id")).distinct()
+            folders = [f"{orders_path}/batch_id={r.batch_id}" for r in held.select("batch_id").distinct().collect()]
+            if folders:
+                kept = session.read.option("basePath", orders_path).parquet(*folders)
+                kept = kept.join(F.broadcast(held), ["delivery_date", "batch_id"], "left_semi")
+                orders = _merged_orders(new.unionByName(kept.select(*new.columns)))
+        written = f"{orders_path}/batch_id={batch_id}"
+        (orders.hint("rebalance", "delivery_date")
+         .write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy("delivery_date").parquet(written))
+        plans = profile_from_orders(session.read.schema(new.schema).parquet(written)).withColumn("state_batch", F.lit(batch_id))
+        (plans.unionByName(others) if others else plans).write.mode("overwrite").parquet(f"{plans_path}/batch_id={batch_id}")
+        new.unpersist()
+
+    return (read_line_stream(spark, source, max_files).writeStream.foreachBatch(write)
             .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
 
 
 def read_intake_profile(spark: SparkSession, out: str) -> DataFrame:
-    """Current plan rows: for each plan, its row from the latest batch that touched it."""
-    return _latest(spark.read.parquet(f"{out}/plans"), PLAN).select(*PROFILE_COLUMNS)
+    """Current plan rows: those written by the latest batch."""
+    plans = spark.read.parquet(f"{out}/plans")
+    return plans.join(plans.agg(F.max("batch_id").alias("batch_id")), "batch_id").select(*PROFILE_COLUMNS)
 
 
 def stream_intake_profile_job(spark: SparkSession, data_dir: str) -> DataFrame:
