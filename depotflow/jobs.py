@@ -12,8 +12,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from depotflow import PLAN
-from depotflow.operators import demand, distances, fleet, plan_quality, planning_views, quality, repair, reports
-from depotflow.plans import late_orders, packed_routes, packing, room, routing
+from depotflow.operators import demand, distances, fleet, outlook, plan_quality, planning_views, quality, repair, reports
+from depotflow.plans import late_orders, packed_routes, packing, room, routing, what_if
 from depotflow.session import cut_lineage
 from depotflow.sources.tables import Tables
 
@@ -336,6 +336,7 @@ class Planned:
         on_vehicles = cut_lineage(_on_vehicles(p, runs))
         self.plans = p.lines.select(*PLAN).dropna().distinct()
         loaded = room.planned_visits(runs, on_vehicles, p.stops, vehicles, p.t.depots())
+        self.loaded = loaded
         self.visits = loaded.select(*PLAN, "client_id", "vehicle_id", "run_number", "seq")
         self.left_out = room.left_out(loaded, runs, on_vehicles, p.stops, vehicles)
 
@@ -377,3 +378,27 @@ def vehicle_utilisation(spark: SparkSession, data_dir: str) -> DataFrame:
     p = PlanInputs(spark, data_dir, stored=True)
     planned = Planned(p)
     return plan_quality.vehicle_utilisation(planned.plans, planned.visits, p.stops, fleet.fleet_vehicles(p.t.fleet()), p.t.fleet())
+
+
+def fleet_what_if(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per plan and vehicle class: what one vehicle more or fewer would change."""
+    p = PlanInputs(spark, data_dir, stored=True)
+    planned = Planned(p)
+    return what_if.fleet_what_if(planned.plans, p.t.fleet(), fleet.fleet_vehicles(p.t.fleet()), planned.loaded,
+                                 planned.left_out, p.stops, p.nodes, p.t.matrix_responses(), p.t.depots())
+
+
+def cost_to_serve(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per client over all its deliveries: metres and vehicle cost against the value of its goods."""
+    p = PlanInputs(spark, data_dir, stored=True)
+    planned = Planned(p)
+    alone = demand.dedicated_client_slice(p.orders, p.repaired, p.t.fleet(), p.t.depots(), p.split)
+    first = alone.select(*PLAN).distinct().withColumns({"next_load": F.lit(0), "V": F.lit(0)})
+    return plan_quality.cost_to_serve(p.lines, planned.visits, reports.number_dedicated(alone, first, p.t.depots()), p.stops,
+                                      fleet.fleet_vehicles(p.t.fleet()), p.nodes, p.t.matrix_responses())
+
+
+def demand_outlook(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each plan's final weight forecast one to six days ahead from the orders already in."""
+    t = Tables(spark, data_dir)
+    return outlook.demand_outlook(t.order_lines(), t.fleet())

@@ -46,3 +46,22 @@ def test_unused_classes_have_rows_and_shares_of_nothing_are_null(spark):
         (1, "truck"): (2, 2, 1, 1, 1, 1000.0, 0.5, 0.1, 0.25, 0.05),
         (2, "van"): (1, 2, 0, 0, 0, 0.0, None, None, 0.0, 0.0),
         (2, "truck"): (0, 0, 0, 0, 0, 0.0, None, None, None, None)}
+
+
+def test_cost_to_serve_splits_ways_and_vehicles(spark):
+    nodes = table(spark, "node_id int, kind string, client_id long, latitude double, longitude double",
+                  [(1, 0, "depot", None, 0.0, 0.0), (1, 1, "reload", None, 0.0, 0.0), (1, 2, "client", 11, 0.0, 1.0),
+                   (1, 3, "client", 12, 0.0, 2.0), (1, 4, "client", 13, 0.0, -1.0)])
+    _, visits, stops, vehicles = _plan(spark)
+    lines = table(spark, "client_id long, product_value double",
+                  [(1, 11, 100.0), (1, 11, None), (1, 12, 50.0), (1, 13, 0.0), (1, 14, 1000.0), (2, 14, 7.0), (2, 21, 9.0)])
+    alone = table(spark, "client_id long, distance_m long", [(1, 14, 5000)])
+    found = plan_quality.cost_to_serve(lines, visits, alone, stops, vehicles, nodes,
+                                       spark.createDataFrame([], schemas.MATRIX_RESPONSES)).collect()
+    there_and_back = 2 * 111194
+    assert {r.client_id: tuple(r)[1:] for r in found} == {
+        11: (1, 1, 0, there_and_back, 3.75, 0, 100.0, (there_and_back + 3.75) / 100),
+        12: (1, 1, 0, 222389, 6.25, 0, 50.0, (222389 + 6.25) / 50),
+        13: (1, 1, 0, 111194, 20.0, 0, 0.0, None),
+        14: (2, 0, 1, 0, 0.0, 5000, 1000.0, 5.0),
+        21: (1, 0, 0, 0, 0.0, 0, 0.0, None)}
