@@ -4,19 +4,20 @@ Per host, paths form a tree of segments. Segments that vary (numbers, or values
 few pages) become one wildcard branch, and so do branches whose share of blocked
 pages does not differ from their siblings' beyond chance. Branches without labelled
 pages stay apart from labelled siblings: blocked ``/de/`` pages say nothing about
-``/en/``. A page belongs to the deepest template that fits it; templates whose labelled
+``/en/``. The tree is followed as deep as labelled and unlabelled pages share a template.
+A page belongs to the deepest template that fits it; templates whose labelled
 pages are mostly blocked are rejected, with the share smoothed towards the template above.
 """
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from depotflow.llm.columns import ascii_lower, stage
 
-#: Levels of the tree; longer paths have their remaining segments as one last segment.
-DEPTH = 5
 #: Pages that a segment value needs for a branch of its own.
 BRANCH_PAGES = 20
 #: Different labelled values with few pages from which on a segment counts as varying, so that new values are like them.
@@ -51,21 +52,27 @@ def longest_rule(host: Column, path: Column, rules: dict[str, str]) -> Column:
     return F.coalesce(*fits)
 
 
-def path_templates(pages: DataFrame, depth: int = DEPTH) -> DataFrame:
+def path_templates(pages: DataFrame) -> DataFrame:
     """Add ``template`` and ``blocked_share`` to rows of ``host``, ``path`` and ``blocked``.
 
     ``blocked`` is null for pages without a label. Each level of the tree is one
-    aggregate over (host, template, segment) and a join back.
+    aggregate over (host, template, segment) and a join back. Templates whose pages all
+    have a label, or none, are done: deeper levels would not change their share.
     """
-    parts = F.filter(F.split("path", "/"), lambda x: x != "")
-    tail = F.array_join(F.slice("parts", depth, 1 << 30), "/")
-    level = pages.withColumn("parts", parts).withColumn("parts", F.when(
-        F.size("parts") > depth, F.concat(F.slice("parts", 1, depth - 1), F.array(tail))).otherwise(F.col("parts")))
-    level = level.withColumns({"template": F.lit(""), "blocked_share": F.lit(0.5)})
-    for i in range(depth):
-        part = F.get("parts", F.lit(i))
+    level = pages.withColumns({"parts": F.filter(F.split("path", "/"), lambda x: x != ""),
+                               "template": F.lit(""), "blocked_share": F.lit(0.5)})
+    level, done, depth = stage(level, "paths"), [], 0
+    while True:
+        part = F.get("parts", F.lit(depth))
         level = level.withColumn("segment", F.when(part.rlike(r"\d"), "*").otherwise(part))
-        branches = (level.where("segment is not null").groupBy("host", "template", "segment")
+        open_ = (level.where("segment is not null").groupBy("host", "template")
+                 .agg(F.count("blocked").alias("labelled"), F.count(F.lit(1)).alias("n"))
+                 .where("labelled between 1 and n - 1").select("host", "template", F.lit(True).alias("open")))
+        level = stage(level.join(open_, ["host", "template"], "left").withColumn(
+            "open", F.col("open").isNotNull() & F.col("segment").isNotNull()), "open")
+        done.append(level.where("not open").drop("parts", "segment", "open"))
+        level, depth = level.where("open").drop("open"), depth + 1
+        branches = (level.groupBy("host", "template", "segment")
                     .agg(F.count(F.lit(1)).alias("n"), F.count("blocked").alias("labelled"),
                          F.sum(F.col("blocked").cast("long")).alias("bad")))
         branches = stage(branches.fillna(0, ["bad"]), "branches")
@@ -92,7 +99,7 @@ def path_templates(pages: DataFrame, depth: int = DEPTH) -> DataFrame:
                 F.col("branch") == UNKNOWN, 0.5).otherwise(smoothed),
             "template": F.concat("template", F.coalesce(F.concat(F.lit("/"), "branch"), F.lit("")))
         }).drop("segment", "branch", "labelled", "bad"), "templates")
-    return level.drop("parts", "segment")
+    return reduce(DataFrame.unionByName, done)
 
 
 def judge_urls(pages: DataFrame, rules: dict[str, str], id_column: str = "page_id", url: str = "url",

@@ -201,6 +201,18 @@ def test_templates_like_blocked_ones_are_rejected(spark):
     assert got["h", "/news/new-7"] < 0.2 and got["other", "/ads/1"] == 0.5
 
 
+def test_long_paths_are_followed_to_their_end(spark):
+    top = "/a/b/c/d/e/f/g"
+    rows = [("h", f"{top}/{kind}/{i}", kind == "ads") for kind in ("ads", "news") for i in range(60)]
+    rows += [("h", f"{top}/ads/new-7", None), ("h", f"{top}/news/new-7", None), ("h", "/z" * 3000, None)]
+    pages = spark.createDataFrame(rows, "host string, path string, blocked boolean")
+    found = url_filter.path_templates(pages).collect()
+    assert len(found) == len(rows)
+    got = {x.path: x.blocked_share for x in found if x.blocked is None}
+    assert got[f"{top}/ads/new-7"] >= url_filter.REJECT_SHARE
+    assert got[f"{top}/news/new-7"] < 0.2 and got["/z" * 3000] == 0.5
+
+
 @pytest.mark.parametrize("n", [5, 60])
 def test_blocked_pages_do_not_condemn_unlabelled_siblings(spark, n):
     urls = [f"http://a.test{top}/{name}/{i}" for top in ("", "/shop") for name in ("de", "en", "fr") for i in range(n)]
