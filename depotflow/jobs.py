@@ -12,8 +12,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from depotflow import PLAN
-from depotflow.operators import demand, distances, fleet, outlook, plan_quality, planning_views, quality, repair, reports
-from depotflow.plans import late_orders, packed_routes, packing, room, routing, what_if
+from depotflow.operators import demand, distances, fleet, outlook, plan_quality, planning_views, quality, repair, reports, road_estimates
+from depotflow.plans import late_orders, packed_routes, packing, room, roster, routing, what_if
 from depotflow.session import cut_lineage
 from depotflow.sources.tables import Tables
 
@@ -275,6 +275,11 @@ def road_distances(spark: SparkSession, data_dir: str) -> DataFrame:
     return distances.road_distances(Tables(spark, data_dir).matrix_responses())
 
 
+def estimate_road_distances(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Estimated road metres for every node pair of the stored matrices, also where the service gave none."""
+    return road_estimates.estimate_road_distances(Tables(spark, data_dir).matrix_responses())
+
+
 def matrix_response_errors(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per stored matrix: error, duplicate and missing blocks and null cells."""
     return distances.matrix_response_errors(Tables(spark, data_dir).matrix_responses())
@@ -373,6 +378,12 @@ def planned_route_cost(spark: SparkSession, data_dir: str) -> DataFrame:
                                            p.t.matrix_responses())
 
 
+def roster_drivers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every planned run with a real driver, chosen so that drivers keep meeting clients they know."""
+    p = PlanInputs(spark, data_dir, stored=True)
+    return roster.roster_drivers(Planned(p).visits, fleet.fleet_vehicles(p.t.fleet()), p.t.drivers())
+
+
 def vehicle_utilisation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per plan and vehicle class: how much of its weight and stop capacity the built routes use."""
     p = PlanInputs(spark, data_dir, stored=True)

@@ -158,15 +158,15 @@ def pair_distances(pairs: DataFrame, nodes: DataFrame, responses: DataFrame) ->
     truncated toward zero.
     """
     blocks = usable_blocks(nodes, responses).select("*", F.posexplode("_d").alias("_i", "_row"))
-    road = (_cells(_matrix_rows(blocks)).where(F.col("distance_m").isNotNull())
-            .select(*PLAN, "src", "dst", F.col("distance_m").alias("_road")))
+    rows = _matrix_rows(blocks).select(*PLAN, "src", "_row")
     a = nodes.select(*PLAN, F.col("node_id").alias("src"), F.col("latitude").alias("_la"),
                      F.col("longitude").alias("_oa"))
     b = nodes.select(*PLAN, F.col("node_id").alias("dst"), F.col("latitude").alias("_lb"),
                      F.col("longitude").alias("_ob"))
     gc = (haversine_km("_la", "_oa", "_lb", "_ob") * 1000.0).cast("long")
-    df = (pairs.join(a, PLAN + ["src"]).join(b, PLAN + ["dst"])
-          .join(road, PLAN + ["src", "dst"], "left"))
+    # a matrix row stays an array and is read by position: only the asked pairs' cells are touched
+    df = (pairs.join(b, PLAN + ["dst"]).join(a, PLAN + ["src"]).join(rows, PLAN + ["src"], "left")
+          .withColumn("_road", F.get("_row", F.col("dst")).cast("long")))
     extra = [c for c in pairs.columns if c not in PLAN + ["src", "dst"]]
     return df.select(
         *PLAN, "src", "dst", *extra,

@@ -89,6 +89,16 @@ MATRIX_RESPONSES = T.StructType([
     T.StructField("body", T.StringType()),
 ])
 
+DRIVERS = T.StructType([
+    T.StructField("driver_id", T.LongType()),
+    T.StructField("driver_name", T.StringType()),
+    T.StructField("depot_id", T.LongType()),
+    T.StructField("vehicle_class", T.StringType()),
+    T.StructField("plate", T.StringType()),
+    T.StructField("first_day", T.DateType()),
+    T.StructField("last_day", T.DateType()),
+])
+
 PLAN_KEY = ["delivery_date", "depot_id"]
 
 TABLE_SCHEMAS = {
@@ -99,4 +109,5 @@ TABLE_SCHEMAS = {
     "fleet": FLEET,
     "restricted_areas": RESTRICTED_AREAS,
     "matrix_responses": MATRIX_RESPONSES,
+    "drivers": DRIVERS,
 }

@@ -83,6 +83,10 @@ def read_matrix_responses(spark: SparkSession, path: str) -> DataFrame:
     return read_typed(spark, path, schemas.MATRIX_RESPONSES)
 
 
+def read_drivers(spark: SparkSession, path: str) -> DataFrame:
+    return read_typed(spark, path, schemas.DRIVERS)
+
+
 class Tables:
     """The input tables of one data folder, read lazily by name."""
 
@@ -115,6 +119,9 @@ class Tables:
     def fleet(self) -> DataFrame:
         return read_fleet(self.spark, self.path("fleet"))
 
+    def drivers(self) -> DataFrame:
+        return read_drivers(self.spark, self.path("drivers"))
+
     def restricted_areas(self) -> DataFrame:
         return read_restricted_areas(self.spark, self.path("restricted_areas"))
 
