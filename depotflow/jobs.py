@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from depotflow import PLAN
 from depotflow.operators import demand, distances, fleet, outlook, plan_quality, planning_views, quality, repair, reports, road_estimates
-from depotflow.plans import late_orders, packed_routes, packing, room, roster, routing, what_if
+from depotflow.plans import late_orders, opening_hours, packed_routes, packing, room, roster, routing, what_if
 from depotflow.session import cut_lineage
 from depotflow.sources.tables import Tables
 
@@ -358,6 +358,13 @@ def unassigned_lines(spark: SparkSession, data_dir: str) -> DataFrame:
         "product_weight", "product_value", "reason")
 
 
+def route_opening_hours(spark: SparkSession, data_dir: str, speed_kmh: float = opening_hours.SPEED_KMH) -> DataFrame:
+    """Routes that reach each client while it takes deliveries, with the minute of every stop."""
+    p = PlanInputs(spark, data_dir, stored=True)
+    return opening_hours.route_opening_hours(p.nodes, fleet.fleet_vehicles(p.t.fleet()), p.t.matrix_responses(),
+                                             p.t.client_hours(), speed_kmh)
+
+
 def route_packed_loads(spark: SparkSession, data_dir: str) -> DataFrame:
     """Routes in which every packed load is one run, so that the packing rules hold on the road too."""
     p = PlanInputs(spark, data_dir, stored=True)

@@ -149,6 +149,12 @@ def usable_blocks(nodes: DataFrame, responses: DataFrame) -> DataFrame:
     return latest_blocks(wanted).join(usable, ["matrix_id"] + PLAN, "left_semi")
 
 
+def matrix_rows(nodes: DataFrame, responses: DataFrame) -> DataFrame:
+    """Per plan with a usable matrix and node ``src``: ``metres`` to each node, by position."""
+    blocks = usable_blocks(nodes, responses).select("*", F.posexplode("_d").alias("_i", "_row"))
+    return _matrix_rows(blocks).select(*PLAN, "src", F.col("_row").alias("metres"))
+
+
 def pair_distances(pairs: DataFrame, nodes: DataFrame, responses: DataFrame) -> DataFrame:
     """Directed metres for the given (plan, src, dst) node pairs.
 
@@ -157,8 +163,7 @@ def pair_distances(pairs: DataFrame, nodes: DataFrame, responses: DataFrame) ->
     not null; otherwise the great-circle metres between the nodes' points,
     truncated toward zero.
     """
-    blocks = usable_blocks(nodes, responses).select("*", F.posexplode("_d").alias("_i", "_row"))
-    rows = _matrix_rows(blocks).select(*PLAN, "src", "_row")
+    rows = matrix_rows(nodes, responses).withColumnRenamed("metres", "_row")
     a = nodes.select(*PLAN, F.col("node_id").alias("src"), F.col("latitude").alias("_la"),
                      F.col("longitude").alias("_oa"))
     b = nodes.select(*PLAN, F.col("node_id").alias("dst"), F.col("latitude").alias("_lb"),

@@ -99,6 +99,13 @@ DRIVERS = T.StructType([
     T.StructField("last_day", T.DateType()),
 ])
 
+CLIENT_HOURS = T.StructType([
+    T.StructField("client_id", T.LongType()),
+    T.StructField("opens_minute", T.IntegerType()),
+    T.StructField("closes_minute", T.IntegerType()),
+    T.StructField("service_minutes", T.IntegerType()),
+])
+
 PLAN_KEY = ["delivery_date", "depot_id"]
 
 TABLE_SCHEMAS = {
@@ -110,4 +117,5 @@ TABLE_SCHEMAS = {
     "restricted_areas": RESTRICTED_AREAS,
     "matrix_responses": MATRIX_RESPONSES,
     "drivers": DRIVERS,
+    "client_hours": CLIENT_HOURS,
 }

@@ -87,6 +87,10 @@ def read_drivers(spark: SparkSession, path: str) -> DataFrame:
     return read_typed(spark, path, schemas.DRIVERS)
 
 
+def read_client_hours(spark: SparkSession, path: str) -> DataFrame:
+    return read_typed(spark, path, schemas.CLIENT_HOURS)
+
+
 class Tables:
     """The input tables of one data folder, read lazily by name."""
 
@@ -119,6 +123,9 @@ class Tables:
     def fleet(self) -> DataFrame:
         return read_fleet(self.spark, self.path("fleet"))
 
+    def client_hours(self) -> DataFrame:
+        return read_client_hours(self.spark, self.path("client_hours"))
+
     def drivers(self) -> DataFrame:
         return read_drivers(self.spark, self.path("drivers"))
 
