@@ -42,7 +42,7 @@ def tasks_for(df: DataFrame) -> int:
                2 * spark.sparkContext.defaultParallelism)
 
 
-def attach_facts(rows: DataFrame, facts: DataFrame, key: str, uses: str, most: int = 200_000) -> DataFrame:
+def attach_facts(rows: DataFrame, facts: DataFrame, key: str | list[str], uses: str, most: int = 200_000) -> DataFrame:
     """Left join of one row of ``facts`` per ``key`` to ``rows``, whatever share a key holds.
 
     ``uses`` says how many rows have the key. Keys with at least one ``most``-th of all

@@ -90,6 +90,23 @@ def test_every_choice_of_blocks_leaves_one_untouched():
             assert any(not changed & m for m in masks)
 
 
+def test_copies_meet_even_if_every_document_has_one(spark):
+    docs = spark.range(8000).selectExpr("id AS doc_id", "CAST(id DIV 2 AS STRING) AS text")
+    got = sharding.shard_documents(docs, 8).collect()
+    places: dict[int, set] = {}
+    for x in got:
+        places.setdefault(x.text_crc32, set()).add(x.shard)
+    assert {sum(x.shard == s for x in got) for s in range(8)} == {1000}
+    assert sum(len(p) > 1 for p in places.values()) < 0.1 * 4000
+
+
+def test_rows_that_leave_a_full_shard_make_room():
+    share, _ = sharding.let_in({(0, 1): 100, (1, 0): 100}, {0: 0, 1: 0})
+    assert share == {0: 1, 1: 1}
+    share, free = sharding.let_in({(0, 1): 100}, {0: 0, 1: 25})
+    assert share[1] == 0.25 and free == {0: 100, 1: 25}
+
+
 def test_shards_are_level_and_keep_copies_together(spark):
     texts = [f"text {i}" for i in range(300)] + [f"copy {i % 25}" for i in range(200)] + ["hot"] * 250 + [None, ""]
     docs = spark.createDataFrame([(i, t, 1) for i, t in enumerate(texts)], "doc_id long, text string, shard int")
