@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 
 from depotflow import PLAN
 from depotflow.functions.labels import driver_label
+from depotflow.operators.fleet import plan_sizes
 from depotflow.session import ship_package
 
 _COLUMNS = PLAN + ["vehicle_id", "run_number", "driver_id", "clients", "known_clients"]
@@ -104,9 +105,8 @@ def roster_drivers(visits: DataFrame, vehicles: DataFrame, drivers: DataFrame) -
     chosen = (runs.join(present, crew, "left").repartition(tasks, "depot_id", "vehicle_class")
               .sortWithinPartitions("depot_id", "vehicle_class", "delivery_date", "vehicle_id", "run_number")
               .mapInPandas(_day_after_day, _SCHEMA))
-    count = vehicles.groupBy(*PLAN).agg(F.count(F.lit(1)).alias("V"))
     run_id = F.col("vehicle_id") + F.col("V") * (F.col("run_number") - 1)
-    return (chosen.join(count, PLAN).join(drivers.select("driver_id", "driver_name", "plate"), "driver_id", "left")
+    return (chosen.join(plan_sizes(vehicles), PLAN).join(drivers.select("driver_id", "driver_name", "plate"), "driver_id", "left")
             .select(*PLAN, run_id.cast("long").alias("run_id"), "vehicle_id", "run_number", "driver_id", "driver_name",
                     "plate", driver_label(F.trim("driver_name"), "run_number").alias("driver_label"), "clients",
                     "known_clients"))

@@ -12,7 +12,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from depotflow import PLAN
-from depotflow.operators.plan_quality import VEHICLE, reload_nodes, route_totals
+from depotflow.operators.fleet import plan_sizes, with_reload_nodes
+from depotflow.operators.plan_quality import VEHICLE, route_totals
 from depotflow.plans import room
 from depotflow.plans.routing import PLAN_FAILED
 from depotflow.session import cut_lineage
@@ -30,7 +31,7 @@ def fleet_changes(plans: DataFrame, fleet: DataFrame, vehicles: DataFrame, visit
     clients = visits.groupBy(*VEHICLE).agg(F.count(F.lit(1)).alias("clients"))
     least = (vehicles.join(clients, VEHICLE, "left").groupBy(*PLAN, "vehicle_class")
              .agg(F.min(F.struct(F.coalesce("clients", F.lit(0)), "vehicle_id"))["vehicle_id"].alias("least")))
-    size = vehicles.groupBy(*PLAN).agg((F.max("vehicle_id") + 1).alias("size"))
+    size = plan_sizes(vehicles).withColumnRenamed("V", "size")
     changes = (fleet.join(plans, PLAN, "left_semi").dropDuplicates(PLAN + ["vehicle_class"])
                .join(least, PLAN + ["vehicle_class"], "left").join(size, PLAN, "left")
                .withColumn("change", F.explode(F.array(F.lit(1), F.lit(-1)))).where("change = 1 or least is not null")
@@ -64,7 +65,7 @@ def fleet_what_if(plans: DataFrame, fleet: DataFrame, vehicles: DataFrame, visit
     changed = (changes.join(relieved_vehicles(changes, vehicles, visits), PLAN + ["fleet_key"], "left")
                .select(*PLAN, "fleet_key", "change", F.col("vehicle_id").alias("which"), "relieved"))
     limits = ["max_runs", "max_weight", "max_orders", "fixed_cost"]
-    numbered = vehicles.join(reload_nodes(vehicles), VEHICLE, "left").select(*VEHICLE, *limits, "reload_node")
+    numbered = with_reload_nodes(vehicles).select(*VEHICLE, *limits, "reload_node")
     kept = numbered.join(changed, PLAN).where("change = 1 or vehicle_id != which").drop("change", "which", "relieved")
     added = changes.where("change = 1").select(*VEHICLE, *limits, F.lit(0).alias("reload_node"), "fleet_key")
     fleets = cut_lineage(kept.unionByName(added))
