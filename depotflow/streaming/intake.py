@@ -5,7 +5,7 @@ Structured Streaming, keeps its progress in a checkpoint under the session's
 ``spark.checkpoint.dir``, and writes results so that a restart neither loses
 nor double-counts lines:
 
-* what later batches need is kept per batch, or in the checkpointed state store;
+* what later batches need is kept per batch;
 * ``foreachBatch`` sinks write each micro-batch to a folder named by its batch
   id with overwrite, so a replayed batch rewrites the same files;
 * the file sink used for appended rows has its own exactly-once log.
@@ -15,16 +15,14 @@ Readers of a keyed result take, per key, the row of the latest batch.
 
 from __future__ import annotations
 
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
-from pyspark.sql.streaming.state import GroupStateTimeout
 
 from depotflow import PLAN, schemas
 from depotflow.functions.fixed import floored_weight, nan_to_null
 from depotflow.operators import demand, quality
-from depotflow.session import scratch_path, ship_package
+from depotflow.session import scratch_path
 from depotflow.sources.tables import Tables, table_path
 
 
@@ -157,66 +155,55 @@ def late_order_lines_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # ---- dedicated alerts ----------------------------------------------------------
 
-ALERT_SCHEMA = T.StructType([
+CLIENT = PLAN + ["client_id"]
+ALERT_COLUMNS = CLIENT + ["first_alert_at", "weight_at_alert", "dedicated_at_end"]
+
+#: What is kept of a client: what arrived for it at each moment, and what that came to by then.
+_TIMELINE_SCHEMA = T.StructType([
     T.StructField("delivery_date", T.DateType()),
     T.StructField("depot_id", T.LongType()),
     T.StructField("client_id", T.LongType()),
-    T.StructField("first_alert_at", T.TimestampNTZType()),
-    T.StructField("weight_at_alert", T.DoubleType()),
-    T.StructField("dedicated_at_end", T.BooleanType()),
-])
-_UPDATE_SCHEMA = T.StructType(ALERT_SCHEMA.fields + [T.StructField("is_new", T.BooleanType())])
-
-_STATE_SCHEMA = T.StructType([
-    T.StructField("times", T.ArrayType(T.TimestampNTZType())),
-    T.StructField("weights", T.ArrayType(T.DoubleType())),
-    T.StructField("restricted", T.ArrayType(T.IntegerType())),
+    T.StructField("created_at", T.TimestampNTZType()),
+    T.StructField("weight", T.DoubleType()),
+    T.StructField("restricted", T.IntegerType()),
     T.StructField("alerted", T.BooleanType()),
+    T.StructField("is_new", T.BooleanType()),
+    T.StructField("client_weight", T.DoubleType()),
+    T.StructField("is_dedicated", T.BooleanType()),
+    T.StructField("batch_id", T.IntegerType()),
 ])
 
 
-def _is_dedicated(w, restricted, van, tricycle) -> bool:
-    if van is None or pd.isna(van):
-        return False
-    if w > van:
-        return True
-    return bool(restricted) and tricycle is not None and not pd.isna(tricycle) \
-        and tricycle < w < van
+def _merged_moments(moments: DataFrame) -> DataFrame:
+    return moments.groupBy(*CLIENT, "created_at").agg(
+        F.sum(F.col("weight").cast(demand.EXACT_WEIGHT)).cast("double").alias("weight"),
+        *[F.max(c).alias(c) for c in ("restricted", "alerted", "is_new")])
 
 
-def _alert_update(key, batches, state):
-    """Per (plan, client): keep a compact timeline of weight by created_at.
+def _client_timelines(moments: DataFrame, fleet: DataFrame) -> DataFrame:
+    """Per client and moment: its weight up to then and whether that needs a vehicle of its own.
 
-    The timeline holds one entry per distinct created_at, so lines that
-    arrive out of order still give the created_at-ordered answer. Only the
-    first row of a client has ``is_new``; later ones correct its moment.
+    Also ``alerted``, whether an earlier batch sent an alert for the client, and ``is_new``, whether
+    this one brought lines for it. Lines that arrive out of order take their place by created_at.
     """
-    pdf = pd.concat(list(batches), ignore_index=True)
-    van, tricycle = pdf["van_limit"].iloc[0], pdf["tricycle_limit"].iloc[0]
-    if state.exists:
-        times, weights, restricted, alerted = state.get
-        prev = pd.DataFrame({"created_at": list(times), "w": list(weights),
-                             "r": list(restricted)})
-    else:
-        prev, alerted = None, False
-    cur = pd.DataFrame({"created_at": pdf["created_at"], "w": pdf["w"].fillna(0.0),
-                        "r": pdf["restricted"].astype(int)})
-    both = cur if prev is None or prev.empty else pd.concat([prev, cur], ignore_index=True)
-    merged = (both
-              .groupby("created_at", as_index=False).agg(w=("w", "sum"), r=("r", "max"))
-              .sort_values("created_at"))
-    cum_w = merged["w"].cumsum().tolist()
-    cum_r = merged["r"].cummax().tolist()
-    alert_at, alert_w = next(((t, float(w)) for t, w, r in zip(merged["created_at"], cum_w, cum_r)
-                              if _is_dedicated(w, r, van, tricycle)), (None, None))
-    at_end = _is_dedicated(cum_w[-1], cum_r[-1], van, tricycle) if cum_w else False
-    state.update((list(merged["created_at"]), [float(x) for x in merged["w"]],
-                  [int(x) for x in merged["r"]], bool(alerted or alert_at is not None)))
-    if alerted or alert_at is not None:
-        yield pd.DataFrame({"delivery_date": [key[0]], "depot_id": [key[1]],
-                            "client_id": [key[2]], "first_alert_at": [alert_at],
-                            "weight_at_alert": [alert_w], "dedicated_at_end": [at_end],
-                            "is_new": [not alerted]})
+    client = Window.partitionBy(*CLIENT)
+    until_then = client.orderBy("created_at")
+    sums = moments.select(
+        *CLIENT, "created_at", "weight", F.max("restricted").over(until_then).alias("restricted"),
+        *[F.max(c).over(client).alias(c) for c in ("alerted", "is_new")],
+        F.sum(F.col("weight").cast(demand.EXACT_WEIGHT)).over(until_then).cast("double").alias("client_weight"))
+    return demand.mark_dedicated(sums, fleet)
+
+
+def _client_alerts(timelines: DataFrame) -> DataFrame:
+    """Clients with new lines that need, or once seemed to need, a vehicle of their own."""
+    first = F.min(F.when(F.col("is_dedicated"), F.struct("created_at", "client_weight")))
+    return (timelines.where("is_new").groupBy(*CLIENT)
+            .agg(first.alias("first"), F.max_by("is_dedicated", "created_at").alias("dedicated_at_end"),
+                 F.max("alerted").alias("alerted"))
+            .where(F.col("alerted") | F.col("first").isNotNull())
+            .select(*CLIENT, F.col("first.created_at").alias("first_alert_at"),
+                    F.col("first.client_weight").alias("weight_at_alert"), "dedicated_at_end", "alerted"))
 
 
 def start_dedicated_alerts(spark: SparkSession, source: str, fleet: DataFrame,
@@ -226,33 +213,51 @@ def start_dedicated_alerts(spark: SparkSession, source: str, fleet: DataFrame,
 
     ``out/alerts`` gets one row per client, when it first needs a vehicle;
     ``out/moments`` gets every correction, for :func:`read_dedicated_alerts`.
+    ``out/timelines/batch_id=N`` holds the clients' timelines of the delivery days that batch N
+    changed, and ``out/days/batch_id=N`` the batch that last changed each day. A batch reads only
+    the days it touches and writes only its own folders, so one that runs again after a
+    stop gives the same result.
     """
-    ship_package(spark)
-    lines = read_line_stream(spark, source, max_files)
-    lines = demand.flag_restricted(lines, restricted_areas)
-    limits = demand.plan_weight_limits(fleet)
-    per_line = (lines.join(limits, PLAN, "left")
-                .select(*PLAN, "client_id", "created_at", "van_limit", "tricycle_limit",
-                        F.coalesce(floored_weight("product_weight"), F.lit(0.0)).alias("w"),
-                        "restricted"))
-    alerts = (per_line.groupBy(*PLAN, "client_id")
-              .applyInPandasWithState(_alert_update, _UPDATE_SCHEMA, _STATE_SCHEMA, "update",
-                                      GroupStateTimeout.NoTimeout))
+    timelines_path, days_path = f"{out}/timelines", f"{out}/days"
+    lines = demand.flag_restricted(read_line_stream(spark, source, max_files), restricted_areas)
+    # a line without a day or a moment has no place on a timeline
+    arriving = lines.where(F.col("delivery_date").isNotNull() & F.col("created_at").isNotNull()).select(
+        *CLIENT, "created_at", F.coalesce(floored_weight("product_weight"), F.lit(0.0)).alias("weight"), "restricted",
+        F.lit(False).alias("alerted"), F.lit(True).alias("is_new"))
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        batch = batch.persist()
-        _batch_writer(f"{out}/alerts")(batch.where("is_new").drop("is_new"), batch_id)
-        _batch_writer(f"{out}/moments")(batch.drop("is_new"), batch_id)
+        session = batch.sparkSession
+        batch = _merged_moments(batch).persist()
+        days = batch.select("delivery_date").distinct().withColumn("state_batch", F.lit(batch_id))
+        moments = batch
+        if batch_id > 0:
+            before = session.read.parquet(f"{days_path}/batch_id={batch_id - 1}")
+            held = before.join(days.select("delivery_date"), "delivery_date", "left_semi").withColumnRenamed("state_batch", "batch_id")
+            days = days.unionByName(before.join(days, "delivery_date", "left_anti"))
+            folders = [f"{timelines_path}/batch_id={r.batch_id}" for r in held.select("batch_id").distinct().collect()]
+            if folders:
+                kept = (session.read.schema(_TIMELINE_SCHEMA).option("basePath", timelines_path).parquet(*folders)
+                        .join(F.broadcast(held), ["delivery_date", "batch_id"], "left_semi"))
+                moments = _merged_moments(batch.unionByName(kept.withColumns(
+                    {"alerted": F.col("alerted") | F.col("is_dedicated"), "is_new": F.lit(False)}).select(*batch.columns)))
+        written = f"{timelines_path}/batch_id={batch_id}"
+        (_client_timelines(moments, fleet).hint("rebalance", "delivery_date")
+         .write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy("delivery_date").parquet(written))
+        found = _client_alerts(session.read.schema(_TIMELINE_SCHEMA).parquet(written)).persist()
+        _batch_writer(f"{out}/alerts")(found.where("not alerted").drop("alerted"), batch_id)
+        _batch_writer(f"{out}/moments")(found.drop("alerted"), batch_id)
+        _batch_writer(days_path)(days, batch_id)
+        found.unpersist()
         batch.unpersist()
 
-    return (alerts.writeStream.outputMode("update").foreachBatch(write)
+    return (arriving.writeStream.foreachBatch(write)
             .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
 
 
 def read_dedicated_alerts(spark: SparkSession, out: str) -> DataFrame:
     """Per client that needed a vehicle of its own at some moment: the first such moment."""
     rows = _latest(spark.read.parquet(f"{out}/moments"), PLAN + ["client_id"])
-    return rows.where("first_alert_at is not null").select(*[f.name for f in ALERT_SCHEMA.fields])
+    return rows.where("first_alert_at is not null").select(*ALERT_COLUMNS)
 
 
 def stream_dedicated_alerts_job(spark: SparkSession, data_dir: str) -> DataFrame:

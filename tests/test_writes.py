@@ -1,6 +1,7 @@
 """What is written stays complete when days, regions or plans are written again."""
 
 import datetime as dt
+import os
 
 import pytest
 from pyspark.sql import functions as F
@@ -86,6 +87,27 @@ def test_each_alert_is_sent_once_and_its_moment_corrected(spark, tmp_out):
     assert [(r.client_id, r.first_alert_at) for r in sent] == [(10, at(5))]
 
 
+def test_an_alert_batch_keeps_only_the_days_it_touches(spark, tmp_out):
+    source, out = f"{tmp_out}/source", f"{tmp_out}/out"
+    fleet = spark.createDataFrame([(d, 1, c, w) for d in (DAY, NEXT) for c, w in (("van", 1500.0), ("tricycle", 300.0))],
+                                  "delivery_date date, depot_id long, vehicle_class string, max_weight double")
+    restricted = spark.createDataFrame([(2,)], "sub_region_id long")
+    at = lambda hour: dt.datetime(2024, 3, 30, hour)
+    # client 11 is restricted: it outgrows a tricycle, weighs exactly what a van takes, and then more
+    for rows in ([line(DAY, 1, 10, 1, 1000.0, at(1)), line(NEXT, 2, 11, 2, 400.0, at(1))],
+                 [line(NEXT, 2, 11, 3, 1100.0, at(2)), line(NEXT, 1, None, 4, 9.0, None)],
+                 [line(DAY, 1, 10, 5, 501.0, at(4))]):
+        save(spark, source, rows)
+        intake.start_dedicated_alerts(spark, source, fleet, restricted, out, f"{tmp_out}/progress").awaitTermination()
+    days = lambda batch: sorted(f for f in os.listdir(f"{out}/timelines/batch_id={batch}") if f.startswith("delivery"))
+    assert [days(n) for n in range(3)] == [[f"delivery_date={DAY}", f"delivery_date={NEXT}"], [f"delivery_date={NEXT}"],
+                                           [f"delivery_date={DAY}"]]
+    final = {r.client_id: (r.first_alert_at, r.weight_at_alert, r.dedicated_at_end)
+             for r in intake.read_dedicated_alerts(spark, out).collect()}
+    assert final == {10: (at(4), 1501.0, True), 11: (at(1), 400.0, False)}
+    assert sorted(r.client_id for r in spark.read.parquet(f"{out}/alerts").collect()) == [10, 11]
+
+
 def _planned_input(spark, folder):
     """Two plans of depot 1 with one van each; returns a function that adds order lines."""
     van = {"depot_id": 1, "vehicle_class": "van", "class_order": 0, "vehicle_count": 1, "max_runs": 2,
