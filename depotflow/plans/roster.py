@@ -8,9 +8,9 @@ the fleet can visit.
 
 from __future__ import annotations
 
-from collections import defaultdict
+from collections import Counter, defaultdict
 from collections.abc import Iterator
-from itertools import groupby
+from itertools import groupby, islice
 
 import numpy as np
 import pandas as pd
@@ -52,30 +52,42 @@ def best_matching(known: np.ndarray) -> np.ndarray:
     return np.where(column[:rows] < columns, column[:rows], -1)
 
 
-def _one_day(runs: list, met: dict[int, set]) -> Iterator[tuple]:
-    """The runs of one day with their drivers; afterwards ``met`` holds the day's clients too."""
+def _one_day(runs: list, drivers: list[int], known_by: dict[int, set]) -> Iterator[tuple]:
+    """The runs of one day with their drivers; afterwards ``known_by`` has each client's drivers of that day too.
+
+    Of the drivers who know none of the day's clients, as many as there are vehicles are looked at: they are all alike.
+    """
     vehicles = defaultdict(set)
     for run in runs:
         vehicles[run.vehicle_id].update(run.client_ids)
-    drivers = [int(d) for d in runs[0].drivers] if runs[0].drivers is not None else []
-    known = np.array([[len(clients & met[d]) for d in drivers] for clients in vehicles.values()], np.int64)
-    chosen = best_matching(known.reshape(len(vehicles), len(drivers)))
+    known = [Counter(d for c in clients for d in known_by.get(c, ())) for clients in vehicles.values()]
+    familiar = set().union(*known)
+    strangers = islice((d for d in drivers if d not in familiar), len(vehicles))
+    drivers = sorted([*(d for d in drivers if d in familiar), *strangers])
+    counts = np.array([[of[d] for d in drivers] for of in known], np.int64)
+    chosen = best_matching(counts.reshape(len(vehicles), len(drivers)))
     driver = {v: drivers[c] if c >= 0 else None for v, c in zip(vehicles, chosen)}
     for run in runs:
         who = driver[run.vehicle_id]
-        meets = len(met[who].intersection(run.client_ids)) if who is not None else 0
+        meets = sum(who in known_by.get(c, ()) for c in run.client_ids) if who is not None else 0
         yield (run.delivery_date, run.depot_id, run.vehicle_id, run.run_number, who, len(run.client_ids), meets)
     for vehicle, who in driver.items():
         if who is not None:
-            met[who] |= vehicles[vehicle]
+            for client in vehicles[vehicle]:
+                known_by[client].add(who)
 
 
 def _day_after_day(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """Each crew's drivers come first, then its runs by day."""
     rows = (row for batch in batches for row in batch.itertuples(index=False))
-    for _, runs in groupby(rows, key=lambda r: (r.depot_id, r.vehicle_class)):
-        met, done = defaultdict(set), []
-        for _, day in groupby(runs, key=lambda r: r.delivery_date):
-            done += _one_day(list(day), met)
+    for _, crew in groupby(rows, key=lambda r: (r.depot_id, r.vehicle_class)):
+        drivers, known_by, done = [], defaultdict(set), []
+        for (is_run, date), day in groupby(crew, key=lambda r: (r.is_run, r.delivery_date)):
+            if not is_run:
+                drivers += [(int(r.driver_id), date, None if pd.isna(r.last_day) else r.last_day) for r in day]
+                continue
+            at_work = sorted({d for d, first, last in drivers if first <= date and (last is None or last >= date)})
+            done += _one_day(list(day), at_work, known_by)
             if len(done) > 10_000:
                 yield _frame(done)
                 done = []
@@ -94,16 +106,16 @@ def roster_drivers(visits: DataFrame, vehicles: DataFrame, drivers: DataFrame) -
     Where drivers run out, the driver's columns are null. ``driver_id`` is unique in ``drivers``.
     """
     ship_package(visits.sparkSession)
-    crew = [*PLAN, "vehicle_class"]
     runs = (visits.groupBy(*PLAN, "vehicle_id", "run_number").agg(F.collect_set("client_id").alias("client_ids"))
             .join(vehicles.select(*PLAN, "vehicle_id", "vehicle_class"), PLAN + ["vehicle_id"]))
-    at_work = ((F.col("first_day") <= F.col("delivery_date"))
-               & (F.col("last_day").isNull() | (F.col("last_day") >= F.col("delivery_date"))))
-    present = (runs.select(*crew).distinct().join(drivers, ["depot_id", "vehicle_class"]).where(at_work)
-               .groupBy(*crew).agg(F.sort_array(F.collect_set("driver_id")).alias("drivers")))
     tasks = int(visits.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    chosen = (runs.join(present, crew, "left").repartition(tasks, "depot_id", "vehicle_class")
-              .sortWithinPartitions("depot_id", "vehicle_class", "delivery_date", "vehicle_id", "run_number")
+    # a driver is one row for all days, not part of every run
+    crews = drivers.where("first_day is not null").select(
+        "depot_id", "vehicle_class", F.col("first_day").alias("delivery_date"), "last_day", "driver_id",
+        F.lit(-1).alias("vehicle_id"), F.lit(0).alias("run_number"), F.lit(False).alias("is_run"))
+    rows = crews.unionByName(runs.withColumns({"is_run": F.lit(True), "driver_id": F.lit(-1).cast("long")}), allowMissingColumns=True)
+    chosen = (rows.repartition(tasks, "depot_id", "vehicle_class")
+              .sortWithinPartitions("depot_id", "vehicle_class", "is_run", "delivery_date", "vehicle_id", "run_number")
               .mapInPandas(_day_after_day, _SCHEMA))
     run_id = F.col("vehicle_id") + F.col("V") * (F.col("run_number") - 1)
     return (chosen.join(plan_sizes(vehicles), PLAN).join(drivers.select("driver_id", "driver_name", "plate"), "driver_id", "left")

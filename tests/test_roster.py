@@ -67,3 +67,10 @@ def test_no_exchange_raises_the_number_of_known_clients():
             swapped = chosen.copy()
             swapped[[a, b]] = chosen[[b, a]]
             assert value(swapped) <= value(chosen)
+
+
+def test_drivers_without_work_cost_next_to_nothing(spark):
+    visits = [(d, 1, v, 1, 10 + v) for d in DAYS for v in (0, 1)]
+    found = _roster(spark, visits, [_driver(k) for k in range(20_000)])
+    assert [(k[0], r.driver_id, r.known_clients) for k, r in sorted(found.items())] == [
+        (1, 0, 0), (1, 1, 0), (2, 0, 1), (2, 1, 1), (3, 0, 1), (3, 1, 1)]
