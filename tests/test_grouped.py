@@ -1,8 +1,8 @@
-"""Bounded chunking: a hot unit is split, chunks stay under twice the size, unit order is kept."""
+"""Groups for Python: a hot unit is split into chunks in order, and what a group shares comes once."""
 
 from pyspark.sql import functions as F
 
-from depotflow.plans.grouped import bounded_chunks
+from depotflow.plans.grouped import bounded_chunks, on_first_row
 
 
 def test_hot_unit_is_split_and_order_kept(spark):
@@ -25,3 +25,10 @@ def test_hot_unit_is_split_and_order_kept(spark):
     # chunk numbers have no gaps
     used = sorted(r["chunk"] for r in out.where("plan = 1").select("chunk").distinct().collect())
     assert used == list(range(per_plan[1]["chunks"]))
+
+
+def test_what_a_group_shares_is_on_its_first_row_only(spark):
+    rows = spark.createDataFrame([(1, 7), (1, 3), (1, 9), (2, 5)], "plan long, client_id long")
+    fleets = spark.createDataFrame([(1, ["van", "truck"]), (3, ["van"])], "plan long, fleet array<string>")
+    got = on_first_row(rows, fleets, ["plan"]).orderBy("plan", "client_id").collect()
+    assert [(r.client_id, r.fleet) for r in got] == [(3, ["van", "truck"]), (7, None), (9, None), (5, None)]
