@@ -60,3 +60,8 @@ def test_locations_are_read_alike_with_and_without_blanks(spark):
              "1,2,3": (0.0, None), "1,x": (0.0, None), "1.5,": (0.0, None), "": (0.0, None), None: (0.0, None)}
     df = spark.createDataFrame([(t,) for t in texts], "text string")
     assert [tuple(r) for r in df.select(*parsed_point("text")).collect()] == list(texts.values())
+
+
+def test_lines_are_dealt_out_before_copies_are_counted(spark, sf001):
+    below_shuffle = _plan_text(jobs.duplicate_lines(spark, sf001)).split("Exchange", 1)[1]
+    assert "Aggregate" not in below_shuffle
